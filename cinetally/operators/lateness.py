@@ -1,0 +1,41 @@
+"""Which records a continuous job with a lateness bound takes, and which it drops.
+
+A streaming job with a watermark of ``lateness`` behind the greatest record time seen
+so far drops a record whose time is more than ``lateness`` before the time of some
+record that came before it in the log. This report applies that rule to a stored log:
+for every record, the greatest time among records with a smaller ``seq`` (a running
+max over the log order), and whether the record is on time or too late.
+
+The running max over the whole log is computed without a single-task window: the log
+is cut into ranges of ``seq``, each range's max is prefix-maxed over the ranges (one
+row per range), and the running max inside a range is combined with that offset.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cinetally.functions.timecols import MICROS, micros, seconds_of
+
+
+def late_records(records: DataFrame, log_name: str, lateness: str | float = "1 day",
+                 seq_range: int = 100_000) -> DataFrame:
+    """``log, seq, ts, max_ts_before, lag_seconds, on_time`` for every record."""
+    late_us = int(round(seconds_of(lateness) * MICROS))
+    r = records.select("seq", "ts", F.floor(F.col("seq") / F.lit(seq_range)).alias("_rng"))
+    per_range = r.groupBy("_rng").agg(F.max("ts").alias("_mx"))
+    offsets = per_range.select(
+        "_rng", F.max("_mx").over(Window.orderBy("_rng").rowsBetween(
+            Window.unboundedPreceding, -1)).alias("_before"))
+    inside = Window.partitionBy("_rng").orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, -1)
+    running = r.select("seq", "ts", "_rng", F.max("ts").over(inside).alias("_in"))
+    best = F.greatest("_in", "_before")
+    lag = (micros("_max_before") - micros("ts")) / F.lit(MICROS)
+    return (running.join(offsets, "_rng", "inner")
+            .select(F.lit(log_name).alias("log"), "seq", "ts", best.alias("_max_before"))
+            .select("log", "seq", "ts", F.col("_max_before").alias("max_ts_before"),
+                    F.when(lag > 0, lag).otherwise(F.lit(0.0)).alias("lag_seconds"),
+                    F.coalesce(micros("ts") >= micros("_max_before") - F.lit(late_us),
+                               F.lit(True)).alias("on_time")))
