@@ -97,3 +97,93 @@ def assert_no_rejects(validated: DataFrame) -> DataFrame:
                    F.lit(": "), F.col("reason"))
     return validated.withColumn(
         "reason", F.when(F.col("reason").isNotNull(), F.raise_error(msg)).cast("string"))
+
+
+# Reference SQL (DuckDB, over tables named view_log and like_log) stating the same
+# validation rules independently, used by the tests.
+
+_NUMERIC_JSON_TYPES = "('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')"
+
+VALIDATED_VIEWS_SQL = f"""
+SELECT seq, ts, key, value,
+       top_t = 'OBJECT'
+       AND id_t IS NOT NULL AND id_v IS NOT NULL
+       AND title_t = 'VARCHAR' AND cat_t = 'VARCHAR' AS ok,
+       id_v AS _id,
+       json_extract_string(j, '$.title') AS title,
+       json_extract_string(j, '$.view_category') AS view_category,
+       CASE WHEN json_type(j, '$.pct') IN {_NUMERIC_JSON_TYPES}
+            THEN CAST(json_extract(j, '$.pct') AS DOUBLE) END AS pct
+FROM (
+  SELECT *, json_type(j) AS top_t, json_type(j, '$._id') AS id_t,
+         json_type(j, '$.title') AS title_t, json_type(j, '$.view_category') AS cat_t,
+         CASE WHEN json_type(j, '$._id') IN ('UBIGINT', 'BIGINT', 'HUGEINT')
+                   THEN TRY_CAST(json_extract_string(j, '$._id') AS INTEGER)
+              WHEN json_type(j, '$._id') = 'DOUBLE'
+                   AND CAST(json_extract(j, '$._id') AS DOUBLE)
+                       = floor(CAST(json_extract(j, '$._id') AS DOUBLE))
+                   THEN TRY_CAST(CAST(json_extract(j, '$._id') AS DOUBLE) AS INTEGER)
+         END AS id_v
+  FROM (
+    SELECT seq, ts, key, value,
+           CASE WHEN value IS NOT NULL AND json_valid(value) THEN CAST(value AS JSON) END AS j
+    FROM (SELECT DISTINCT seq, ts, key, value FROM view_log)
+  )
+)
+"""
+
+VALIDATED_LIKES_SQL = f"""
+SELECT seq, ts, key, value,
+       top_t = 'OBJECT' AND id_v IS NOT NULL AND score_t IN {_NUMERIC_JSON_TYPES} AS ok,
+       id_v AS _id,
+       CASE WHEN score_t IN {_NUMERIC_JSON_TYPES}
+            THEN CAST(json_extract(j, '$.score') AS DOUBLE) END AS score
+FROM (
+  SELECT *, json_type(j) AS top_t, json_type(j, '$.score') AS score_t,
+         CASE WHEN json_type(j, '$._id') IN ('UBIGINT', 'BIGINT', 'HUGEINT')
+                   THEN TRY_CAST(json_extract_string(j, '$._id') AS INTEGER)
+              WHEN json_type(j, '$._id') = 'DOUBLE'
+                   AND CAST(json_extract(j, '$._id') AS DOUBLE)
+                       = floor(CAST(json_extract(j, '$._id') AS DOUBLE))
+                   THEN TRY_CAST(CAST(json_extract(j, '$._id') AS DOUBLE) AS INTEGER)
+         END AS id_v
+  FROM (
+    SELECT seq, ts, key, value,
+           CASE WHEN value IS NOT NULL AND json_valid(value) THEN CAST(value AS JSON) END AS j
+    FROM (SELECT DISTINCT seq, ts, key, value FROM like_log)
+  )
+)
+"""
+
+DECODED_VIEWS_SQL = f"""
+SELECT seq, ts, key, _id, title, view_category FROM ({VALIDATED_VIEWS_SQL}) WHERE ok
+"""
+
+DECODED_LIKES_SQL = f"""
+SELECT seq, ts, key, _id, score FROM ({VALIDATED_LIKES_SQL}) WHERE ok
+"""
+
+REJECTED_VIEWS_SQL = f"""
+SELECT seq, ts, key, value FROM ({VALIDATED_VIEWS_SQL}) WHERE ok IS NOT TRUE
+"""
+
+REJECTED_LIKES_SQL = f"""
+SELECT seq, ts, key, value FROM ({VALIDATED_LIKES_SQL}) WHERE ok IS NOT TRUE
+"""
+
+CLASSIFIED_PROGRESS_SQL = f"""
+SELECT seq, _id, pct, view_category,
+       CASE WHEN pct < 10 THEN 'start_only' WHEN pct < 90 THEN 'half' ELSE 'full' END
+         AS progress_category
+FROM ({VALIDATED_VIEWS_SQL}) WHERE ok AND pct IS NOT NULL
+"""
+
+
+def classify_progress(log: DataFrame) -> DataFrame:
+    """Views whose payload reports ``pct`` as a JSON number, with the category that
+    share implies (< 10 start_only, < 90 half, else full) next to the one sent."""
+    from cinetally.functions.categories import progress_category
+
+    views = decode_views(log, with_pct=True).where(F.col("pct").isNotNull())
+    return views.select("seq", "_id", "pct", "view_category",
+                        progress_category(F.col("pct")).alias("progress_category"))

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.timecols import MICROS, micros, seconds_of
+from cinetally.operators.decode import DECODED_LIKES_SQL as _LIKES
+from cinetally.operators.decode import DECODED_VIEWS_SQL as _VIEWS
 
 DEFAULT_GAP = 30.0
 
@@ -90,3 +92,27 @@ def running_mean_score(pairs: DataFrame, chunk: str | float = "1 hour") -> DataF
             .select("view_seq", "like_seq", "_id", "pair_ts",
                     ((F.col("_s0") + F.col("_s1")) / (F.col("_n0") + F.col("_n1")))
                     .alias("running_mean")))
+
+
+# Reference SQL (DuckDB): the plain interval join and its aggregates.
+PAIRS_SQL = f"""
+SELECT v.seq AS view_seq, l.seq AS like_seq, v.ts AS view_ts, l.ts AS like_ts,
+       v._id, v.title, l.score
+FROM ({_VIEWS}) v JOIN ({_LIKES}) l
+  ON v.key = l.key AND abs(epoch_us(v.ts) - epoch_us(l.ts)) <= 30000000
+"""
+SCORE_TOTALS_SQL = f"""
+SELECT _id, arg_max(title, struct_pack(t := view_ts, s := view_seq)) AS title,
+       sum(score) AS score_sum, count(*) AS total
+FROM ({PAIRS_SQL}) GROUP BY _id
+"""
+MEAN_SCORES_SQL = f"""
+SELECT _id, title, score_sum / total AS score, total FROM ({SCORE_TOTALS_SQL})
+"""
+DISTINCT_SCORED_MOVIES_SQL = f"SELECT DISTINCT _id FROM ({PAIRS_SQL})"
+RUNNING_MEAN_SCORE_SQL = f"""
+SELECT view_seq, like_seq, _id, greatest(view_ts, like_ts) AS pair_ts,
+       avg(score) OVER (PARTITION BY _id ORDER BY greatest(view_ts, like_ts), view_seq, like_seq
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_mean
+FROM ({PAIRS_SQL})
+"""

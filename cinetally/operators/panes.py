@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.categories import CATEGORIES, category_counts
+from cinetally.operators.decode import DECODED_VIEWS_SQL as _VIEWS
 from cinetally.functions.timecols import ceil_second, floor_second, micros, from_micros, \
     seconds_of
 
@@ -47,26 +48,55 @@ def view_panes(views: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("views"), *category_counts()))
 
 
+def _windows_by_spreading(panes: DataFrame, size_s: int, hop_s: int, counts) -> DataFrame:
+    """Spread every pane to the window starts containing it and sum them."""
+    ps = F.unix_seconds("pane_start")
+    first = F.ceil((ps - F.lit(size_s - 1)) / F.lit(hop_s)).cast("long") * F.lit(hop_s)
+    last = F.floor(ps / F.lit(hop_s)).cast("long") * F.lit(hop_s)
+    starts = F.explode(F.sequence(first, last, F.lit(hop_s).cast("long")))
+    spread = panes.select("_id", starts.alias("_s"), *counts)
+    return spread.groupBy("_id", "_s").agg(*[F.sum(c).alias(c) for c in counts])
+
+
+def _windows_by_runs(panes: DataFrame, size_s: int, counts, chunk) -> DataFrame:
+    """One-second hop: a window's counts only change where a pane enters
+    (``s = p - size + 1``) or leaves (``s = p + 1``). The +/- changes are summed into a
+    running total per movie; each run of equal totals is then expanded straight into
+    its window starts. Output rows are produced once, with no aggregate over ``size``
+    copies of every pane; the running total is cut into time chunks so a hot movie is
+    spread over many tasks."""
+    from cinetally.operators.history import states_from_events
+
+    ps = F.unix_seconds("pane_start")
+    enter = panes.select("_id", (ps - F.lit(size_s - 1)).alias("_s"), *counts)
+    leave = panes.select("_id", (ps + F.lit(1)).alias("_s"), *[(-F.col(c)).alias(c) for c in counts])
+    deltas = enter.unionByName(leave).groupBy("_id", "_s").agg(
+        *[F.sum(c).alias(c) for c in counts])
+    events = deltas.select("_id", F.timestamp_seconds("_s").alias("_t"), *counts)
+    runs = states_from_events(events, {c: F.col(c) for c in counts}, [], None, chunk)
+    live = runs.where((F.col("views") > 0) & F.col("_b").isNotNull())
+    starts = F.explode(F.sequence(F.unix_seconds("_a"), F.unix_seconds("_b") - F.lit(1)))
+    return live.select("_id", starts.alias("_s"), *counts)
+
+
 def windows_from_panes(panes: DataFrame, size: float | str, hop: float | str = 1,
-                       with_views: bool = False) -> DataFrame:
+                       with_views: bool = False, chunk: str | float = "1 hour") -> DataFrame:
     """Sum panes into every window ``[s, s + size)``, ``s`` a multiple of ``hop`` seconds.
 
-    Only windows holding at least one view appear.
+    Only windows holding at least one view (of any category) appear.
     """
     size_s, hop_s = int(seconds_of(size)), int(seconds_of(hop))
     if size_s <= 0 or hop_s <= 0 or size_s % hop_s:
         raise ValueError("size and hop must be positive whole seconds, size a multiple of hop")
-    ps = F.unix_seconds("pane_start")
-    first = F.ceil((ps - F.lit(size_s - 1)) / F.lit(hop_s)).cast("long") * F.lit(hop_s)
-    last = F.floor(ps / F.lit(hop_s)).cast("long") * F.lit(hop_s)
-    starts = F.explode(F.sequence(first, last, F.lit(hop_s).cast("long")))
+    if hop_s == 1:
+        out = _windows_by_runs(panes, size_s, COUNTS, chunk)
+    else:
+        out = _windows_by_spreading(panes, size_s, hop_s, COUNTS)
     counts = COUNTS if with_views else CATEGORIES
-    spread = panes.select("_id", starts.alias("_s"), *counts)
-    return (spread.groupBy("_id", "_s").agg(*[F.sum(c).alias(c) for c in counts])
-            .select("_id",
-                    F.timestamp_seconds("_s").alias("window_start"),
-                    F.timestamp_seconds(F.col("_s") + F.lit(size_s)).alias("window_end"),
-                    *counts))
+    return out.select("_id",
+                      F.timestamp_seconds("_s").alias("window_start"),
+                      F.timestamp_seconds(F.col("_s") + F.lit(size_s)).alias("window_end"),
+                      *counts)
 
 
 def hopping_windows(views: DataFrame, size: float | str, hop: float | str = 1) -> DataFrame:
@@ -115,3 +145,62 @@ def last_minute(views: DataFrame, as_of=None) -> DataFrame:
 
 def last_five_minutes(views: DataFrame, as_of=None) -> DataFrame:
     return trailing_counts(views, 300, as_of)
+
+
+# Reference SQL (DuckDB). The default as-of time is the greatest view time; C is its
+# round-up to a whole second, in microseconds.
+PANES_SQL = f"""
+SELECT _id, to_timestamp(sec) AS pane_start, count(*) AS views,
+       count(*) FILTER (WHERE view_category = 'start_only') AS start_only,
+       count(*) FILTER (WHERE view_category = 'half') AS half,
+       count(*) FILTER (WHERE view_category = 'full') AS "full"
+FROM (SELECT *, epoch_ms(ts) // 1000 AS sec FROM ({_VIEWS})) GROUP BY _id, sec
+"""
+
+
+def _hopping_sql(size: int) -> str:
+    return f"""
+SELECT _id, to_timestamp(s) AS window_start, to_timestamp(s + {size}) AS window_end,
+       CAST(sum(start_only) AS BIGINT) AS start_only, CAST(sum(half) AS BIGINT) AS half,
+       CAST(sum("full") AS BIGINT) AS "full"
+FROM (SELECT _id, unnest(range(epoch_ms(pane_start) // 1000 - {size - 1},
+                               epoch_ms(pane_start) // 1000 + 1)) AS s,
+             start_only, half, "full" FROM ({PANES_SQL}))
+GROUP BY _id, s
+"""
+
+
+HOPPING_1M_SQL = _hopping_sql(60)
+HOPPING_5M_SQL = _hopping_sql(300)
+
+_AS_OF = f"(SELECT max(ts) FROM ({_VIEWS}))"
+_C_US = f"((epoch_us({_AS_OF}) + 999999) // 1000000 * 1000000)"
+
+
+def _window_range_sql(size: int) -> str:
+    return f"""
+SELECT * FROM ({_hopping_sql(size)})
+WHERE epoch_us(window_start) >= epoch_us({_AS_OF}) - {size * 1_000_000}
+  AND window_start <= {_AS_OF}
+"""
+
+
+WINDOW_RANGE_SQL = _window_range_sql(60)
+WINDOW_RANGE_5M_SQL = _window_range_sql(300)
+
+
+def _trailing_sql(size: int) -> str:
+    return f"""
+SELECT _id,
+       count(*) FILTER (WHERE view_category = 'start_only') AS start_only,
+       count(*) FILTER (WHERE view_category = 'half') AS half,
+       count(*) FILTER (WHERE view_category = 'full') AS "full"
+FROM ({_VIEWS})
+WHERE epoch_us(ts) >= {_C_US} - {size * 1_000_000} AND epoch_us(ts) < {_C_US}
+  AND ts <= {_AS_OF}
+GROUP BY _id
+"""
+
+
+LAST_MINUTE_SQL = _trailing_sql(60)
+LAST_FIVE_MINUTES_SQL = _trailing_sql(300)

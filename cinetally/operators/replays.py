@@ -20,3 +20,11 @@ def replayed_positions(log: DataFrame, log_name: str) -> DataFrame:
 def replayed_records(view_log: DataFrame, like_log: DataFrame) -> DataFrame:
     return replayed_positions(view_log, "view_log").unionByName(
         replayed_positions(like_log, "like_log"))
+
+
+# Reference SQL (DuckDB) for the same report.
+REPLAYED_RECORDS_SQL = """
+SELECT 'view_log' AS log, seq, count(*) AS copies FROM view_log GROUP BY seq HAVING count(*) > 1
+UNION ALL
+SELECT 'like_log' AS log, seq, count(*) AS copies FROM like_log GROUP BY seq HAVING count(*) > 1
+"""

@@ -15,6 +15,8 @@ from cinetally.functions.categories import CATEGORIES
 from cinetally.functions.timecols import ceil_second, from_micros, micros
 from cinetally.operators.asof import counts_before
 from cinetally.operators.cards import COUNTER_COLUMNS, HORIZONS
+from cinetally.operators.decode import DECODED_VIEWS_SQL as _VIEWS
+from cinetally.operators.pairs import PAIRS_SQL
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -105,3 +107,140 @@ def serve_card_requests(requests: DataFrame, views: DataFrame,
     """Every served card request with the card of its movie as of its time. Ids
     without views up to then get the empty card."""
     return cards_at(views, card_requests(requests), chunk)
+
+
+def serve_leaderboard_requests(requests: DataFrame, views: DataFrame, pairs: DataFrame,
+                               k: int = 10, chunk: str | float = "1 hour") -> DataFrame:
+    """Every served top-ten request answered with its list as of its time: views with
+    ``ts <= T``, pairs with both times ``<= T``. Columns ``request_id, rank, _id, title,
+    views, score`` (``views`` NULL for score lists and ``score`` NULL for view lists)."""
+    from cinetally.operators import history as H
+
+    asks = board_requests(requests)
+    horizon = asks.select(F.max("at")).scalar()
+    out = []
+    for metric, states in (("views", H.view_count_states(views, chunk)),
+                           ("score", H.mean_score_states(pairs, chunk))):
+        pieces = H.dyadic_pieces(states, horizon)
+        for direction in ("best", "worst"):
+            mine = asks.where((F.col("metric") == metric) & (F.col("direction") == direction))
+            index = H.node_top_k(pieces, metric, direction == "best", k)
+            ans = H.top_k_at(index, mine, metric, direction == "best", k)
+            other = "score" if metric == "views" else "views"
+            kind = "double" if other == "score" else "long"
+            out.append(ans.select("request_id", "rank", "_id", "title",
+                                  F.lit(None).cast(kind).alias(other), metric)
+                       .select("request_id", "rank", "_id", "title", "views", "score"))
+    result = out[0]
+    for df in out[1:]:
+        result = result.unionByName(df)
+    return result
+
+
+def render_board_answers(answers: DataFrame) -> DataFrame:
+    """``request_id, json``: each answer as the list document the API returns (an
+    array in rank order of ``{_id, title, views|score}``)."""
+    items = F.sort_array(F.collect_list(F.struct("rank", "_id", "title", "views", "score")))
+    docs = F.transform(items, lambda x: F.when(
+        x["views"].isNotNull(),
+        F.to_json(F.struct(x["_id"].alias("_id"), x["title"].alias("title"),
+                           x["views"].alias("views")))).otherwise(
+        F.to_json(F.struct(x["_id"].alias("_id"), x["title"].alias("title"),
+                           x["score"].alias("score")))))
+    return answers.groupBy("request_id").agg(
+        F.concat(F.lit("["), F.array_join(docs, ","), F.lit("]")).alias("json"))
+
+
+def render_card_answers(cards: DataFrame) -> DataFrame:
+    """``request_id, json``: each answered card as the card document."""
+    from cinetally.operators.encode import card_document
+
+    return cards.select("request_id", card_document().alias("json"))
+
+
+# Reference SQL (DuckDB): routing, and brute-force answers that rescan every view and
+# pair up to each request's time.
+PARSE_REQUESTS_SQL = r"""
+SELECT request_id, route,
+       CASE WHEN route = 'card' AND regexp_full_match(seg, '[+-]?[0-9]+')
+            THEN TRY_CAST(regexp_replace(seg, '^[+]', '') AS INTEGER) END AS movie_id,
+       CASE WHEN route = 'board' THEN direction END AS direction,
+       CASE WHEN route = 'board' THEN metric END AS metric,
+       CAST(CASE WHEN route IS NULL THEN 404
+                 WHEN method <> 'GET' THEN 405
+                 WHEN route = 'card' AND (NOT regexp_full_match(seg, '[+-]?[0-9]+')
+                      OR TRY_CAST(regexp_replace(seg, '^[+]', '') AS INTEGER) IS NULL) THEN 500
+                 WHEN route = 'board' AND metric NOT IN ('score', 'views') THEN 500
+                 ELSE 200 END AS INTEGER) AS status
+FROM (
+  SELECT request_id, method,
+         CASE WHEN regexp_full_match(path, '/movies/[^/]+') THEN 'card'
+              WHEN regexp_full_match(path, '/stats/ten/(best|worst)/[^/]+') THEN 'board' END
+           AS route,
+         regexp_extract(path, '^/movies/([^/]+)$', 1) AS seg,
+         regexp_extract(path, '^/stats/ten/(best|worst)/([^/]+)$', 1) AS direction,
+         regexp_extract(path, '^/stats/ten/(best|worst)/([^/]+)$', 2) AS metric
+  FROM api_requests
+)
+"""
+
+
+def _serve_cards_sql(views_sql: str) -> str:
+    c_us = "((epoch_us(a.at) + 999999) // 1000000 * 1000000)"
+    parts = []
+    for horizon, width in HORIZONS:
+        for cat in CATEGORIES:
+            cond = f"v.view_category = '{cat}'"
+            if width:
+                cond += (f" AND epoch_us(v.ts) >= {c_us} - {width * 1_000_000}"
+                         f" AND epoch_us(v.ts) < {c_us}")
+            parts.append(f'count(v.seq) FILTER (WHERE {cond}) AS "{horizon}_{cat}"')
+    return f"""
+SELECT request_id, _id, coalesce(title, '') AS title,
+       past_start_only + past_half + past_full AS view_count,
+       {", ".join('"' + c + '"' for c in COUNTER_COLUMNS)}
+FROM (
+  SELECT a.request_id, a._id,
+         arg_max(v.title, struct_pack(t := v.ts, s := v.seq)) AS title,
+         {", ".join(parts)}
+  FROM (SELECT r.request_id, p.movie_id AS _id, r.ts AS at
+        FROM api_requests r JOIN ({PARSE_REQUESTS_SQL}) p USING (request_id)
+        WHERE p.route = 'card' AND p.status = 200) a
+  LEFT JOIN ({views_sql}) v ON v._id = a._id AND v.ts <= a.at
+  GROUP BY a.request_id, a._id
+)
+"""
+
+
+def _serve_boards_sql(views_sql: str, pairs_sql: str) -> str:
+    asks = f"""(SELECT r.request_id, r.ts AS at, p.direction, p.metric
+        FROM api_requests r JOIN ({PARSE_REQUESTS_SQL}) p USING (request_id)
+        WHERE p.route = 'board' AND p.status = 200)"""
+    view_rows = f"""
+      SELECT a.request_id, a.direction, v._id,
+             arg_max(v.title, struct_pack(t := v.ts, s := v.seq)) AS title,
+             count(*) AS views, CAST(NULL AS DOUBLE) AS score
+      FROM {asks} a JOIN ({views_sql}) v ON v.ts <= a.at
+      WHERE a.metric = 'views' GROUP BY a.request_id, a.direction, v._id"""
+    score_rows = f"""
+      SELECT a.request_id, a.direction, p._id,
+             arg_max(p.title, struct_pack(t := p.view_ts, s := p.view_seq)) AS title,
+             CAST(NULL AS BIGINT) AS views, sum(p.score) / count(*) AS score
+      FROM {asks} a JOIN ({pairs_sql}) p ON p.view_ts <= a.at AND p.like_ts <= a.at
+      WHERE a.metric = 'score' GROUP BY a.request_id, a.direction, p._id"""
+    return f"""
+SELECT request_id, rank, _id, title, views, score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY
+      CASE WHEN direction = 'best' THEN -coalesce(views, score) ELSE coalesce(views, score) END,
+      CASE WHEN direction = 'best' THEN -_id ELSE _id END) AS INTEGER) AS rank
+  FROM ({view_rows} UNION ALL {score_rows})
+) WHERE rank <= 10
+"""
+
+
+SERVE_CARD_REQUESTS_SQL = _serve_cards_sql(_VIEWS)
+SERVE_LEADERBOARD_REQUESTS_SQL = _serve_boards_sql(_VIEWS, PAIRS_SQL)
+
+REQUESTED_CARD_IDS_SQL = f"""
+SELECT movie_id AS _id FROM ({PARSE_REQUESTS_SQL}) WHERE route = 'card' AND status = 200
+"""

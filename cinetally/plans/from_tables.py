@@ -176,3 +176,125 @@ def last_five_minutes(spark, data_dir, as_of=None):
 
 def movie_cards(spark, data_dir, as_of=None):
     return C.movie_cards(views(spark, data_dir), as_of)
+
+
+def movie_cards_for_ids(spark, data_dir, ids: DataFrame | list[int] | None = None, as_of=None):
+    """Cards for a list of ids; by default the ids asked for by the logged card requests."""
+    from cinetally.operators.requests import card_requests
+
+    if ids is None:
+        ids = card_requests(api_requests(spark, data_dir)).select("_id")
+    elif isinstance(ids, list):
+        ids = spark.createDataFrame([(int(i),) for i in ids], "_id INT")
+    return C.movie_cards_for_ids(views(spark, data_dir), ids, as_of)
+
+
+def movie_cards_json(spark, data_dir, as_of=None):
+    from cinetally.operators.encode import movie_cards_json as encode
+
+    return encode(movie_cards(spark, data_dir, as_of))
+
+
+def leaderboards_json(spark, data_dir, k: int = L.DEFAULT_K):
+    from cinetally.operators.encode import leaderboards_json as encode
+
+    totals = TT.view_totals(views(spark, data_dir))
+    means = mean_scores(spark, data_dir)
+    return encode(L.best_by_score(means, k), L.best_by_views(totals, k),
+                  L.worst_by_score(means, k), L.worst_by_views(totals, k))
+
+
+def classify_progress(spark, data_dir):
+    return D.classify_progress(view_log(spark, data_dir))
+
+
+# Request log
+
+def parse_requests(spark, data_dir):
+    from cinetally.operators.requests import parse_requests as parse
+
+    return parse(api_requests(spark, data_dir))
+
+
+def serve_card_requests(spark, data_dir):
+    from cinetally.operators.requests import serve_card_requests as serve
+
+    return serve(api_requests(spark, data_dir), views(spark, data_dir))
+
+
+def serve_leaderboard_requests(spark, data_dir):
+    from cinetally.operators.requests import serve_leaderboard_requests as serve
+
+    return serve(api_requests(spark, data_dir), views(spark, data_dir), pairs(spark, data_dir))
+
+
+def stream_late_data(spark, data_dir, lateness="1 day"):
+    """Per record of both logs: the greatest earlier record time and whether a job with
+    the given lateness bound takes it (windows and join) or drops it."""
+    from cinetally.operators.lateness import late_records
+
+    return late_records(views(spark, data_dir), "view_log", lateness).unionByName(
+        late_records(likes(spark, data_dir), "like_log", lateness))
+
+
+# Jobs that write tables (each run in a fresh folder under the checkpoint root)
+
+def build_movie_stores(spark, data_dir):
+    from cinetally.plans.jobs import build_movie_stores as build
+    from cinetally.session import new_work_dir
+
+    return build(spark, view_log(spark, data_dir), like_log(spark, data_dir),
+                 new_work_dir(spark, "movie-stores"))
+
+
+def ingest_views(spark, data_dir, fail_fast: bool = False):
+    from cinetally.plans.jobs import ingest
+    from cinetally.session import new_work_dir
+
+    return ingest(spark, view_log(spark, data_dir), "views", new_work_dir(spark, "ingest"),
+                  fail_fast)
+
+
+def ingest_likes(spark, data_dir, fail_fast: bool = False):
+    from cinetally.plans.jobs import ingest
+    from cinetally.session import new_work_dir
+
+    return ingest(spark, like_log(spark, data_dir), "likes", new_work_dir(spark, "ingest"),
+                  fail_fast)
+
+
+def publish_window_panes(spark, data_dir):
+    from cinetally.plans.jobs import publish_window_panes as publish
+    from cinetally.session import new_work_dir
+
+    return publish(spark, views(spark, data_dir), new_work_dir(spark, "panes") + "/view_panes")
+
+
+def _days(df: DataFrame) -> list:
+    """The distinct UTC dates of a log: a short, bounded list (one per day)."""
+    return sorted(r[0] for r in df.select(F.to_date("ts")).distinct().collect())
+
+
+def upsert_view_totals(spark, data_dir):
+    """Apply the view log day by day (by record date) to a fresh published table."""
+    from cinetally.plans.jobs import read_view_totals, upsert_view_totals as upsert
+    from cinetally.session import new_work_dir
+
+    root = new_work_dir(spark, "view-totals")
+    log = view_log(spark, data_dir)
+    for day in _days(log):
+        upsert(spark, log.where(F.to_date("ts") == F.lit(day)), root)
+    return read_view_totals(spark, root)
+
+
+def upsert_score_totals(spark, data_dir):
+    """Apply both logs day by day (by record date) to a fresh published table."""
+    from cinetally.plans.jobs import read_score_totals, upsert_score_totals as upsert
+    from cinetally.session import new_work_dir
+
+    root = new_work_dir(spark, "score-totals")
+    vlog, llog = view_log(spark, data_dir), like_log(spark, data_dir)
+    for day in sorted(set(_days(vlog)) | set(_days(llog))):
+        upsert(spark, vlog.where(F.to_date("ts") == F.lit(day)),
+               llog.where(F.to_date("ts") == F.lit(day)), root)
+    return read_score_totals(spark, root)

@@ -20,6 +20,8 @@ from cinetally.operators import decode as D
 from cinetally.operators import pairs as PR
 from cinetally.operators import panes as PN
 from cinetally.operators import totals as TT
+from cinetally.operators.pairs import SCORE_TOTALS_SQL
+from cinetally.operators.totals import MOVIE_VIEW_TOTALS_SQL
 from cinetally.plans import tables
 from cinetally.schemas import LIKES_SCHEMA, PANES_SCHEMA, REJECTED_SCHEMA, VIEWS_SCHEMA
 
@@ -279,3 +281,11 @@ def upsert_score_totals(spark: SparkSession, view_batch: DataFrame, like_batch:
 
 def read_score_totals(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_latest(spark, root, "totals").select("_id", "title", "score_sum", "total")
+
+
+# Reference SQL (DuckDB) for the row per movie the store jobs return.
+MOVIE_STORES_SQL = f"""
+SELECT t._id, t.title, t.views, t.start_only, t.half, t."full", s.score_sum,
+       coalesce(s.total, 0) AS total
+FROM ({MOVIE_VIEW_TOTALS_SQL}) t LEFT JOIN ({SCORE_TOTALS_SQL}) s ON s._id = t._id
+"""
