@@ -36,62 +36,76 @@ def is_number_kind(kind: Column) -> Column:
     return kind.isin(*INTEGRAL_KINDS) | kind.isin(*FLOAT_KINDS) | kind.startswith("DECIMAL")
 
 
-def whole_int32(variant: Column, name: str, kind: Column) -> tuple[Column, Column]:
-    """(is whole, value as INT) for a numeric member.
+def member_columns(variant: Column, name: str, as_number: bool = False,
+                   as_int32: bool = False, as_string: bool = False) -> dict[str, Column]:
+    """Per-member columns, each computed once: ``<name>__kind`` and the typed value(s).
 
-    Integers and decimals are whole when their exact text has no non-zero fraction
-    (``12.0`` is stored as 12); doubles (exponent notation) when they equal their floor.
-    The INT value is NULL outside -2147483648..2147483647.
+    Kinds are those of ``schema_of_variant``: 'BIGINT', 'DECIMAL(p,s)', 'DOUBLE',
+    'STRING', 'VOID' for JSON null, NULL when the member is missing.
     """
     path = f"$.{name}"
-    text = F.try_variant_get(variant, path, "string")
-    as_double = F.try_variant_get(variant, path, "double")
-    whole = (F.when(kind.isin(*INTEGRAL_KINDS) | kind.startswith("DECIMAL"),
-                    text.rlike(r"^-?[0-9]+(\.0*)?$"))
-             .when(kind.isin(*FLOAT_KINDS), as_double == F.floor(as_double))
-             .otherwise(F.lit(False)))
-    value = F.when(whole, F.try_variant_get(variant, path, "int"))
-    return whole, value
+    cols = {f"{name}__kind": field_kind(variant, name)}
+    if as_number or as_int32:
+        cols[f"{name}__double"] = F.try_variant_get(variant, path, "double")
+    if as_int32:
+        cols[f"{name}__int"] = F.try_variant_get(variant, path, "int")
+    if as_string:
+        cols[f"{name}__string"] = F.try_variant_get(variant, path, "string")
+    return cols
+
+
+def _missing(kind: Column, variant: Column, name: str) -> Column:
+    """Reason for an absent member; a payload that is not an object has no members."""
+    return F.when(is_object(variant), F.lit(f"missing {name}")).otherwise(F.lit("not an object"))
 
 
 def id_checks(variant: Column, name: str = "_id") -> tuple[Column, Column]:
-    """(reason or NULL, INT value) for a required 32-bit whole-number member."""
-    kind = field_kind(variant, name)
-    whole, value = whole_int32(variant, name, kind)
-    reason = (F.when(kind.isNull(), F.lit(f"missing {name}"))
+    """(reason or NULL, INT value) for a required 32-bit whole-number member, over the
+    columns of ``member_columns(..., as_int32=True)``.
+
+    Integers are whole; a decimal is whole when its scale is 0 (the parser stores
+    ``12.0`` as 12); a double (exponent notation) when it equals its floor. The INT
+    value is NULL outside -2147483648..2147483647.
+    """
+    kind = F.col(f"{name}__kind")
+    as_double = F.col(f"{name}__double")
+    whole = (kind.isin(*INTEGRAL_KINDS) | kind.endswith(",0)")
+             | (kind.isin(*FLOAT_KINDS) & (as_double == F.floor(as_double))))
+    value = F.col(f"{name}__int")
+    reason = (F.when(kind.isNull(), _missing(kind, variant, name))
               .when(kind == "VOID", F.lit(f"{name} is null"))
               .when(~is_number_kind(kind), F.lit(f"{name} not a number"))
               .when(~whole, F.lit(f"{name} not whole"))
               .when(value.isNull(), F.lit(f"{name} out of 32-bit range")))
-    return reason, value
+    return reason, F.when(whole, value)
 
 
 def string_checks(variant: Column, name: str) -> tuple[Column, Column]:
     """(reason or NULL, value) for a required string member, kept exactly as decoded."""
-    kind = field_kind(variant, name)
-    reason = (F.when(kind.isNull(), F.lit(f"missing {name}"))
+    kind = F.col(f"{name}__kind")
+    reason = (F.when(kind.isNull(), _missing(kind, variant, name))
               .when(kind == "VOID", F.lit(f"{name} is null"))
               .when(kind != "STRING", F.lit(f"{name} not a string")))
-    return reason, F.try_variant_get(variant, f"$.{name}", "string")
+    return reason, F.col(f"{name}__string")
 
 
 def number_checks(variant: Column, name: str) -> tuple[Column, Column]:
     """(reason or NULL, DOUBLE value) for a required JSON number member."""
-    kind = field_kind(variant, name)
-    reason = (F.when(kind.isNull(), F.lit(f"missing {name}"))
+    kind = F.col(f"{name}__kind")
+    reason = (F.when(kind.isNull(), _missing(kind, variant, name))
               .when(kind == "VOID", F.lit(f"{name} is null"))
               .when(~is_number_kind(kind), F.lit(f"{name} not a number")))
-    return reason, F.try_variant_get(variant, f"$.{name}", "double")
+    return reason, F.col(f"{name}__double")
 
 
 def envelope_reason(value: Column, variant: Column) -> Column:
-    """Reason a payload fails before any member is looked at, else NULL."""
+    """Reason a payload fails before any member is looked at, else NULL. (A payload
+    that parses but is not an object fails on its first missing member.)"""
     return (F.when(value.isNull(), F.lit("null value"))
-            .when(variant.isNull(), F.lit("invalid json"))
-            .when(~is_object(variant), F.lit("not an object")))
+            .when(variant.isNull(), F.lit("invalid json")))
 
 
-def optional_number(variant: Column, name: str) -> Column:
-    """A member's value as DOUBLE when it is a JSON number, else NULL."""
-    kind = field_kind(variant, name)
-    return F.when(is_number_kind(kind), F.try_variant_get(variant, f"$.{name}", "double"))
+def optional_number(name: str) -> Column:
+    """A member's value as DOUBLE when it is a JSON number, else NULL (over the columns
+    of ``member_columns(..., as_number=True)``)."""
+    return F.when(is_number_kind(F.col(f"{name}__kind")), F.col(f"{name}__double"))

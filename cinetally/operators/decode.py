@@ -23,38 +23,60 @@ def _first_reason(*reasons):
     return F.coalesce(*reasons)
 
 
-def _with_checks(log: DataFrame, checks: dict) -> DataFrame:
-    """Parse each payload once, then evaluate all checks in a generator.
+def _with_checks(log: DataFrame, members: dict, checks) -> DataFrame:
+    """Parse each payload once, extract each member's type and value once, then
+    evaluate all checks in a generator.
 
     The generator is a deliberate boundary: a filter on ``reason`` cannot be pushed
-    below it, so the optimizer never re-inlines the JSON parse into the filter.
+    below it, so the optimizer never re-inlines the parse or the extraction into the
+    filter. Each step is a projection, where repeated sub-expressions are shared.
     """
     parsed = log.withColumn("_payload", P.parsed("value"))
-    row = F.struct(*[expr.alias(name) for name, expr in checks.items()])
-    return parsed.select("seq", "ts", "key", "value", F.inline(F.array(row)))
+    v = F.col("_payload")
+    extracted = parsed.select("seq", "ts", "key", "value", "_payload",
+                              *[c.alias(n) for n, c in members(v).items()])
+    row = F.struct(*[expr.alias(name) for name, expr in checks(v).items()])
+    return extracted.select("seq", "ts", "key", "value", F.inline(F.array(row)))
 
 
-def validate_views(log: DataFrame) -> DataFrame:
-    """Envelope columns plus ``reason`` (NULL when the payload satisfies the view
-    schema), ``_id``, ``title``, ``view_category`` and ``pct``. Copies are kept."""
-    v = F.col("_payload")
+def _view_members(v):
+    return {**P.member_columns(v, "_id", as_int32=True),
+            **P.member_columns(v, "title", as_string=True),
+            **P.member_columns(v, "view_category", as_string=True),
+            **P.member_columns(v, "pct", as_number=True)}
+
+
+def _view_checks(v):
     id_reason, id_value = P.id_checks(v, "_id")
     title_reason, title = P.string_checks(v, "title")
     cat_reason, category = P.string_checks(v, "view_category")
     reason = _first_reason(P.envelope_reason(F.col("value"), v), id_reason, title_reason,
                            cat_reason)
-    return _with_checks(log, {"reason": reason, "_id": id_value, "title": title,
-                              "view_category": category,
-                              "pct": P.optional_number(v, "pct")})
+    return {"reason": reason, "_id": id_value, "title": title, "view_category": category,
+            "pct": P.optional_number("pct")}
 
 
-def validate_likes(log: DataFrame) -> DataFrame:
-    """Envelope columns plus ``reason`` (NULL when valid), ``_id`` and ``score``."""
-    v = F.col("_payload")
+def _like_members(v):
+    return {**P.member_columns(v, "_id", as_int32=True),
+            **P.member_columns(v, "score", as_number=True)}
+
+
+def _like_checks(v):
     id_reason, id_value = P.id_checks(v, "_id")
     score_reason, score = P.number_checks(v, "score")
     reason = _first_reason(P.envelope_reason(F.col("value"), v), id_reason, score_reason)
-    return _with_checks(log, {"reason": reason, "_id": id_value, "score": score})
+    return {"reason": reason, "_id": id_value, "score": score}
+
+
+def validate_views(log: DataFrame) -> DataFrame:
+    """Envelope columns plus ``reason`` (NULL when the payload satisfies the view
+    schema), ``_id``, ``title``, ``view_category`` and ``pct``. Copies are kept."""
+    return _with_checks(log, _view_members, _view_checks)
+
+
+def validate_likes(log: DataFrame) -> DataFrame:
+    """Envelope columns plus ``reason`` (NULL when valid), ``_id`` and ``score``."""
+    return _with_checks(log, _like_members, _like_checks)
 
 
 def accepted_views(validated: DataFrame, with_pct: bool = False) -> DataFrame:

@@ -17,7 +17,21 @@ ENVELOPE = ("seq", "ts", "key", "value")
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored topic export (parquet) with the declared envelope schema."""
-    return spark.read.schema(RAW_LOG_SCHEMA).parquet(path)
+    return spread_small_input(spark, spark.read.schema(RAW_LOG_SCHEMA).parquet(path))
+
+
+def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A log exported as a few large row groups is read by a few tasks only, and payload
+    parsing is CPU-bound; a round-robin repartition right after the scan lets every
+    core parse. Inputs made of many files or row groups are left as they are (the
+    check is on the planned number of splits, metadata only).
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
