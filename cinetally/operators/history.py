@@ -14,7 +14,8 @@ all movies once per request costs requests x movies. Instead:
 3. Each node keeps only its own k best states (salted two-step ranking, so a node
    holding many long-lived states is ranked in parallel).
 4. A request reads the nodes on its path (one per level) and its partial leaf, keeps
-   the states valid at T, and ranks at most ``levels x k`` candidates.
+   the states valid at T, and ranks at most ``levels x k`` candidates. Pieces of nodes
+   no request reads are dropped before step 3.
 
 Answers are exact; the work is linear in events and requests times a logarithmic factor.
 """
@@ -147,17 +148,29 @@ def node_top_k(pieces: DataFrame, metric: str, best: bool, k: int) -> DataFrame:
     return top.unionByName(pieces.where(F.col("_level") < 0))
 
 
-def top_k_at(pieces_top: DataFrame, asks: DataFrame, metric: str, best: bool, k: int,
-             leaf_bits: int = LEAF_BITS) -> DataFrame:
-    """For asks ``(request_id, at)``: ``request_id, rank, _id, title, <metric>`` as of
-    each ask's time, from the node index built by ``node_top_k``."""
+def request_paths(asks: DataFrame, leaf_bits: int = LEAF_BITS) -> DataFrame:
+    """``request_id, at, _level, _node`` for every node on each ask's root-to-leaf path
+    (``_level`` -1 is its leaf, read as a partial leaf)."""
     leaf_of = F.floor(micros("at") / F.lit(1 << leaf_bits)).cast("long")
     path = asks.select("request_id", "at", leaf_of.alias("_leaf"),
                        F.explode(F.sequence(F.lit(-1), F.lit(MAX_LEVEL))).alias("_level"))
-    path = path.select("request_id", "at", "_level",
+    return path.select("request_id", "at", "_level",
                        F.when(F.col("_level") < 0, F.col("_leaf"))
                        .otherwise(F.expr("shiftright(_leaf, greatest(_level, 0))"))
                        .alias("_node"))
+
+
+def on_paths(pieces: DataFrame, paths: DataFrame) -> DataFrame:
+    """Only the pieces of nodes some ask will read."""
+    return pieces.join(paths.select("_level", "_node").distinct(), ["_level", "_node"],
+                       "left_semi")
+
+
+def top_k_at(pieces_top: DataFrame, asks: DataFrame, metric: str, best: bool, k: int,
+             leaf_bits: int = LEAF_BITS, paths: DataFrame | None = None) -> DataFrame:
+    """For asks ``(request_id, at)``: ``request_id, rank, _id, title, <metric>`` as of
+    each ask's time, from the node index built by ``node_top_k``."""
+    path = request_paths(asks, leaf_bits) if paths is None else paths
     cand = path.join(pieces_top, ["_level", "_node"], "inner").where(
         (F.col("_level") >= 0) | ((F.col("_a") <= F.col("at"))
                                   & (F.col("_b").isNull() | (F.col("at") < F.col("_b")))))

@@ -121,11 +121,12 @@ def serve_leaderboard_requests(requests: DataFrame, views: DataFrame, pairs: Dat
     out = []
     for metric, states in (("views", H.view_count_states(views, chunk)),
                            ("score", H.mean_score_states(pairs, chunk))):
-        pieces = H.dyadic_pieces(states, horizon)
         for direction in ("best", "worst"):
             mine = asks.where((F.col("metric") == metric) & (F.col("direction") == direction))
+            paths = H.request_paths(mine)
+            pieces = H.on_paths(H.dyadic_pieces(states, horizon), paths)
             index = H.node_top_k(pieces, metric, direction == "best", k)
-            ans = H.top_k_at(index, mine, metric, direction == "best", k)
+            ans = H.top_k_at(index, mine, metric, direction == "best", k, paths=paths)
             other = "score" if metric == "views" else "views"
             kind = "double" if other == "score" else "long"
             out.append(ans.select("request_id", "rank", "_id", "title",
