@@ -91,15 +91,33 @@ def publish_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
     write_version(spark, root, int(batch_id), {"rows": batch})
 
 
+BASE_MARKER = "_BASE"
+
+
+def _has(spark: SparkSession, path: str) -> bool:
+    return exists(spark, path)
+
+
 def current_rows(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
-    """Newest row per key over all committed versions of a table published with
-    ``publish_batch`` (each version holds the full current row of every key it
-    changed)."""
+    """Newest row per key of a table published with ``publish_batch`` (each version
+    holds the full current row of every key it changed).
+
+    Reading starts from the newest compacted base (see ``compact``), so readers do not
+    scan every batch ever published.
+    """
     versions = committed_versions(spark, root)
     if not versions:
         return spark.createDataFrame([], schema)
-    parts = [spark.read.schema(schema).parquet(version_path(root, v, "rows"))
-             .withColumn("_version", F.lit(v)) for v in versions]
+    bases = [v for v in versions if _has(spark, f"{version_path(root, v)}/{BASE_MARKER}")]
+    start = bases[-1] if bases else None
+    parts = []
+    if start is not None:
+        parts.append(spark.read.schema(schema).parquet(version_path(root, start, "base"))
+                     .withColumn("_version", F.lit(start)))
+    for v in versions:
+        if start is None or v > start:
+            parts.append(spark.read.schema(schema).parquet(version_path(root, v, "rows"))
+                         .withColumn("_version", F.lit(v)))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
@@ -108,3 +126,24 @@ def current_rows(spark: SparkSession, root: str, keys: list[str], schema: str) -
     latest = rows.groupBy(*keys).agg(
         F.max(F.struct("_version", *values)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, root: str, keys: list[str], schema: str) -> int | None:
+    """Fold every committed version into a base snapshot stored beside the newest one.
+
+    Safe while a stream keeps publishing: the base is written into an already
+    committed version folder and marked last, so readers either use it or do not see
+    it; later batches keep layering on top. Returns the version holding the base.
+    """
+    versions = committed_versions(spark, root)
+    if not versions:
+        return None
+    top = versions[-1]
+    if _has(spark, f"{version_path(root, top)}/{BASE_MARKER}"):
+        return top
+    snapshot = current_rows(spark, root, keys, schema)
+    # The snapshot reads versions up to ``top`` only and is written to a new folder
+    # inside it, so no input is overwritten.
+    snapshot.write.mode("overwrite").parquet(f"{version_path(root, top)}/base")
+    touch(spark, f"{version_path(root, top)}/{BASE_MARKER}")
+    return top

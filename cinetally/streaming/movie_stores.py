@@ -274,3 +274,12 @@ def movie_stores_snapshot(spark: SparkSession, root: str) -> DataFrame:
                        totals.select("_id", "title", "start_only", "half", "full"),
                        read_score_totals(spark, layout).select("_id", "title", "score_sum",
                                                                "total"))
+
+
+def compact_published(spark: SparkSession, root: str) -> None:
+    """Fold the per-batch versions of the three update-mode tables into base snapshots,
+    so that readers scan one snapshot plus the batches since."""
+    layout = StoreLayout(root)
+    tables.compact(spark, layout.path("view_totals"), ["_id"], VIEW_TOTALS_SCHEMA)
+    tables.compact(spark, layout.path("view_panes"), ["_id", "pane_start"], PANES_SCHEMA_DDL)
+    tables.compact(spark, layout.path("score_totals"), ["_id"], SCORE_TOTALS_SCHEMA)

@@ -44,6 +44,10 @@ def test_stream_equals_batch_across_restarts(spark):
     cols = ["_id", "title", "views", "start_only", "half", "full", "score_sum", "total"]
     assert _rows(S.movie_stores_snapshot(spark, root), cols) == _rows(expected, cols)
 
+    # Compacting the published tables changes nothing a reader sees.
+    S.compact_published(spark, root)
+    assert _rows(S.movie_stores_snapshot(spark, root), cols) == _rows(expected, cols)
+
     layout = S.StoreLayout(root)
     pcols = ["view_seq", "like_seq", "_id", "score"]
     assert _rows(S.read_pairs(spark, layout), pcols) == _rows(
