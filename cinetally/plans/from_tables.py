@@ -36,6 +36,17 @@ def views(spark: SparkSession, data_dir: str, with_pct: bool = False) -> DataFra
     return D.decode_views(view_log(spark, data_dir), with_pct)
 
 
+def latest_view_time(spark: SparkSession, data_dir: str):
+    """The greatest time among accepted views, as a scalar subquery column. Copies of a
+    log position do not change a maximum, so no de-duplication is needed for it."""
+    return D.accepted_views(D.validate_views(view_log(spark, data_dir))).select(
+        F.max("ts")).scalar()
+
+
+def _as_of(spark, data_dir, as_of):
+    return latest_view_time(spark, data_dir) if as_of is None else as_of
+
+
 def likes(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.decode_likes(like_log(spark, data_dir))
 
@@ -159,23 +170,23 @@ def hopping_5m(spark, data_dir):
 
 
 def window_range(spark, data_dir, as_of=None):
-    return PN.window_range(views(spark, data_dir), 60, as_of)
+    return PN.window_range(views(spark, data_dir), 60, _as_of(spark, data_dir, as_of))
 
 
 def window_range_5m(spark, data_dir, as_of=None):
-    return PN.window_range(views(spark, data_dir), 300, as_of)
+    return PN.window_range(views(spark, data_dir), 300, _as_of(spark, data_dir, as_of))
 
 
 def last_minute(spark, data_dir, as_of=None):
-    return PN.last_minute(views(spark, data_dir), as_of)
+    return PN.last_minute(views(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
 def last_five_minutes(spark, data_dir, as_of=None):
-    return PN.last_five_minutes(views(spark, data_dir), as_of)
+    return PN.last_five_minutes(views(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
 def movie_cards(spark, data_dir, as_of=None):
-    return C.movie_cards(views(spark, data_dir), as_of)
+    return C.movie_cards(views(spark, data_dir), _as_of(spark, data_dir, as_of))
 
 
 def movie_cards_for_ids(spark, data_dir, ids: DataFrame | list[int] | None = None, as_of=None):
@@ -186,7 +197,7 @@ def movie_cards_for_ids(spark, data_dir, ids: DataFrame | list[int] | None = Non
         ids = card_requests(api_requests(spark, data_dir)).select("_id")
     elif isinstance(ids, list):
         ids = spark.createDataFrame([(int(i),) for i in ids], "_id INT")
-    return C.movie_cards_for_ids(views(spark, data_dir), ids, as_of)
+    return C.movie_cards_for_ids(views(spark, data_dir), ids, _as_of(spark, data_dir, as_of))
 
 
 def movie_cards_json(spark, data_dir, as_of=None):

@@ -49,9 +49,15 @@ def ingest(spark: SparkSession, log: DataFrame, kind: str, out_root: str,
         raise ValueError("kind must be 'views' or 'likes'")
     if fail_fast:
         validated = D.assert_no_rejects(validated)
+    # Parse and de-duplicate once: every record goes to one staging table (the raw
+    # payload is kept for rejected records only), then the two tables are projections.
+    staged_path = _path(out_root, f"_staging/{kind}_validated")
+    (validated.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+     .distinct().write.mode("overwrite").parquet(staged_path))
+    staged = spark.read.parquet(staged_path)
     typed_path, rejected_path = _path(out_root, kind), _path(out_root, f"{kind}_rejected")
-    accept(validated).distinct().write.mode("overwrite").parquet(typed_path)
-    D.rejected(validated).distinct().write.mode("overwrite").parquet(rejected_path)
+    accept(staged).write.mode("overwrite").parquet(typed_path)
+    D.rejected(staged).write.mode("overwrite").parquet(rejected_path)
     return spark.read.schema(schema).parquet(typed_path)
 
 
@@ -66,7 +72,11 @@ def build_movie_stores(spark: SparkSession, view_log: DataFrame, like_log: DataF
     (``score_sum`` NULL and ``total`` 0 without pairs). A rerun replaces every table."""
     views = ingest(spark, view_log, "views", out_root)
     likes = ingest(spark, like_log, "likes", out_root)
-    totals = TT.movie_totals(views)
+    # One aggregate feeds both totals tables: it is written once (one row per movie)
+    # and the two tables are projections of it.
+    staged = _path(out_root, "_staging/movie_totals")
+    TT.movie_totals(views).write.mode("overwrite").parquet(staged)
+    totals = spark.read.parquet(staged)
     totals.select("_id", "title", "views").write.mode("overwrite").parquet(
         _path(out_root, "view_totals"))
     totals.select("_id", "title", "start_only", "half", "full").write.mode("overwrite").parquet(
