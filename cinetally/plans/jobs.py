@@ -13,7 +13,7 @@ the lineage: a lost executor never forces a re-parse of the raw logs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators import decode as D
@@ -109,9 +109,19 @@ def read_movie_stores(spark: SparkSession, out_root: str) -> DataFrame:
 
 # Time-partitioned panes
 
+def _utc_date(ts: Column) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def _utc_hour(ts: Column) -> Column:
+    return (F.floor(F.unix_seconds(ts) / F.lit(3600)) % 24).cast("int")
+
+
 def pane_partitions(panes: DataFrame) -> DataFrame:
-    return panes.withColumn("pane_date", F.to_date("pane_start")).withColumn(
-        "pane_hour", F.hour("pane_start"))
+    """Add ``pane_date`` and ``pane_hour``: the UTC date and hour of ``pane_start``,
+    whatever the session time zone."""
+    start = F.col("pane_start")
+    return panes.withColumn("pane_date", _utc_date(start)).withColumn("pane_hour", _utc_hour(start))
 
 
 def publish_window_panes(spark: SparkSession, views: DataFrame, path: str,
@@ -143,13 +153,13 @@ def read_panes(spark: SparkSession, path: str, movie_id: int | None = None,
     df = spark.read.parquet(path)
     if start is not None:
         s = F.lit(start).cast("timestamp")
-        d, h = F.to_date(s), F.hour(s)
+        d, h = _utc_date(s), _utc_hour(s)
         df = df.where((F.col("pane_date") > d) | ((F.col("pane_date") == d)
                                                   & (F.col("pane_hour") >= h)))
         df = df.where(F.col("pane_start") >= s)
     if end is not None:
         e = F.lit(end).cast("timestamp")
-        d, h = F.to_date(e), F.hour(e)
+        d, h = _utc_date(e), _utc_hour(e)
         df = df.where((F.col("pane_date") < d) | ((F.col("pane_date") == d)
                                                   & (F.col("pane_hour") <= h)))
         df = df.where(F.col("pane_start") < e)

@@ -28,8 +28,12 @@ def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
     core parse. Inputs made of many files or row groups are left as they are (the
     check is on the planned number of splits, metadata only).
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the input as is
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
