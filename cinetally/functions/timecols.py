@@ -12,6 +12,12 @@ def micros(col: str | Column) -> Column:
     return F.unix_micros(F.col(col) if isinstance(col, str) else col)
 
 
+def floor_div(col: Column, width: int) -> Column:
+    """Exact integer floor of ``col / width`` (also for negative values)."""
+    w = F.lit(int(width)).cast("long")
+    return ((col - F.pmod(col, w)) / w).cast("long")
+
+
 def from_micros(col: Column) -> Column:
     return F.timestamp_micros(col)
 

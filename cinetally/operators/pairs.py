@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.functions.timecols import MICROS, micros, seconds_of
+from cinetally.functions.timecols import MICROS, floor_div, micros, seconds_of
 from cinetally.operators.decode import DECODED_LIKES_SQL as _LIKES
 from cinetally.operators.decode import DECODED_VIEWS_SQL as _VIEWS
 
@@ -32,8 +32,8 @@ def view_like_pairs(views: DataFrame, likes: DataFrame, gap: float | str = DEFAU
     v = (views.where(F.col(on).isNotNull())
          .select(F.col(on).alias("_jk"), F.col("seq").alias("view_seq"),
                  F.col("ts").alias("view_ts"), "_id", "title",
-                 F.floor(micros("ts") / F.lit(width)).alias("_bucket")))
-    lb = F.floor(micros("ts") / F.lit(width))
+                 floor_div(micros("ts"), width).alias("_bucket")))
+    lb = floor_div(micros("ts"), width)
     l = (likes.where(F.col(on).isNotNull())
          .select(F.col(on).alias("_jk"), F.col("seq").alias("like_seq"),
                  F.col("ts").alias("like_ts"), "score",

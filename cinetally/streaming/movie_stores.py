@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinetally.functions.categories import category_counts
-from cinetally.functions.timecols import MICROS, micros, seconds_of
+from cinetally.functions.timecols import MICROS, floor_div, micros, seconds_of
 from cinetally.operators import decode as D
 from cinetally.plans import tables
 from cinetally.schemas import LIKES_SCHEMA, PAIRS_SCHEMA, REJECTED_SCHEMA, VIEWS_SCHEMA
@@ -162,8 +162,8 @@ def start_view_like_pairs(spark: SparkSession, layout: StoreLayout, gap=30.0,
          .where(F.col("key").isNotNull())
          .select(F.col("key").alias("v_key"), F.col("seq").alias("view_seq"),
                  F.col("ts").alias("view_ts"), "_id", "title",
-                 F.floor(micros("ts") / F.lit(width)).alias("v_bucket")))
-    lb = F.floor(micros("ts") / F.lit(width))
+                 floor_div(micros("ts"), width).alias("v_bucket")))
+    lb = floor_div(micros("ts"), width)
     l = (typed_stream(spark, layout, "likes").withWatermark("ts", lateness)
          .where(F.col("key").isNotNull())
          .select(F.col("key").alias("l_key"), F.col("seq").alias("like_seq"),

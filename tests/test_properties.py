@@ -103,3 +103,19 @@ def test_results_do_not_depend_on_partitioning(spark, logs):
     pcols = ["view_seq", "like_seq", "title", "score"]
     assert _set(PR.view_like_pairs(views.repartition(3), likes.repartition(5)), pcols) == \
         _set(PR.view_like_pairs(views, likes), pcols)
+
+
+@pytest.mark.parametrize("size,trailing", [(60, PN.last_minute), (300, PN.last_five_minutes)])
+def test_trailing_counts_equal_oldest_window_in_range(logs, size, trailing):
+    """The trailing count as of T is the oldest window starting in [T - W, T], when
+    that window holds views (it starts at C - W and covers [C - W, C))."""
+    views, _ = logs
+    as_of = F.lit("2026-02-02 00:09:30.250").cast("timestamp")
+    # Windows over the views up to T, as a card reads them.
+    windows = PN.window_range(views.where(F.col("ts") <= as_of), size, as_of)
+    oldest = windows.where(F.col("window_start") == F.lit("2026-02-02 00:04:31" if size == 300
+                                                          else "2026-02-02 00:08:31")
+                           .cast("timestamp"))
+    cols = ["_id", "start_only", "half", "full"]
+    got = _set(trailing(views, as_of).join(oldest.select("_id"), "_id", "left_semi"), cols)
+    assert got == _set(oldest, cols)
