@@ -20,7 +20,7 @@ from cinetally.functions.timecols import MICROS, micros, seconds_of
 COUNTS = ("views",) + CATEGORIES
 
 
-def counts_before(views: DataFrame, probes: DataFrame, chunk: str | float = "1 hour"
+def counts_before(views: DataFrame, probes: DataFrame, chunk: str | float = "1 minute"
                   ) -> DataFrame:
     """For each probe ``(probe_id, _id, at)``: ``views, start_only, half, full`` over the
     movie's views with ``ts < at``, and ``title`` of the one with the greatest

@@ -37,7 +37,7 @@ def _chunk_of(t: Column, chunk_us: int) -> Column:
 
 
 def states_from_events(events: DataFrame, sums: dict[str, Column], order: list[str],
-                       last: Column | None = None, chunk: str | float = "1 hour"
+                       last: Column | None = None, chunk: str | float = "1 minute"
                        ) -> DataFrame:
     """Running per-movie states from events ``(_id, _t, <order cols>, ...)``.
 
@@ -76,7 +76,7 @@ def states_from_events(events: DataFrame, sums: dict[str, Column], order: list[s
     return joined.select(*out)
 
 
-def view_count_states(views: DataFrame, chunk: str | float = "1 hour") -> DataFrame:
+def view_count_states(views: DataFrame, chunk: str | float = "1 minute") -> DataFrame:
     """``_id, _a, _b, views, title``: a movie's view count and latest title from each
     view until its next one."""
     ev = views.select("_id", F.col("ts").alias("_t"), "seq", "title")
@@ -85,7 +85,7 @@ def view_count_states(views: DataFrame, chunk: str | float = "1 hour") -> DataFr
     return st.select("_id", "_a", "_b", "views", F.col("_last.title").alias("title"))
 
 
-def mean_score_states(pairs: DataFrame, chunk: str | float = "1 hour") -> DataFrame:
+def mean_score_states(pairs: DataFrame, chunk: str | float = "1 minute") -> DataFrame:
     """``_id, _a, _b, score, title``: a movie's mean score over the pairs complete by
     each pair time (the later of view and like), until its next pair."""
     ev = pairs.select("_id", F.greatest("view_ts", "like_ts").alias("_t"), "view_seq",

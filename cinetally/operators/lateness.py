@@ -20,7 +20,7 @@ from cinetally.functions.timecols import MICROS, micros, seconds_of
 
 
 def late_records(records: DataFrame, log_name: str, lateness: str | float = "1 day",
-                 seq_range: int = 100_000) -> DataFrame:
+                 seq_range: int = 1_000_000) -> DataFrame:
     """``log, seq, ts, max_ts_before, lag_seconds, on_time`` for every record."""
     late_us = int(round(seconds_of(lateness) * MICROS))
     r = records.select("seq", "ts", F.floor(F.col("seq") / F.lit(seq_range)).alias("_rng"))

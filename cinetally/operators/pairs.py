@@ -61,7 +61,7 @@ def mean_scores(score_totals_df: DataFrame) -> DataFrame:
         "_id", "title", (F.col("score_sum") / F.col("total")).alias("score"), "total")
 
 
-def running_mean_score(pairs: DataFrame, chunk: str | float = "1 hour") -> DataFrame:
+def running_mean_score(pairs: DataFrame, chunk: str | float = "1 minute") -> DataFrame:
     """Each movie's mean score after every pair, pairs ordered by
     ``(pair_ts, view_seq, like_seq)`` with ``pair_ts`` the later of the two times.
 

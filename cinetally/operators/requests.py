@@ -64,7 +64,7 @@ def board_requests(requests: DataFrame) -> DataFrame:
             .select("request_id", "at", "direction", "metric"))
 
 
-def cards_at(views: DataFrame, asks: DataFrame, chunk: str | float = "1 hour") -> DataFrame:
+def cards_at(views: DataFrame, asks: DataFrame, chunk: str | float = "1 minute") -> DataFrame:
     """Cards for ``(request_id, _id, at)`` rows, each as of its own ``at``.
 
     With T = at and C its round-up to a whole second, four as-of counts per request
@@ -103,14 +103,14 @@ def cards_at(views: DataFrame, asks: DataFrame, chunk: str | float = "1 hour") -
 
 
 def serve_card_requests(requests: DataFrame, views: DataFrame,
-                        chunk: str | float = "1 hour") -> DataFrame:
+                        chunk: str | float = "1 minute") -> DataFrame:
     """Every served card request with the card of its movie as of its time. Ids
     without views up to then get the empty card."""
     return cards_at(views, card_requests(requests), chunk)
 
 
 def serve_leaderboard_requests(requests: DataFrame, views: DataFrame, pairs: DataFrame,
-                               k: int = 10, chunk: str | float = "1 hour") -> DataFrame:
+                               k: int = 10, chunk: str | float = "1 minute") -> DataFrame:
     """Every served top-ten request answered with its list as of its time: views with
     ``ts <= T``, pairs with both times ``<= T``. Columns ``request_id, rank, _id, title,
     views, score`` (``views`` NULL for score lists and ``score`` NULL for view lists)."""
