@@ -110,23 +110,37 @@ def serve_card_requests(requests: DataFrame, views: DataFrame,
 
 
 def serve_leaderboard_requests(requests: DataFrame, views: DataFrame, pairs: DataFrame,
-                               k: int = 10, chunk: str | float = "1 minute") -> DataFrame:
+                               k: int = 10, chunk: str | float = "1 minute",
+                               stage=None) -> DataFrame:
     """Every served top-ten request answered with its list as of its time: views with
     ``ts <= T``, pairs with both times ``<= T``. Columns ``request_id, rank, _id, title,
-    views, score`` (``views`` NULL for score lists and ``score`` NULL for view lists)."""
+    views, score`` (``views`` NULL for score lists and ``score`` NULL for view lists).
+
+    ``stage``, when given, is called as ``stage(df, name)`` to materialise intermediate
+    results that several lists read (the served requests, each metric's index pieces).
+    """
+    return answer_board_requests(board_requests(requests), views, pairs, k, chunk, stage)
+
+
+def answer_board_requests(asks: DataFrame, views: DataFrame, pairs: DataFrame, k: int = 10,
+                          chunk: str | float = "1 minute", stage=None) -> DataFrame:
+    """Lists for asks ``(request_id, at, direction, metric)`` as of each ask's time."""
     from cinetally.operators import history as H
 
-    asks = board_requests(requests)
+    keep = stage or (lambda df, name: df)
+    asks = keep(asks, "board-asks")
     horizon = asks.select(F.max("at")).scalar()
     out = []
     for metric, states in (("views", H.view_count_states(views, chunk)),
                            ("score", H.mean_score_states(pairs, chunk))):
+        mine = asks.where(F.col("metric") == metric)
+        paths = H.request_paths(mine)
+        pieces = keep(H.on_paths(H.dyadic_pieces(states, horizon), paths), f"{metric}-pieces")
         for direction in ("best", "worst"):
-            mine = asks.where((F.col("metric") == metric) & (F.col("direction") == direction))
-            paths = H.request_paths(mine)
-            pieces = H.on_paths(H.dyadic_pieces(states, horizon), paths)
-            index = H.node_top_k(pieces, metric, direction == "best", k)
-            ans = H.top_k_at(index, mine, metric, direction == "best", k, paths=paths)
+            best = direction == "best"
+            wanted = mine.where(F.col("direction") == direction)
+            index = H.node_top_k(pieces, metric, best, k)
+            ans = H.top_k_at(index, wanted, metric, best, k)
             other = "score" if metric == "views" else "views"
             kind = "double" if other == "score" else "long"
             out.append(ans.select("request_id", "rank", "_id", "title",

@@ -209,8 +209,9 @@ def movie_cards_json(spark, data_dir, as_of=None):
 def leaderboards_json(spark, data_dir, k: int = L.DEFAULT_K):
     from cinetally.operators.encode import leaderboards_json as encode
 
-    totals = TT.view_totals(views(spark, data_dir))
-    means = mean_scores(spark, data_dir)
+    typed = staged(spark, views(spark, data_dir), "typed-views")
+    totals = TT.view_totals(typed)
+    means = PR.mean_scores(PR.score_totals(PR.view_like_pairs(typed, likes(spark, data_dir))))
     return encode(L.best_by_score(means, k), L.best_by_views(totals, k),
                   L.worst_by_score(means, k), L.worst_by_views(totals, k))
 
@@ -233,10 +234,26 @@ def serve_card_requests(spark, data_dir):
     return serve(api_requests(spark, data_dir), views(spark, data_dir))
 
 
+def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once to a fresh folder under the checkpoint root and
+    read it back: later branches reuse it instead of recomputing it, and a lost
+    executor never forces a recomputation from the raw logs."""
+    from cinetally.session import new_work_dir
+
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def serve_leaderboard_requests(spark, data_dir):
+    """Four lists are answered from the same decoded views and pairs, so both are
+    decoded once and staged."""
     from cinetally.operators.requests import serve_leaderboard_requests as serve
 
-    return serve(api_requests(spark, data_dir), views(spark, data_dir), pairs(spark, data_dir))
+    typed = staged(spark, views(spark, data_dir), "typed-views")
+    matched = staged(spark, PR.view_like_pairs(typed, likes(spark, data_dir)), "pairs")
+    return serve(api_requests(spark, data_dir), typed, matched,
+                 stage=lambda df, name: staged(spark, df, name))
 
 
 def stream_late_data(spark, data_dir, lateness="1 day"):
