@@ -180,7 +180,7 @@ def _new_records(spark: SparkSession, root: str, ledger_part: str, batch: DataFr
     Applied records are kept per version with their UTC date; only ledger rows of the
     dates present in the batch are compared.
     """
-    batch = batch.distinct().withColumn("_date", F.to_date("ts"))
+    batch = batch.distinct().withColumn("_date", _utc_date(F.col("ts")))
     ledger = tables.read_all_versions(
         spark, root, ledger_part,
         "seq BIGINT, _date DATE")
@@ -213,21 +213,22 @@ def upsert_view_totals(spark: SparkSession, batch_log: DataFrame, root: str) ->
     """Merge one batch of raw view records into the published totals under ``root``.
 
     Records already applied (same ``seq``) are skipped, so applying a batch again or a
-    replayed copy changes nothing. The new totals and the batch's ledger are written as
-    one new version and committed together; readers see the batch wholly or not at all.
-    Returns the published totals ``_id, title, views, start_only, half, full``.
+    replayed copy changes nothing. The batch's new records are written first into the
+    next, not yet committed, version (they are its ledger), the merged totals are
+    computed from them, and the version is committed last: readers see the batch wholly
+    or not at all. Returns the published totals ``_id, title, views, start_only, half,
+    full``.
     """
     views = D.decode_views(batch_log)
-    fresh = _new_records(spark, root, "ledger", views.select("seq", "ts", "key", "_id", "title",
-                                                               "view_category"))
-    current = tables.read_latest(spark, root, "totals")
-    merged = _merge_totals(current, TT.movie_totals(fresh))
+    fresh = _new_records(spark, root, "ledger", views)
     versions = tables.committed_versions(spark, root)
     nxt = (versions[-1] + 1) if versions else 0
-    tables.write_version(spark, root, nxt, {
-        "totals": merged,
-        "ledger": fresh.select("seq", F.to_date("ts").alias("_date")),
-    })
+    ledger_path = tables.version_path(root, nxt, "ledger")
+    fresh.withColumn("_date", _utc_date(F.col("ts"))).write.mode("overwrite").parquet(ledger_path)
+    written = spark.read.parquet(ledger_path).drop("_date")
+    current = tables.read_latest(spark, root, "totals")
+    merged = _merge_totals(current, TT.movie_totals(written))
+    tables.write_version(spark, root, nxt, {"totals": merged})
     return read_view_totals(spark, root)
 
 
@@ -245,19 +246,28 @@ def upsert_score_totals(spark: SparkSession, view_batch: DataFrame, like_batch:
     records are kept (typed) per version, so a retried batch or a replayed copy adds
     nothing. Returns ``_id, title, score_sum, total``.
     """
-    new_v = _new_records(spark, root, "view_ledger", D.decode_views(view_batch)).select(
-        "seq", "ts", "key", "_id", "title")
-    new_l = _new_records(spark, root, "like_ledger", D.decode_likes(like_batch)).select(
-        "seq", "ts", "key", "score")
+    versions = tables.committed_versions(spark, root)
+    nxt = (versions[-1] + 1) if versions else 0
     old_v = tables.read_all_versions(spark, root, "view_records",
                                      "seq BIGINT, ts TIMESTAMP, key STRING, _id INT, "
                                      "title STRING, _date DATE")
     old_l = tables.read_all_versions(spark, root, "like_records",
                                      "seq BIGINT, ts TIMESTAMP, key STRING, score DOUBLE, "
                                      "_date DATE")
+    # New records are written first into the next, not yet committed, version: they
+    # are its ledger and the input of everything below, decoded once.
+    fresh_v = _new_records(spark, root, "view_records", D.decode_views(view_batch)).select(
+        "seq", "ts", "key", "_id", "title")
+    fresh_l = _new_records(spark, root, "like_records", D.decode_likes(like_batch)).select(
+        "seq", "ts", "key", "score")
+    for name, df in (("view_records", fresh_v), ("like_records", fresh_l)):
+        df.withColumn("_date", _utc_date(F.col("ts"))).write.mode("overwrite").parquet(
+            tables.version_path(root, nxt, name))
+    new_v = spark.read.parquet(tables.version_path(root, nxt, "view_records")).drop("_date")
+    new_l = spark.read.parquet(tables.version_path(root, nxt, "like_records")).drop("_date")
     # Old records can only pair with new ones on the same or an adjacent date.
     def near(new):
-        day = F.to_date("ts")
+        day = _utc_date(F.col("ts"))
         return new.select(F.explode(F.array(F.date_sub(day, 1), day, F.date_add(day, 1)))
                           .alias("_date")).distinct()
     old_v = old_v.join(near(new_l), "_date", "left_semi").drop("_date")
@@ -287,15 +297,7 @@ def upsert_score_totals(spark: SparkSession, view_batch: DataFrame, like_batch:
             (F.coalesce("c.score_sum", F.lit(0.0)) + F.coalesce("d.score_sum", F.lit(0.0)))
             .alias("score_sum"),
             (F.coalesce("c.total", F.lit(0)) + F.coalesce("d.total", F.lit(0))).alias("total"))
-    versions = tables.committed_versions(spark, root)
-    nxt = (versions[-1] + 1) if versions else 0
-    tables.write_version(spark, root, nxt, {
-        "totals": merged,
-        "view_ledger": new_v.select("seq", F.to_date("ts").alias("_date")),
-        "like_ledger": new_l.select("seq", F.to_date("ts").alias("_date")),
-        "view_records": new_v.withColumn("_date", F.to_date("ts")),
-        "like_records": new_l.withColumn("_date", F.to_date("ts")),
-    })
+    tables.write_version(spark, root, nxt, {"totals": merged})
     return read_score_totals(spark, root)
 
 
