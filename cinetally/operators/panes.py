@@ -70,11 +70,13 @@ def _windows_by_runs(panes: DataFrame, size_s: int, counts, chunk) -> DataFrame:
     ps = F.unix_seconds("pane_start")
     enter = panes.select("_id", (ps - F.lit(size_s - 1)).alias("_s"), *counts)
     leave = panes.select("_id", (ps + F.lit(1)).alias("_s"), *[(-F.col(c)).alias(c) for c in counts])
-    deltas = enter.unionByName(leave).groupBy("_id", "_s").agg(
-        *[F.sum(c).alias(c) for c in counts])
-    events = deltas.select("_id", F.timestamp_seconds("_s").alias("_t"), *counts)
+    # Changes at the same second need no merging: all but the last of them end a run
+    # of length zero, which is dropped.
+    events = enter.unionByName(leave).select("_id", F.timestamp_seconds("_s").alias("_t"),
+                                             *counts)
     runs = states_from_events(events, {c: F.col(c) for c in counts}, [], None, chunk)
-    live = runs.where((F.col("views") > 0) & F.col("_b").isNotNull())
+    live = runs.where((F.col("views") > 0) & F.col("_b").isNotNull()
+                      & (F.col("_a") < F.col("_b")))
     starts = F.explode(F.sequence(F.unix_seconds("_a"), F.unix_seconds("_b") - F.lit(1)))
     return live.select("_id", starts.alias("_s"), *counts)
 
