@@ -209,3 +209,15 @@ def classify_progress(log: DataFrame) -> DataFrame:
     views = decode_views(log, with_pct=True).where(F.col("pct").isNotNull())
     return views.select("seq", "_id", "pct", "view_category",
                         progress_category(F.col("pct")).alias("progress_category"))
+
+
+def rejected_reason_counts(rejected_views_df: DataFrame, rejected_likes_df: DataFrame
+                           ) -> DataFrame:
+    """``log, reason, records``: how many records of each log were quarantined for each
+    failed check, for monitoring the producers."""
+    def per_reason(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("reason").agg(F.count(F.lit(1)).alias("records")).select(
+            F.lit(name).alias("log"), "reason", "records")
+
+    return per_reason(rejected_views_df, "view_log").unionByName(
+        per_reason(rejected_likes_df, "like_log"))

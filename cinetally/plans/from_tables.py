@@ -326,3 +326,7 @@ def upsert_score_totals(spark, data_dir):
         upsert(spark, vlog.where(F.to_date("ts") == F.lit(day)),
                llog.where(F.to_date("ts") == F.lit(day)), root)
     return read_score_totals(spark, root)
+
+
+def rejected_reason_counts(spark, data_dir):
+    return D.rejected_reason_counts(rejected_views(spark, data_dir), rejected_likes(spark, data_dir))

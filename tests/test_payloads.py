@@ -85,3 +85,13 @@ def test_fail_fast_stops_on_bad_record(spark):
     log = _log(spark, [('{"_id":1,"score":"x"}', None)])
     with pytest.raises(Exception, match="rejected record"):
         D.assert_no_rejects(D.validate_likes(log)).collect()
+
+
+def test_reason_counts_cover_every_rejected_record(spark):
+    views = _log(spark, VIEW_CASES)
+    likes = _log(spark, LIKE_CASES)
+    counts = D.rejected_reason_counts(D.rejected_views(views), D.rejected_likes(likes)).collect()
+    total = {log: sum(r.records for r in counts if r.log == log) for log in ("view_log", "like_log")}
+    assert total == {"view_log": sum(1 for _, e in VIEW_CASES if e is None),
+                     "like_log": sum(1 for _, e in LIKE_CASES if e is None)}
+    assert all(r.reason for r in counts)
