@@ -90,7 +90,7 @@ def certified(rejected: int, total: int, rate: float, error: float) -> bool:
                      for k in range(rejected + 1)) <= error
 
 
-def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection: float = 0.02,
+def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection: float = 0.005,
                 error: float = 0.05) -> dict[tuple[int, str], float]:
     """Accepted cutoffs by (band, rule).
 
