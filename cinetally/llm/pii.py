@@ -25,6 +25,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+LETTER = re.compile(r"[^\W\d_]")
 DIGITS = re.compile(r"[^0-9]")
 
 TRIGGER = re.compile(r"[0-9@]+")
@@ -96,7 +97,7 @@ def span_features(text: str, start: int, end: int) -> tuple[str, ...] | None:
     """Features of a whole candidate span; None if it cannot be personal data."""
     span = text[start:end]
     digits = DIGITS.sub("", span)
-    if len(digits) < 7 and "@" not in span:
+    if "@" not in span and (len(digits) < 7 or LETTER.search(span)):
         return None
     shape = span
     for run, sign in RUNS:
