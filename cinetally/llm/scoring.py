@@ -93,7 +93,9 @@ class EliasFano:
 
 
 def mapped(values: np.ndarray, folder: str, name: str) -> np.ndarray:
-    """The array, written to a file and mapped into memory."""
+    """The array, written to a file and mapped into memory; an empty one cannot be mapped."""
+    if not values.size:
+        return values
     path = os.path.join(folder, name + ".npy")
     np.save(path, values)
     return np.load(path, mmap_mode="r")
@@ -181,6 +183,8 @@ class Corpus:
 FIELDS = pa.schema([("shard", pa.int32()), ("first", pa.int64()), ("train", pa.binary()),
                     ("doc_ids", pa.binary()), ("words", pa.binary()), ("sizes", pa.binary()),
                     ("texts", pa.binary()), ("before", pa.binary())])
+SUMS = pa.schema([("first", pa.int64()), ("doc_ids", pa.binary()), ("texts", pa.binary()),
+                  ("sums", pa.binary())])
 FIELDS_SQL = ("shard int, first long, train binary, doc_ids binary, words binary, sizes binary, "
               "texts binary, before binary")
 
@@ -228,9 +232,7 @@ def _pack_ids(ids: pa.Array) -> bytes:
 
 
 def _score(corpus: Corpus):
-    """One shard's packed rows to partial sums per text."""
-    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"]
-
+    """One shard's packed rows to partial sums per text, one packed row per chunk."""
     def run(batches):
         shards: dict[int, list] = {}
         for batch in batches:
@@ -249,7 +251,8 @@ def _score(corpus: Corpus):
         keys = []
         for r, w in zip(rows, word):
             wide = np.zeros((len(w), 8), np.uint8)
-            wide[:, :PAIR_BITS // 8] = np.frombuffer(r["before"], np.uint8).reshape(len(w), -1)
+            wide[:, :PAIR_BITS // 8] = np.frombuffer(r["before"], np.uint8).reshape(
+                len(w), PAIR_BITS // 8)
             keys.append(wide.view(np.uint64).ravel() | w.astype(np.uint64) << np.uint64(PAIR_BITS))
         learned = [t[o] for t, o in zip(train, owner)]
         n = np.bincount(np.concatenate([w[t] for w, t in zip(word, learned)]),
@@ -273,22 +276,36 @@ def _score(corpus: Corpus):
             for r, w, key, o in zip(rows, word, keys, owner):
                 logs = trie.find(w, key & pair_mask)
                 logs = np.where(np.isnan(logs), np.log10(unseen(key)), logs) - context[w]
-                if r["doc_ids"] is not None:
-                    known, ids = np.frombuffer(r["doc_ids"], np.int64).reshape(2, -1)
-                    texts = np.arange(len(ids))
-                    ids = pa.array(ids, mask=known == 0)
-                else:
-                    texts = np.unique(o).astype(np.int64)
-                    ids = pa.nulls(len(texts), pa.int64())
-                total = [np.bincount(o, x, int(texts[-1]) + 1)[texts]
-                         for x in (None, n[w] > 0, base[w], logs)]
+                total = np.stack([np.bincount(o, x) for x in (None, n[w] > 0, base[w], logs)])
+                texts = np.flatnonzero(total[0])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(r["first"] + texts), ids, pa.array(total[0].astype(np.int64)),
-                     pa.array(total[1].astype(np.int64)), pa.array(total[2]), pa.array(total[3])],
-                    names)
+                    [pa.array([x], f.type) for x, f in zip(
+                        (r["first"], r["doc_ids"], texts.astype(np.uint32).tobytes(),
+                         total[:, texts].tobytes()), SUMS)], schema=SUMS)
     return run
 
 
+def _add_up(batches):
+    """The shards' partial sums of each chunk to one row per text."""
+    chunks: dict[int, list] = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            chunk = chunks.setdefault(row["first"], [None, np.zeros((4, 0))])
+            texts = np.frombuffer(row["texts"], np.uint32)
+            if row["doc_ids"] is not None:
+                chunk[0] = row["doc_ids"]
+            if len(texts):
+                missing = max(0, int(texts[-1]) + 1 - chunk[1].shape[1])
+                chunk[1] = np.pad(chunk[1], ((0, 0), (0, missing)))
+                chunk[1][:, texts] += np.frombuffer(row["sums"]).reshape(4, -1)
+    for ids, sums in chunks.values():
+        known, ids = np.frombuffer(ids, np.int64).reshape(2, -1)
+        tokens, seen = sums[:2].astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, mask=known == 0), *map(pa.array, (tokens, seen, sums[2], sums[3]))],
+            ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Score all texts with a model of those marked for training.
 
@@ -305,10 +322,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     sent = (docs.withColumn("row", F.monotonically_increasing_id())
             .mapInArrow(_send(corpus), FIELDS_SQL))
     parts = sent.repartition(shards, "shard").mapInArrow(
-        _score(corpus), "row long, doc_id long, n_tokens long, n_known long, base_score double, "
-        "score double")
-    return parts.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in
-                                           ("n_tokens", "n_known", "base_score", "score")]
-    ).select("doc_id", "n_tokens", "n_known", F.lit(corpus.tokens).cast("long")
-             .alias("train_tokens"), "base_score", "score")
+        _score(corpus), "first long, doc_ids binary, texts binary, sums binary")
+    return parts.repartition("first").mapInArrow(
+        _add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    ).withColumn("train_tokens", F.lit(corpus.tokens).cast("long"))
