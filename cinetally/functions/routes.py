@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CARD_PATH = r"^/movies/([^/]+)$"
-BOARD_PATH = r"^/stats/ten/(best|worst)/([^/]+)$"
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+CARD_PATH = r"^/movies/([^/]+)\z"
+BOARD_PATH = r"^/stats/ten/(best|worst)/([^/]+)\z"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 METRICS = ("score", "views")
 INT32_MIN, INT32_MAX = -2147483648, 2147483647
 

@@ -25,10 +25,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.functions.timecols import MICROS, micros, seconds_of
+from cinetally.functions.timecols import MICROS, floor_div, micros, seconds_of
 
-LEAF_BITS = 20  # a leaf is 2^20 microseconds, about one second
-MAX_LEVEL = 44  # covers any span of 2^64 microseconds
+LEAF_US = 1000  # a leaf is one millisecond, as fine as the logs' times
+MAX_LEVEL = 44  # covers 2^44 milliseconds, over 500 years
 SALTS = 32
 
 
@@ -98,20 +98,21 @@ def mean_score_states(pairs: DataFrame, chunk: str | float = "1 minute") -> Data
                      F.col("_last.title").alias("title"))
 
 
-def dyadic_pieces(states: DataFrame, horizon: Column, leaf_bits: int = LEAF_BITS
+def dyadic_pieces(states: DataFrame, horizon: Column, leaf_us: int = LEAF_US
                   ) -> DataFrame:
-    """Split each state's ``[_a, _b)`` (``_b`` NULL = open, capped at ``horizon``) into
-    ``(_level, _node)`` pieces; ``_level`` -1 marks a partially covered leaf."""
-    leaf = 1 << leaf_bits
+    """Split each state's ``[_a, _b)`` (``_b`` NULL = open, cut after the leaf that holds
+    ``horizon``) into ``(_level, _node)`` pieces; ``_level`` -1 marks a partially covered
+    leaf, which only times finer than a leaf can make."""
+    leaf = leaf_us
     a = micros("_a")
-    b = F.least(F.coalesce(micros("_b"), micros(horizon)), micros(horizon))
+    b = F.least(micros("_b"), (floor_div(micros(horizon), leaf) + 1) * leaf)
     s = states.where(F.col("_a") <= horizon).withColumn("_au", a).withColumn("_bu", b) \
         .where(F.col("_au") < F.col("_bu"))
-    lo_full = F.floor((F.col("_au") + F.lit(leaf - 1)) / F.lit(leaf)).cast("long")
-    hi_full = F.floor(F.col("_bu") / F.lit(leaf)).cast("long")
+    lo_full = floor_div(F.col("_au") + F.lit(leaf - 1), leaf)
+    hi_full = floor_div(F.col("_bu"), leaf)
     s = s.withColumn("_lo_leaf", lo_full).withColumn("_hi_leaf", hi_full)
-    partial_a = F.when(F.col("_au") % leaf != 0, F.floor(F.col("_au") / F.lit(leaf)))
-    partial_b = F.when(F.col("_bu") % leaf != 0, F.floor(F.col("_bu") / F.lit(leaf)))
+    partial_a = F.when(F.col("_au") % leaf != 0, floor_div(F.col("_au"), leaf))
+    partial_b = F.when(F.col("_bu") % leaf != 0, floor_div(F.col("_bu"), leaf))
     partial = s.select("*", F.explode(F.array_distinct(F.array_compact(
         F.array(partial_a.cast("long"), partial_b.cast("long"))))).alias("_node")) \
         .withColumn("_level", F.lit(-1))
@@ -148,10 +149,10 @@ def node_top_k(pieces: DataFrame, metric: str, best: bool, k: int) -> DataFrame:
     return top.unionByName(pieces.where(F.col("_level") < 0))
 
 
-def request_paths(asks: DataFrame, leaf_bits: int = LEAF_BITS) -> DataFrame:
+def request_paths(asks: DataFrame, leaf_us: int = LEAF_US) -> DataFrame:
     """``request_id, at, _level, _node`` for every node on each ask's root-to-leaf path
     (``_level`` -1 is its leaf, read as a partial leaf)."""
-    leaf_of = F.floor(micros("at") / F.lit(1 << leaf_bits)).cast("long")
+    leaf_of = floor_div(micros("at"), leaf_us)
     path = asks.select("request_id", "at", leaf_of.alias("_leaf"),
                        F.explode(F.sequence(F.lit(-1), F.lit(MAX_LEVEL))).alias("_level"))
     return path.select("request_id", "at", "_level",
@@ -167,10 +168,10 @@ def on_paths(pieces: DataFrame, paths: DataFrame) -> DataFrame:
 
 
 def top_k_at(pieces_top: DataFrame, asks: DataFrame, metric: str, best: bool, k: int,
-             leaf_bits: int = LEAF_BITS, paths: DataFrame | None = None) -> DataFrame:
+             leaf_us: int = LEAF_US, paths: DataFrame | None = None) -> DataFrame:
     """For asks ``(request_id, at)``: ``request_id, rank, _id, title, <metric>`` as of
     each ask's time, from the node index built by ``node_top_k``."""
-    path = request_paths(asks, leaf_bits) if paths is None else paths
+    path = request_paths(asks, leaf_us) if paths is None else paths
     cand = path.join(pieces_top, ["_level", "_node"], "inner").where(
         (F.col("_level") >= 0) | ((F.col("_a") <= F.col("at"))
                                   & (F.col("_b").isNull() | (F.col("at") < F.col("_b")))))

@@ -39,3 +39,32 @@ def late_records(records: DataFrame, log_name: str, lateness: str | float = "1 d
                     F.when(lag > 0, lag).otherwise(F.lit(0.0)).alias("lag_seconds"),
                     F.coalesce(micros("ts") >= micros("_max_before") - F.lit(late_us),
                                F.lit(True)).alias("on_time")))
+
+
+def watermark_lag(log: DataFrame, batches: int = 10, lateness: str | float = "1 day",
+                  seq_range: int = 1_000_000) -> DataFrame:
+    """``batch, newest_ts, watermark, lag_ms`` when the log arrives in ``seq`` order in so
+    many batches of equal size (the first ones a record larger where it does not divide).
+
+    The watermark is the greatest time of all earlier batches minus ``lateness``. Records are
+    numbered within ranges of ``seq``, so that no task sorts the whole log.
+    """
+    late = F.expr(f"INTERVAL {int(round(seconds_of(lateness) * MICROS))} MICROSECONDS")
+    r = log.select("seq", F.date_trunc("millisecond", "ts").alias("ts"),
+                   F.floor(F.col("seq") / F.lit(seq_range)).alias("_rng"))
+    sizes = r.groupBy("_rng").agg(F.count("*").alias("_n"))
+    order = Window.orderBy("_rng")
+    before = sizes.select("_rng", (F.sum("_n").over(order) - F.col("_n")).alias("_before"),
+                          F.sum("_n").over(Window.partitionBy()).alias("_all"))
+    place = F.row_number().over(Window.partitionBy("_rng").orderBy("seq")) - 1
+    numbered = r.withColumn("_in", place).join(before, "_rng").select(
+        "ts", (F.col("_before") + F.col("_in")).alias("_at"), "_all")
+    small, larger = F.expr(f"_all div {batches}"), F.col("_all") % batches
+    head = larger * (small + 1)
+    batch = F.when(F.col("_at") < head, F.floor(F.col("_at") / (small + 1))).otherwise(
+        larger + F.floor((F.col("_at") - head) / F.greatest(small, F.lit(1))))
+    newest = numbered.groupBy(batch.cast("long").alias("batch")).agg(F.max("ts").alias("_ts"))
+    upto = Window.orderBy("batch")
+    rows = newest.select("batch", F.max("_ts").over(upto).alias("newest_ts"))
+    rows = rows.withColumn("watermark", F.lag("newest_ts").over(upto) - late)
+    return rows.withColumn("lag_ms", F.unix_millis("newest_ts") - F.unix_millis("watermark"))

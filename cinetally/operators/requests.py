@@ -173,6 +173,17 @@ def render_card_answers(cards: DataFrame) -> DataFrame:
     return cards.select("request_id", card_document().alias("json"))
 
 
+def answer_documents(routed: DataFrame, cards: DataFrame, lists: DataFrame) -> DataFrame:
+    """``request_id, status, body`` for every routed request, from the answered cards and
+    lists. A served list without movies is ``[]``; ``body`` is NULL unless the status is 200."""
+    card = render_card_answers(cards).withColumnRenamed("json", "card")
+    board = render_board_answers(lists).withColumnRenamed("json", "board")
+    body = F.when(F.col("status") == 200, F.when(F.col("route") == "board", F.coalesce(
+        "board", F.lit("[]"))).otherwise(F.col("card")))
+    return (routed.join(card, "request_id", "left").join(board, "request_id", "left")
+            .select("request_id", "status", body.alias("body")))
+
+
 # Reference SQL (DuckDB): routing, and brute-force answers that rescan every view and
 # pair up to each request's time.
 PARSE_REQUESTS_SQL = r"""

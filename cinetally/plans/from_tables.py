@@ -20,12 +20,18 @@ from cinetally.operators import totals as TT
 from cinetally.sources.logs import read_log, read_requests, table_path, unique_records
 
 
+def _log(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A log, dealt out to ``cinetally.logs.partitions`` tasks if the session sets that."""
+    partitions = spark.conf.get("cinetally.logs.partitions", None)
+    return read_log(spark, table_path(data_dir, table), partitions and int(partitions))
+
+
 def view_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_log(spark, table_path(data_dir, "view_log"))
+    return _log(spark, data_dir, "view_log")
 
 
 def like_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_log(spark, table_path(data_dir, "like_log"))
+    return _log(spark, data_dir, "like_log")
 
 
 def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,10 +127,6 @@ def score_totals(spark, data_dir):
     return PR.score_totals(pairs(spark, data_dir))
 
 
-def mean_scores_query(spark, data_dir):
-    return mean_scores(spark, data_dir)
-
-
 def running_mean_score(spark, data_dir):
     return PR.running_mean_score(pairs(spark, data_dir))
 
@@ -238,9 +240,9 @@ def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result once to a fresh folder under the checkpoint root and
     read it back: later branches reuse it instead of recomputing it, and a lost
     executor never forces a recomputation from the raw logs."""
-    from cinetally.session import new_work_dir
+    from cinetally.session import scratch_dir
 
-    path = new_work_dir(spark, name)
+    path = scratch_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -256,6 +258,31 @@ def serve_leaderboard_requests(spark, data_dir):
                  stage=lambda df, name: staged(spark, df, name))
 
 
+def answer_api_log(spark, data_dir):
+    """Whole serving job: the status and JSON document of every logged request, written as
+    one table. A request that is not served has no document."""
+    from cinetally.operators import requests as RQ
+    from cinetally.session import new_work_dir
+
+    typed = staged(spark, views(spark, data_dir), "typed-views")
+    matched = staged(spark, PR.view_like_pairs(typed, likes(spark, data_dir)), "pairs")
+    asked = api_requests(spark, data_dir)
+    lists = RQ.serve_leaderboard_requests(asked, typed, matched,
+                                          stage=lambda df, name: staged(spark, df, name))
+    answers = RQ.answer_documents(RQ.parse_requests(asked), RQ.serve_card_requests(asked, typed),
+                                  lists)
+    path = f"{new_work_dir(spark, 'answers')}/answers"
+    answers.write.parquet(path)
+    return spark.read.schema(answers.schema).parquet(path)
+
+
+def stream_view_panes_lag(spark, data_dir, batches=10, lateness="1 day"):
+    """Per batch of the view log, how far the watermark trails the newest record."""
+    from cinetally.operators.lateness import watermark_lag
+
+    return watermark_lag(read_view_log(spark, data_dir), batches, lateness)
+
+
 def stream_late_data(spark, data_dir, lateness="1 day"):
     """Per record of both logs: the greatest earlier record time and whether a job with
     the given lateness bound takes it (windows and join) or drops it."""

@@ -13,9 +13,12 @@ the lineage: a lost executor never forces a re-parse of the raw logs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.functions.timecols import seconds_of
 from cinetally.operators import decode as D
 from cinetally.operators import pairs as PR
 from cinetally.operators import panes as PN
@@ -265,11 +268,13 @@ def upsert_score_totals(spark: SparkSession, view_batch: DataFrame, like_batch:
             tables.version_path(root, nxt, name))
     new_v = spark.read.parquet(tables.version_path(root, nxt, "view_records")).drop("_date")
     new_l = spark.read.parquet(tables.version_path(root, nxt, "like_records")).drop("_date")
-    # Old records can only pair with new ones on the same or an adjacent date.
+    # Old records can only pair with new ones at most this many dates away.
+    reach = max(1, math.ceil(seconds_of(gap) / 86400))
+
     def near(new):
-        day = _utc_date(F.col("ts"))
-        return new.select(F.explode(F.array(F.date_sub(day, 1), day, F.date_add(day, 1)))
-                          .alias("_date")).distinct()
+        days = new.select(_utc_date(F.col("ts")).alias("_day")).distinct()
+        return days.select(F.explode(F.sequence(F.date_sub("_day", reach),
+                                                F.date_add("_day", reach))).alias("_date")).distinct()
     old_v = old_v.join(near(new_l), "_date", "left_semi").drop("_date")
     old_l = old_l.join(near(new_v), "_date", "left_semi").drop("_date")
     all_l = new_l.unionByName(old_l)

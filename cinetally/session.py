@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import os
+import re
+import shutil
 import tempfile
 import uuid
 
@@ -39,13 +42,16 @@ def build_session(app_name: str = "cinetally", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the session (``spark.checkpoint.dir``). Only when it is unset, as in local
-    tests, a fresh local folder is created and registered.
+    Read from the session (``spark.checkpoint.dir``). With a local master, as in tests, a
+    fresh local folder is created and registered when it is unset; a cluster's executors
+    would each write to their own disk, so there it must be set.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cinetally-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
@@ -59,3 +65,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for an intermediate result, removed when this Python process ends.
+
+    Lazy results may read it until then. On remote storage it stays, for the store's own
+    expiry rules.
+    """
+    path = new_work_dir(spark, name)
+    if "://" not in path or path.startswith("file:"):
+        atexit.register(shutil.rmtree, path.removeprefix("file://").removeprefix("file:"),
+                        ignore_errors=True)
+    return path

@@ -7,7 +7,7 @@ straight from a Kafka topic. Every reader returns the same envelope,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.schemas import API_REQUEST_SCHEMA, RAW_LOG_SCHEMA
@@ -15,27 +15,14 @@ from cinetally.schemas import API_REQUEST_SCHEMA, RAW_LOG_SCHEMA
 ENVELOPE = ("seq", "ts", "key", "value")
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored topic export (parquet) with the declared envelope schema."""
-    return spread_small_input(spark, spark.read.schema(RAW_LOG_SCHEMA).parquet(path))
+def read_log(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Read a stored topic export (parquet) with the declared envelope schema.
 
-
-def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
-
-    A log exported as a few large row groups is read by a few tasks only, and payload
-    parsing is CPU-bound; a round-robin repartition right after the scan lets every
-    core parse. Inputs made of many files or row groups are left as they are (the
-    check is on the planned number of splits, metadata only).
+    ``partitions`` deals the rows out to so many tasks before their payloads are parsed. It
+    helps where an export is one file with one row group, which a single task would parse.
     """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect): leave the input as is
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
+    log = spark.read.schema(RAW_LOG_SCHEMA).parquet(path)
+    return log.repartition(partitions) if partitions else log
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -103,8 +90,3 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
 def table_path(data_dir: str, table: str) -> str:
     """Location of one stored table in a folder of ``<name>.parquet`` tables."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
-
-
-def ts_millis(col: str | Column) -> Column:
-    """Epoch milliseconds of a timestamp column."""
-    return F.unix_millis(F.col(col) if isinstance(col, str) else col)

@@ -158,6 +158,8 @@ def start_view_like_pairs(spark: SparkSession, layout: StoreLayout, gap=30.0,
     """
     gap_us = int(round(seconds_of(gap) * MICROS))
     width = max(gap_us, 1)
+    # The join drops records at the watermark itself; those are still on time.
+    lateness = f"{lateness} 1 millisecond"
     v = (typed_stream(spark, layout, "views").withWatermark("ts", lateness)
          .where(F.col("key").isNotNull())
          .select(F.col("key").alias("v_key"), F.col("seq").alias("view_seq"),
