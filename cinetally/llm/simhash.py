@@ -42,7 +42,8 @@ def fingerprint_text(text: str | None, words: int = WORDS) -> int:
     hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(starts, stops)], ">u8")
     ones = np.zeros(64, np.int64)
     for i in range(0, len(hashes), 4096):
-        ones += np.unpackbits(hashes[i:i + 4096].view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int64)
+        bits = np.unpackbits(hashes[i:i + 4096].view(np.uint8))
+        ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.int64)
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes())
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cinetally.session import new_work_dir
+from cinetally.session import scratch_dir
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -10,6 +10,6 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs a re-read, not a recomputation.
     """
-    path = f"{new_work_dir(df.sparkSession, name)}/rows"
+    path = f"{scratch_dir(df.sparkSession, name)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

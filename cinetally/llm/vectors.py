@@ -60,7 +60,8 @@ def _verify(threshold: float, pivots: int):
         batches = list(batches)
         if not batches:
             return
-        table = pa.Table.from_batches(batches).sort_by([(k, "ascending") for k in ("size", "low", "high", "tile")])
+        table = pa.Table.from_batches(batches).sort_by(
+            [(k, "ascending") for k in ("size", "low", "high", "tile")])
         size, low, high, tile = (table[k].to_numpy() for k in ("size", "low", "high", "tile"))
         change = np.flatnonzero((np.diff(size) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)
                                 | (np.diff(tile) != 0)) + 1
@@ -71,7 +72,8 @@ def _verify(threshold: float, pivots: int):
 
     def links(part, size, low, high):
         ids, weight, side = (part[k].to_numpy() for k in ("vec_id", "copies", "side"))
-        own = part["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+        own = part["embedding"].combine_chunks().flatten().to_numpy().astype(float)
+        own = own.reshape(-1, size)
         own = own / np.linalg.norm(own, axis=1, keepdims=True)
         members = part["near"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         upto = bits(np.arange(high + 1)[None, :])
@@ -108,8 +110,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, pivots: int = PIVOT
     vectors of different lengths. Equal vectors are compared once and counted as often as they
     occur. A null vec_id never names a component.
     """
-    vectors = staged(vectors.select("vec_id", F.col("embedding").cast("array<double>")
-                                    .alias("embedding")), "vectors")
+    vectors = staged(vectors.select("vec_id", "embedding"), "vectors")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
                       & (F.abs(x) < float("inf")))
     valid = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(
