@@ -41,18 +41,22 @@ def _said(rows: DataFrame) -> DataFrame:
 def _threads(replies: DataFrame) -> DataFrame:
     """For replies (conv_id, turn, reply_to): also the first message and the steps to it.
 
-    Each round doubles the distance that the pointers span.
+    Each round doubles the distance that the pointers span; those at a first message are done.
     """
-    up = staged(replies.select("conv_id", "turn", F.col("reply_to").alias("thread"),
-                               F.lit(1).cast("long").alias("depth")), "threads")
-    while True:
-        above = up.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"),
-                          F.col("depth").alias("more"))
-        joined = staged(up.join(above, ["conv_id", "thread"], "left"), "threads")
-        up = joined.select("conv_id", "turn", F.coalesce("higher", "thread").alias("thread"),
-                           (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-        if joined.where("higher is not null").isEmpty():
-            return up
+    still = replies.select("conv_id", "turn", F.col("reply_to").alias("thread"),
+                           F.lit(1).cast("long").alias("depth"))
+    done = still.limit(0)
+    while not still.isEmpty():
+        above = done.union(still).select(
+            "conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"),
+            F.col("depth").alias("more"))
+        joined = staged(still.join(above, ["conv_id", "thread"], "left"), "threads")
+        done = done.union(joined.where("higher is null")
+                          .select("conv_id", "turn", "thread", "depth"))
+        still = joined.where("higher is not null").select(
+            "conv_id", "turn", F.col("higher").alias("thread"),
+            (F.col("depth") + F.col("more")).alias("depth"))
+    return done
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:
