@@ -21,7 +21,8 @@ from tokenizers import Tokenizer
 from cinetally.llm.staging import staged
 
 SEQUENCE_TOKENS = 2048
-CACHE_WORDS = 600_000
+CACHE_WORDS = 200_000
+SLICE_ROWS = 250
 JOINED_WORDS = 1000
 # Between these two characters a token never spans, whatever surrounds them.
 SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -92,10 +93,11 @@ def token_ids(text: Column, tokenizer_file: str, end_id: int = 1) -> Column:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(texts: pa.Array) -> pa.Array:
-        words, done, rows = _tokenizer(tokenizer_file), [], texts.to_pylist()
-        for i in range(0, len(rows), 500):
-            done += [ids + end for ids in words.encode([t or "" for t in rows[i:i + 500]])]
-        return pa.array(done, pa.binary())
+        words, done = _tokenizer(tokenizer_file), [pa.array([], pa.binary())]
+        for i in range(0, len(texts), SLICE_ROWS):  # few Python objects at a time
+            rows = [t or "" for t in texts.slice(i, SLICE_ROWS).to_pylist()]
+            done.append(pa.array([ids + end for ids in words.encode(rows)], pa.binary()))
+        return pa.concat_arrays(done)
 
     return F.arrow_udf(run, T.BinaryType())(text)
 
