@@ -15,12 +15,22 @@ from cinetally.llm import lines, packing, pii, quality, simhash
 from cinetally.llm.staging import staged
 
 
+# Bytes and rows that Spark hands to Python at once; longer texts go one at a time.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+                "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    for name, value in BATCH_LIMITS.items():
+        spark.conf.set(name, value)
+
+
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules; cutoffs come from the table of labels."""
+    _limit_batches(spark)
     m = quality.measures(F.col("text"))
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    cutoffs = quality.fit_cutoffs(labelled.select("doc_id", m.alias("m")), labels)
+    cutoffs = quality.fit_cutoffs(docs.select("doc_id", m.alias("m")), labels)
     return (docs.withColumn("__m", m).where(quality.kept(F.col("__m"), cutoffs))
             .select(*docs.columns))
 
@@ -32,6 +42,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the least doc_id of each near-duplicate group."""
+    _limit_batches(spark)
     groups = simhash.duplicate_groups(docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi")
@@ -39,11 +50,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
+    _limit_batches(spark)
     return _recounted(docs.withColumn("text", pii.redacted(F.col("text"), pii.fit_spans(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise and pack into sequences; each row is a piece of a document with its ids."""
+    _limit_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     ids = packing.token_ids(F.col("text"), path)
     return packing.pack(packing.cut_pieces(docs.select("doc_id", ids.alias("ids"))))
