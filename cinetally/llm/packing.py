@@ -8,6 +8,7 @@ places by their rank among the pieces of their length, so no task ever sees all
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 
@@ -19,6 +20,10 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from cinetally.llm.staging import staged
+from cinetally.llm.workers import column_function
+
+# Spark runs a task per core; threads of the tokenizer would only hold more memory.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 SEQUENCE_TOKENS = 2048
 CACHE_WORDS = 200_000
@@ -99,7 +104,7 @@ def token_ids(text: Column, tokenizer_file: str, end_id: int = 1) -> Column:
             done.append(pa.array([ids + end for ids in words.encode(rows)], pa.binary()))
         return pa.concat_arrays(done)
 
-    return F.arrow_udf(run, T.BinaryType())(text)
+    return column_function(run, T.BinaryType())(text)
 
 
 def cut_pieces(docs: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinetally.llm.workers import column_function
+
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -267,4 +269,4 @@ def redacted(text: Column, model: SpanModel) -> Column:
             result.append(text and "".join(parts) + text[done:])
         return pa.array(result, pa.string())
 
-    return F.arrow_udf(run, T.StringType())(text)
+    return column_function(run, T.StringType())(text)

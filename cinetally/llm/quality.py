@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinetally.llm.workers import column_function
+
 MEASURES = ("word_chars", "n_words", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -62,7 +64,7 @@ def _measure(texts: pa.Array) -> pa.Array:
 def measures(text: Column) -> Column:
     """A struct of the measures of a text column."""
     kind = T.StructType([T.StructField(name, T.LongType()) for name in MEASURES])
-    return F.arrow_udf(_measure, kind)(text)
+    return column_function(_measure, kind)(text)
 
 
 def base_failed(m: Column) -> Column:

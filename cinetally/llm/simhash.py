@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from cinetally.llm.components import connected_components, least_labels
 from cinetally.llm.staging import staged
+from cinetally.llm.workers import column_function
 
 WORDS = 4
 MAX_BITS = 4
@@ -53,7 +54,7 @@ def fingerprint(text: Column, words: int = WORDS) -> Column:
         codes = [fingerprint_text(t, words) for t in texts.to_pylist()]
         return pa.array(np.array(codes, np.uint64).view(np.int64))
 
-    return F.arrow_udf(run, T.LongType())(text)
+    return column_function(run, T.LongType())(text)
 
 
 def _levels(group: np.ndarray, codes: np.ndarray):
