@@ -101,6 +101,26 @@ def windows_from_panes(panes: DataFrame, size: float | str, hop: float | str = 1
                       *counts)
 
 
+def windows_near(panes: DataFrame, changed: DataFrame, size_s: int) -> DataFrame:
+    """The windows of ``size_s`` seconds that hold a changed pane, and some beside them.
+
+    Time is cut into blocks as long as a window. A pane lies in windows that start in its own
+    block or the one before, and those windows end in the next block at the latest. So only
+    panes of three blocks per changed movie and block are summed.
+    """
+    def block(name: str) -> Column:
+        return F.floor(F.unix_seconds(name) / F.lit(size_s))
+
+    def blocks(*steps: int) -> DataFrame:
+        near = F.explode(F.array(*[block("pane_start") + F.lit(s) for s in steps]))
+        return changed.select("_id", near.alias("_block")).distinct()
+
+    near = panes.withColumn("_block", block("pane_start")).join(
+        blocks(-1, 0, 1), ["_id", "_block"], "left_semi").drop("_block")
+    return (windows_from_panes(near, size_s).withColumn("_block", block("window_start"))
+            .join(blocks(-1, 0), ["_id", "_block"], "left_semi").drop("_block"))
+
+
 def hopping_windows(views: DataFrame, size: float | str, hop: float | str = 1) -> DataFrame:
     """``_id, window_start, window_end, start_only, half, full`` for every window."""
     return windows_from_panes(view_panes(views), size, hop)
@@ -175,6 +195,11 @@ GROUP BY _id, s
 HOPPING_1M_SQL = _hopping_sql(60)
 HOPPING_5M_SQL = _hopping_sql(300)
 
+LIVE_WINDOWS_SQL = f"""
+SELECT 60 AS window_seconds, * FROM ({HOPPING_1M_SQL})
+UNION ALL SELECT 300, * FROM ({HOPPING_5M_SQL})
+"""
+
 _AS_OF = f"(SELECT max(ts) FROM ({_VIEWS}))"
 _C_US = f"((epoch_us({_AS_OF}) + 999999) // 1000000 * 1000000)"
 

@@ -6,6 +6,7 @@ Layout under one root folder::
     views_rejected/, likes_rejected/  quarantine (same)
     view_totals/                    per-movie totals, one committed version per batch
     view_panes/                     per-second panes, one committed version per batch
+    hopping_1m/, hopping_5m/        counts per window, one committed version per batch
     pairs/                          view/rating pairs (file sink, append)
     score_totals/                   per-movie score sums, one committed version per batch
     _checkpoints/<query>/           progress and state of every query
@@ -20,6 +21,7 @@ committed version, which a retried batch rewrites, so publishing is idempotent.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cinetally.functions.categories import category_counts
 from cinetally.functions.timecols import MICROS, floor_div, micros, seconds_of
 from cinetally.operators import decode as D
+from cinetally.operators import panes as PN
 from cinetally.plans import tables
 from cinetally.schemas import LIKES_SCHEMA, PAIRS_SCHEMA, REJECTED_SCHEMA, VIEWS_SCHEMA
 from cinetally.sources.logs import read_log_stream
@@ -39,6 +42,18 @@ PANES_SCHEMA_DDL = ("_id INT, pane_start TIMESTAMP, views BIGINT, start_only BIG
                     "half BIGINT, full BIGINT")
 SCORE_TOTALS_SCHEMA = ("_id INT, title STRING, title_ts TIMESTAMP, title_seq BIGINT, "
                        "score_sum DOUBLE, total BIGINT")
+WINDOWS_SCHEMA_DDL = ("_id INT, window_start TIMESTAMP, window_end TIMESTAMP, "
+                      "start_only BIGINT, half BIGINT, full BIGINT")
+WINDOW_TABLES = {60: "hopping_1m", 300: "hopping_5m"}
+# Every table published per batch: its key and schema.
+PUBLISHED = {
+    "view_totals": (["_id"], VIEW_TOTALS_SCHEMA),
+    "view_panes": (["_id", "pane_start"], PANES_SCHEMA_DDL),
+    "score_totals": (["_id"], SCORE_TOTALS_SCHEMA),
+    **{name: (["_id", "window_start"], WINDOWS_SCHEMA_DDL) for name in WINDOW_TABLES.values()},
+}
+# Batches between base snapshots, which bound what a reader of a published table scans.
+COMPACT_EVERY = 50
 DEFAULT_LATENESS = "1 day"
 
 
@@ -67,13 +82,28 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str, trigger) ->
     return _trigger(writer, trigger).start()
 
 
-def _publishing_sink(spark: SparkSession, df: DataFrame, root: str, checkpoint: str, name: str,
-                     trigger) -> StreamingQuery:
+def _publish(spark: SparkSession, layout: StoreLayout, name: str, rows: DataFrame,
+             batch_id: int) -> None:
+    tables.publish_batch(spark, layout.path(name), rows, batch_id)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        tables.compact(spark, layout.path(name), *PUBLISHED[name])
+
+
+def _read_published(spark: SparkSession, layout: StoreLayout, name: str) -> DataFrame:
+    return tables.current_rows(spark, layout.path(name), *PUBLISHED[name])
+
+
+def _publishing_sink(spark: SparkSession, df: DataFrame, layout: StoreLayout, name: str, trigger,
+                     then: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Publish each batch of ``df`` as table ``name``, then call ``then`` with its number."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        tables.publish_batch(spark, root, batch, batch_id)
+        _publish(spark, layout, name, batch, batch_id)
+        if then is not None:
+            then(batch_id)
 
     writer = (df.writeStream.outputMode("update").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint).queryName(name))
+              .option("checkpointLocation", layout.checkpoint(name))
+              .queryName(f"{name}_{id(layout)}"))
     return _trigger(writer, trigger).start()
 
 
@@ -127,24 +157,38 @@ def start_view_totals(spark: SparkSession, layout: StoreLayout, trigger=None) ->
                          F.col("_last.ts").alias("title_ts"),
                          F.col("_last.seq").alias("title_seq"),
                          "views", "start_only", "half", "full")
-    return _publishing_sink(spark, rows, layout.path("view_totals"),
-                            layout.checkpoint("view_totals"), f"view_totals_{id(layout)}",
-                            trigger)
+    return _publishing_sink(spark, rows, layout, "view_totals", trigger)
+
+
+def _publish_windows(spark: SparkSession, layout: StoreLayout, batch_id: int) -> None:
+    """Publish the one- and five-minute windows that hold a pane changed by this batch."""
+    changed = spark.read.schema(PANES_SCHEMA_DDL).parquet(
+        tables.version_path(layout.path("view_panes"), batch_id, "rows"))
+    at = F.unix_seconds("pane_start")
+    first, last = changed.agg(F.min(at), F.max(at)).first()
+    if first is None:
+        return
+    reach = 2 * max(WINDOW_TABLES)  # literal bounds, so that the scan can skip other times
+    panes = _read_published(spark, layout, "view_panes").where(
+        F.col("pane_start").between(F.timestamp_seconds(F.lit(first - reach)),
+                                    F.timestamp_seconds(F.lit(last + reach))))
+    for size, name in WINDOW_TABLES.items():
+        _publish(spark, layout, name, PN.windows_near(panes, changed, size), batch_id)
 
 
 def start_view_panes(spark: SparkSession, layout: StoreLayout, lateness=DEFAULT_LATENESS,
-                     trigger=None) -> StreamingQuery:
+                     trigger=None, windows: bool = False) -> StreamingQuery:
     """Per-second category counts. Panes whose second is more than ``lateness`` behind
     the newest record are closed and their state dropped; until then every batch
-    publishes the panes it changed, so open windows can be read at any time."""
+    publishes the panes it changed. With ``windows``, it also publishes the one- and
+    five-minute windows around them, so open windows can be read at any time."""
     views = typed_stream(spark, layout, "views").withWatermark("ts", lateness)
     panes = views.groupBy("_id", F.window("ts", "1 second").alias("_w")).agg(
         F.count(F.lit(1)).alias("views"), *category_counts())
     rows = panes.select("_id", F.col("_w.start").alias("pane_start"), "views",
                         "start_only", "half", "full")
-    return _publishing_sink(spark, rows, layout.path("view_panes"),
-                            layout.checkpoint("view_panes"), f"view_panes_{id(layout)}",
-                            trigger)
+    then = (lambda batch_id: _publish_windows(spark, layout, batch_id)) if windows else None
+    return _publishing_sink(spark, rows, layout, "view_panes", trigger, then)
 
 
 def start_view_like_pairs(spark: SparkSession, layout: StoreLayout, gap=30.0,
@@ -194,24 +238,28 @@ def start_score_totals(spark: SparkSession, layout: StoreLayout, trigger=None) -
     rows = totals.select("_id", F.col("_last.title").alias("title"),
                          F.col("_last.view_ts").alias("title_ts"),
                          F.col("_last.view_seq").alias("title_seq"), "score_sum", "total")
-    return _publishing_sink(spark, rows, layout.path("score_totals"),
-                            layout.checkpoint("score_totals"), f"score_totals_{id(layout)}",
-                            trigger)
+    return _publishing_sink(spark, rows, layout, "score_totals", trigger)
 
 
 # Readers of the published tables
 
 def read_view_totals(spark: SparkSession, layout: StoreLayout) -> DataFrame:
-    return tables.current_rows(spark, layout.path("view_totals"), ["_id"], VIEW_TOTALS_SCHEMA)
+    return _read_published(spark, layout, "view_totals")
 
 
 def read_view_panes(spark: SparkSession, layout: StoreLayout) -> DataFrame:
-    return tables.current_rows(spark, layout.path("view_panes"), ["_id", "pane_start"],
-                               PANES_SCHEMA_DDL)
+    return _read_published(spark, layout, "view_panes")
 
 
 def read_score_totals(spark: SparkSession, layout: StoreLayout) -> DataFrame:
-    return tables.current_rows(spark, layout.path("score_totals"), ["_id"], SCORE_TOTALS_SCHEMA)
+    return _read_published(spark, layout, "score_totals")
+
+
+def read_windows(spark: SparkSession, layout: StoreLayout) -> DataFrame:
+    """The published windows of both sizes, told apart by ``window_seconds``."""
+    one, five = (_read_published(spark, layout, name).select(
+        F.lit(size).alias("window_seconds"), "*") for size, name in WINDOW_TABLES.items())
+    return one.unionByName(five)
 
 
 # One entry point
@@ -226,8 +274,8 @@ def _await(queries: list[StreamingQuery]) -> None:
 def run_movie_stores(spark: SparkSession, view_log_path: str, like_log_path: str, root: str,
                      gap=30.0, lateness=DEFAULT_LATENESS, trigger: str | None = None,
                      max_files_per_trigger: int | None = None,
-                     parts: tuple[str, ...] = ("views", "likes", "totals", "panes", "pairs",
-                                               "scores")) -> list[StreamingQuery]:
+                     parts: tuple[str, ...] = ("views", "likes", "totals", "panes",
+                                               "windows", "pairs", "scores")) -> list[StreamingQuery]:
     """Start every continuous query that keeps the movie tables current.
 
     With ``trigger`` None (available-now) the stages run to the end of the input in
@@ -256,8 +304,8 @@ def run_movie_stores(spark: SparkSession, view_log_path: str, like_log_path: str
     second = []
     if "totals" in parts:
         second.append(start_view_totals(spark, layout, trigger))
-    if "panes" in parts:
-        second.append(start_view_panes(spark, layout, lateness, trigger))
+    if "panes" in parts or "windows" in parts:
+        second.append(start_view_panes(spark, layout, lateness, trigger, "windows" in parts))
     if "pairs" in parts:
         second.append(start_view_like_pairs(spark, layout, gap, lateness, trigger))
     stage(second)
@@ -279,9 +327,8 @@ def movie_stores_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_published(spark: SparkSession, root: str) -> None:
-    """Fold the per-batch versions of the three update-mode tables into base snapshots,
+    """Fold the per-batch versions of the published tables into base snapshots now,
     so that readers scan one snapshot plus the batches since."""
     layout = StoreLayout(root)
-    tables.compact(spark, layout.path("view_totals"), ["_id"], VIEW_TOTALS_SCHEMA)
-    tables.compact(spark, layout.path("view_panes"), ["_id", "pane_start"], PANES_SCHEMA_DDL)
-    tables.compact(spark, layout.path("score_totals"), ["_id"], SCORE_TOTALS_SCHEMA)
+    for name, (keys, schema) in PUBLISHED.items():
+        tables.compact(spark, layout.path(name), keys, schema)

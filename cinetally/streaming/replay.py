@@ -53,8 +53,13 @@ def stream_window_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.read_view_panes(spark, replay(spark, data_dir, ("views", "panes")))
 
 
+def stream_hopping_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one- and five-minute window counts kept current by the continuous job."""
+    return S.read_windows(spark, replay(spark, data_dir, ("views", "windows")))
+
+
 def stream_movie_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    layout = replay(spark, data_dir, ("views", "likes", "totals", "panes", "pairs", "scores"))
+    layout = replay(spark, data_dir, ("views", "likes", "totals", "windows", "pairs", "scores"))
     return S.movie_stores_snapshot(spark, layout.root)
 
 

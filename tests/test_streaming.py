@@ -56,6 +56,11 @@ def test_stream_equals_batch_across_restarts(spark):
     assert _rows(S.read_view_panes(spark, layout), panes_cols) == _rows(
         PN.view_panes(all_views), panes_cols)
     assert S.read_typed(spark, layout, "views").count() == len(views)
+    window_cols = ["_id", "window_start", "window_end", "start_only", "half", "full"]
+    live = S.read_windows(spark, layout)
+    for size in (60, 300):
+        assert _rows(live.where(F.col("window_seconds") == size), window_cols) == _rows(
+            PN.hopping_windows(all_views, size), window_cols)
 
 
 def test_late_records_dropped_from_panes_but_counted_in_totals(spark):
