@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 INTEGRAL_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 FLOAT_KINDS = ("FLOAT", "DOUBLE")
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def parsed(value: str | Column) -> Column:
@@ -37,14 +38,22 @@ def is_number_kind(kind: Column) -> Column:
 
 
 def member_columns(variant: Column, name: str, as_number: bool = False,
-                   as_int32: bool = False, as_string: bool = False) -> dict[str, Column]:
+                   as_int32: bool = False, as_string: bool = False,
+                   from_text: bool = False) -> dict[str, Column]:
     """Per-member columns, each computed once: ``<name>__kind`` and the typed value(s).
 
     Kinds are those of ``schema_of_variant``: 'BIGINT', 'DECIMAL(p,s)', 'DOUBLE',
-    'STRING', 'VOID' for JSON null, NULL when the member is missing.
+    'STRING', 'VOID' for JSON null, NULL when the member is missing. With ``from_text``,
+    a string whose whole text is a JSON number is read as that number.
     """
     path = f"$.{name}"
-    cols = {f"{name}__kind": field_kind(variant, name)}
+    kind = field_kind(variant, name)
+    if from_text:
+        text = F.try_variant_get(variant, path, "string")
+        variant = F.when((kind == "STRING") & text.rlike(JSON_NUMBER), F.try_parse_json(text)) \
+            .otherwise(F.try_variant_get(variant, path, "variant"))
+        path, kind = "$", F.schema_of_variant(variant)
+    cols = {f"{name}__kind": kind}
     if as_number or as_int32:
         cols[f"{name}__double"] = F.try_variant_get(variant, path, "double")
     if as_int32:

@@ -39,8 +39,8 @@ def _with_checks(log: DataFrame, members: dict, checks) -> DataFrame:
     return extracted.select("seq", "ts", "key", "value", F.inline(F.array(row)))
 
 
-def _view_members(v):
-    return {**P.member_columns(v, "_id", as_int32=True),
+def _view_members(v, from_text=False):
+    return {**P.member_columns(v, "_id", as_int32=True, from_text=from_text),
             **P.member_columns(v, "title", as_string=True),
             **P.member_columns(v, "view_category", as_string=True),
             **P.member_columns(v, "pct", as_number=True)}
@@ -56,9 +56,9 @@ def _view_checks(v):
             "pct": P.optional_number("pct")}
 
 
-def _like_members(v):
-    return {**P.member_columns(v, "_id", as_int32=True),
-            **P.member_columns(v, "score", as_number=True)}
+def _like_members(v, from_text=False):
+    return {**P.member_columns(v, "_id", as_int32=True, from_text=from_text),
+            **P.member_columns(v, "score", as_number=True, from_text=from_text)}
 
 
 def _like_checks(v):
@@ -68,15 +68,17 @@ def _like_checks(v):
     return {"reason": reason, "_id": id_value, "score": score}
 
 
-def validate_views(log: DataFrame) -> DataFrame:
+def validate_views(log: DataFrame, from_text: bool = False) -> DataFrame:
     """Envelope columns plus ``reason`` (NULL when the payload satisfies the view
-    schema), ``_id``, ``title``, ``view_category`` and ``pct``. Copies are kept."""
-    return _with_checks(log, _view_members, _view_checks)
+    schema), ``_id``, ``title``, ``view_category`` and ``pct``. Copies are kept.
+    ``from_text`` also takes an ``_id`` written as text."""
+    return _with_checks(log, lambda v: _view_members(v, from_text), _view_checks)
 
 
-def validate_likes(log: DataFrame) -> DataFrame:
-    """Envelope columns plus ``reason`` (NULL when valid), ``_id`` and ``score``."""
-    return _with_checks(log, _like_members, _like_checks)
+def validate_likes(log: DataFrame, from_text: bool = False) -> DataFrame:
+    """Envelope columns plus ``reason`` (NULL when valid), ``_id`` and ``score``.
+    ``from_text`` also takes these two numbers written as text."""
+    return _with_checks(log, lambda v: _like_members(v, from_text), _like_checks)
 
 
 def accepted_views(validated: DataFrame, with_pct: bool = False) -> DataFrame:

@@ -302,6 +302,16 @@ def build_movie_stores(spark, data_dir):
                  new_work_dir(spark, "movie-stores"))
 
 
+def recover_quarantined_records(spark, data_dir):
+    """Build the movie tables, then take back records with numbers written as text."""
+    from cinetally.plans import jobs
+    from cinetally.session import new_work_dir
+
+    root = new_work_dir(spark, "movie-stores")
+    jobs.build_movie_stores(spark, view_log(spark, data_dir), like_log(spark, data_dir), root)
+    return jobs.recover_quarantined_records(spark, root)
+
+
 def ingest_views(spark, data_dir, fail_fast: bool = False):
     from cinetally.plans.jobs import ingest
     from cinetally.session import new_work_dir

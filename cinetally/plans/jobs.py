@@ -27,6 +27,7 @@ from cinetally.operators.pairs import SCORE_TOTALS_SQL
 from cinetally.operators.totals import MOVIE_VIEW_TOTALS_SQL
 from cinetally.plans import tables
 from cinetally.schemas import LIKES_SCHEMA, PANES_SCHEMA, REJECTED_SCHEMA, VIEWS_SCHEMA
+from cinetally.session import scratch_dir
 
 STORE_TABLES = ("view_totals", "category_totals", "score_totals", "hopping_1m", "hopping_5m")
 
@@ -75,6 +76,12 @@ def build_movie_stores(spark: SparkSession, view_log: DataFrame, like_log: DataF
     (``score_sum`` NULL and ``total`` 0 without pairs). A rerun replaces every table."""
     views = ingest(spark, view_log, "views", out_root)
     likes = ingest(spark, like_log, "likes", out_root)
+    return publish_movie_stores(spark, views, likes, out_root)
+
+
+def publish_movie_stores(spark: SparkSession, views: DataFrame, likes: DataFrame,
+                         out_root: str) -> DataFrame:
+    """Write the five movie tables from typed records; returns what they hold per movie."""
     # One aggregate feeds both totals tables: it is written once (one row per movie)
     # and the two tables are projections of it.
     staged = _path(out_root, "_staging/movie_totals")
@@ -110,6 +117,48 @@ def read_movie_stores(spark: SparkSession, out_root: str) -> DataFrame:
     return join_stores(read("view_totals"), read("category_totals"), read("score_totals"))
 
 
+def recover_quarantined_records(spark: SparkSession, out_root: str) -> DataFrame:
+    """Take back quarantined records whose only faults are numbers written as text.
+
+    ``out_root`` is a folder that ``build_movie_stores`` wrote. Recovered records are
+    appended to the typed tables unless they are there already, then the movie tables are
+    written anew, and the quarantine is cut down last. So a run after a stop finishes the
+    work and counts no record twice. Returns the recovered records of both logs.
+    """
+    def read_typed(kind: str) -> DataFrame:
+        schema = VIEWS_SCHEMA if kind == "views" else LIKES_SCHEMA
+        return spark.read.schema(schema).parquet(_path(out_root, kind))
+
+    scratch = scratch_dir(spark, "recovered")
+    steps = {"views": (D.validate_views, D.accepted_views),
+             "likes": (D.validate_likes, D.accepted_likes)}
+    recovered = {}
+    for kind, (validate, accept) in steps.items():
+        rows = accept(validate(read_quarantine(spark, out_root, kind).drop("reason"),
+                               from_text=True))
+        rows.write.parquet(_path(scratch, kind))
+        recovered[kind] = spark.read.schema(rows.schema).parquet(_path(scratch, kind))
+    found = [kind for kind, rows in recovered.items() if not rows.isEmpty()]
+    for kind in found:
+        (recovered[kind].join(read_typed(kind).select("seq"), "seq", "left_anti")
+         .write.mode("append").parquet(_path(out_root, kind)))
+    if found:
+        publish_movie_stores(spark, read_typed("views"), read_typed("likes"), out_root)
+    for kind in found:
+        left = _path(scratch, f"{kind}_rejected")
+        (read_quarantine(spark, out_root, kind).join(recovered[kind].select("seq"), "seq",
+                                                     "left_anti").write.parquet(left))
+        (spark.read.schema(REJECTED_SCHEMA).parquet(left)
+         .write.mode("overwrite").parquet(_path(out_root, f"{kind}_rejected")))
+    columns = ["seq", "ts", "key", "_id"]
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("double")
+    return recovered["views"].select(
+        F.lit("view_log").alias("log"), *columns, "title", "view_category",
+        number.alias("score")).unionByName(recovered["likes"].select(
+            F.lit("like_log").alias("log"), *columns, text.alias("title"),
+            text.alias("view_category"), "score"))
+
+
 # Time-partitioned panes
 
 def _utc_date(ts: Column) -> Column:
