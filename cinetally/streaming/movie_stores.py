@@ -85,6 +85,11 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str, trigger) ->
 def _publish(spark: SparkSession, layout: StoreLayout, name: str, rows: DataFrame,
              batch_id: int) -> None:
     tables.publish_batch(spark, layout.path(name), rows, batch_id)
+    _compact_on_schedule(spark, layout, name, batch_id)
+
+
+def _compact_on_schedule(spark: SparkSession, layout: StoreLayout, name: str,
+                         batch_id: int) -> None:
     if (batch_id + 1) % COMPACT_EVERY == 0:
         tables.compact(spark, layout.path(name), *PUBLISHED[name])
 
@@ -166,7 +171,9 @@ def _publish_windows(spark: SparkSession, layout: StoreLayout, batch_id: int) ->
         tables.version_path(layout.path("view_panes"), batch_id, "rows"))
     at = F.unix_seconds("pane_start")
     first, last = changed.agg(F.min(at), F.max(at)).first()
-    if first is None:
+    if first is None:  # every other batch may only advance the watermark
+        for name in WINDOW_TABLES.values():
+            _compact_on_schedule(spark, layout, name, batch_id)
         return
     reach = 2 * max(WINDOW_TABLES)  # literal bounds, so that the scan can skip other times
     panes = _read_published(spark, layout, "view_panes").where(

@@ -9,6 +9,7 @@ from cinetally.operators import decode as D
 from cinetally.operators import pairs as PR
 from cinetally.operators import panes as PN
 from cinetally.operators import totals as TT
+from cinetally.plans import tables
 from cinetally.plans.jobs import join_stores
 from cinetally.streaming import movie_stores as S
 from tests import fixtures as FX
@@ -86,3 +87,19 @@ def test_late_records_dropped_from_panes_but_counted_in_totals(spark):
     # seq 12 is out of order but within a day: kept.
     kept = F.col("pane_start") == F.lit(FX.at(199_000_000)).cast("timestamp")
     assert panes.where((F.col("_id") == 4) & kept).count() == 1
+
+
+def test_base_snapshots_on_schedule_change_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+    src = tempfile.mkdtemp(prefix="cinetally-src-")
+    root = tempfile.mkdtemp(prefix="cinetally-store-")
+    for i in range(3):
+        _write(spark, FX.view_log(spark, FX.VIEWS[3 * i:3 * i + 3]), f"{src}/views", f"part={i}")
+        S.run_movie_stores(spark, f"{src}/views", f"{src}/likes", root, parts=("views", "windows"))
+    layout = S.StoreLayout(root)
+    path = layout.path("hopping_1m")
+    assert any(tables.exists(spark, f"{tables.version_path(path, v)}/{tables.BASE_MARKER}")
+               for v in tables.committed_versions(spark, path))
+    cols = ["_id", "window_start", "start_only", "half", "full"]
+    live = S.read_windows(spark, layout).where("window_seconds = 60")
+    assert _rows(live, cols) == _rows(PN.hopping_1m(D.decode_views(FX.view_log(spark))), cols)
