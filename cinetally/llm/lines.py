@@ -38,7 +38,8 @@ def _line_rows(docs: DataFrame) -> DataFrame:
 
 def _repeated(rows: DataFrame) -> DataFrame:
     """Lines whose id occurs more than once, with the number of their unbroken run."""
-    often = rows.groupBy("r0").count().where("count > 1").select("r0")
+    # Written first: Spark splits a join's hot keys only if neither side comes from an aggregate.
+    often = staged(rows.groupBy("r0").count().where("count > 1").select("r0"), "often")
     rows = rows.join(often, "r0").dropDuplicates(["doc", "place"])
     order = Window.partitionBy("doc").orderBy("place")
     return (rows.withColumn("run", F.col("place") - F.row_number().over(order))
@@ -93,7 +94,7 @@ def _shortest_runs(rows: DataFrame, levels: int, min_words: int) -> DataFrame:
         place = F.col("place") if ahead else F.col("place") - n + 1
         found.append(seen.select("doc_id", "doc", place.alias("place"), n.alias("lines"),
                                  first.alias("a"), last.alias("b")))
-    return found[0].union(found[1]).where("lines = 1 or (a >= 0 and b >= 0) or lines < 2")
+    return found[0].union(found[1]).where("lines = 1 or (a >= 0 and b >= 0)")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -107,7 +108,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             break
     runs = staged(_shortest_runs(rows, level, min_words), "runs")
     at = F.struct("doc_id", "doc", "place")
-    first = runs.groupBy("lines", "a", "b").agg(F.min(at).alias("first"))
+    first = staged(runs.groupBy("lines", "a", "b").agg(F.min(at).alias("first")), "first")
     later = (runs.join(first, ["lines", "a", "b"]).where(at > F.col("first"))
              .select("doc", F.explode(F.sequence("place", F.col("place") + F.col("lines") - 1))
                      .alias("place")).distinct())
