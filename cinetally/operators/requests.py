@@ -166,6 +166,12 @@ def render_board_answers(answers: DataFrame) -> DataFrame:
         F.concat(F.lit("["), F.array_join(docs, ","), F.lit("]")).alias("json"))
 
 
+def list_documents(asks: DataFrame, answers: DataFrame) -> DataFrame:
+    """``request_id, json`` for every served list request; a list without movies is ``[]``."""
+    return asks.select("request_id").join(render_board_answers(answers), "request_id", "left").select(
+        "request_id", F.coalesce("json", F.lit("[]")).alias("json"))
+
+
 def render_card_answers(cards: DataFrame) -> DataFrame:
     """``request_id, json``: each answered card as the card document."""
     from cinetally.operators.encode import card_document

@@ -230,10 +230,17 @@ def parse_requests(spark, data_dir):
     return parse(api_requests(spark, data_dir))
 
 
-def serve_card_requests(spark, data_dir):
-    from cinetally.operators.requests import serve_card_requests as serve
+def serve_card_requests(spark, data_dir, documents: str | None = None):
+    """The card that answers each logged card request. Their JSON documents (request_id,
+    json) are written to ``documents``, by default a new folder under the checkpoint root."""
+    from cinetally.operators import requests as RQ
+    from cinetally.session import new_work_dir
 
-    return serve(api_requests(spark, data_dir), views(spark, data_dir))
+    cards = staged(spark, RQ.serve_card_requests(api_requests(spark, data_dir),
+                                                 views(spark, data_dir)), "card-answers")
+    RQ.render_card_answers(cards).write.parquet(
+        documents or f"{new_work_dir(spark, 'card-documents')}/documents")
+    return cards
 
 
 def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -247,15 +254,23 @@ def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def serve_leaderboard_requests(spark, data_dir):
-    """Four lists are answered from the same decoded views and pairs, so both are
-    decoded once and staged."""
-    from cinetally.operators.requests import serve_leaderboard_requests as serve
+def serve_leaderboard_requests(spark, data_dir, documents: str | None = None):
+    """The lists that answer the logged top-ten requests. Their JSON documents are written as
+    those of ``serve_card_requests``.
+
+    Four lists are answered from the same decoded views and pairs, so both are decoded once
+    and staged."""
+    from cinetally.operators import requests as RQ
+    from cinetally.session import new_work_dir
 
     typed = staged(spark, views(spark, data_dir), "typed-views")
     matched = staged(spark, PR.view_like_pairs(typed, likes(spark, data_dir)), "pairs")
-    return serve(api_requests(spark, data_dir), typed, matched,
-                 stage=lambda df, name: staged(spark, df, name))
+    asked = api_requests(spark, data_dir)
+    lists = staged(spark, RQ.serve_leaderboard_requests(
+        asked, typed, matched, stage=lambda df, name: staged(spark, df, name)), "list-answers")
+    RQ.list_documents(RQ.board_requests(asked), lists).write.parquet(
+        documents or f"{new_work_dir(spark, 'list-documents')}/documents")
+    return lists
 
 
 def answer_api_log(spark, data_dir):
@@ -312,6 +327,23 @@ def recover_quarantined_records(spark, data_dir):
     return jobs.recover_quarantined_records(spark, root)
 
 
+def erase_viewers(spark, data_dir, keys: list[str] | None = None):
+    """Build the movie tables, then write them anew without the given viewer accounts; by
+    default without the one that has the most view records."""
+    from cinetally.plans import jobs
+    from cinetally.session import new_work_dir
+
+    root = new_work_dir(spark, "movie-stores")
+    log = view_log(spark, data_dir)
+    jobs.build_movie_stores(spark, log, like_log(spark, data_dir), root)
+    if keys is None:
+        listed = (log.where("key is not null").select("seq", "key").distinct().groupBy("key")
+                  .count().orderBy(F.desc("count"), "key").limit(1).select("key"))
+    else:
+        listed = spark.createDataFrame([(key,) for key in keys], "key STRING")
+    return jobs.erase_viewers(spark, root, listed, new_work_dir(spark, "without-viewers"))
+
+
 def ingest_views(spark, data_dir, fail_fast: bool = False):
     from cinetally.plans.jobs import ingest
     from cinetally.session import new_work_dir

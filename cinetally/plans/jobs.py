@@ -4,6 +4,7 @@
 * ``build_movie_stores``: from both raw logs, write the five tables the read API
   serves (view totals, category totals, score totals, one- and five-minute windows).
 * ``publish_window_panes``: per-second panes, partitioned by UTC date and hour.
+* ``erase_viewers``: all of these tables again, without given viewer accounts.
 * ``upsert_view_totals`` / ``upsert_score_totals``: merge a new batch of records into
   a published totals table, exactly once per record.
 
@@ -159,6 +160,33 @@ def recover_quarantined_records(spark: SparkSession, out_root: str) -> DataFrame
             text.alias("view_category"), "score"))
 
 
+def erase_viewers(spark: SparkSession, root: str, keys: DataFrame, out_root: str) -> DataFrame:
+    """Write everything under ``root`` anew to ``out_root``, without the viewer accounts in
+    ``keys`` (one column, ``key``): typed records, quarantines and the five movie tables.
+
+    ``root`` is a folder that ``build_movie_stores`` or this job wrote; ``out_root`` must be
+    new. Keys match exactly, and records without a key always stay. Hashes of the erased keys
+    are handed on in ``erased_keys``, so copies of their records that arrive later go in the
+    next run. Nothing under ``root`` is changed: whoever owns that folder deletes it once
+    readers have moved on. Returns the movie tables' row per movie.
+    """
+    key_hash = F.sha2(F.col("key"), 256)
+    erased = keys.where("key is not null").select(key_hash.alias("key_hash"))
+    known, handed_on = _path(root, "erased_keys"), _path(out_root, "erased_keys")
+    if tables.exists(spark, known):
+        erased = erased.union(spark.read.schema("key_hash STRING").parquet(known))
+    erased.distinct().write.parquet(handed_on)
+    erased = spark.read.schema("key_hash STRING").parquet(handed_on)
+    left = {}
+    for name, schema in (("views", VIEWS_SCHEMA), ("likes", LIKES_SCHEMA),
+                         ("views_rejected", REJECTED_SCHEMA), ("likes_rejected", REJECTED_SCHEMA)):
+        rows = spark.read.schema(schema).parquet(_path(root, name))
+        (rows.join(erased, key_hash == F.col("key_hash"), "left_anti")
+         .write.parquet(_path(out_root, name)))
+        left[name] = spark.read.schema(schema).parquet(_path(out_root, name))
+    return publish_movie_stores(spark, left["views"], left["likes"], out_root)
+
+
 # Time-partitioned panes
 
 def _utc_date(ts: Column) -> Column:
@@ -365,3 +393,13 @@ SELECT t._id, t.title, t.views, t.start_only, t.half, t."full", s.score_sum,
        coalesce(s.total, 0) AS total
 FROM ({MOVIE_VIEW_TOTALS_SQL}) t LEFT JOIN ({SCORE_TOTALS_SQL}) s ON s._id = t._id
 """
+
+# The same once the account with the most view records is erased.
+STORES_WITHOUT_BUSIEST_VIEWER_SQL = f"""
+WITH busiest AS (
+  SELECT key FROM main.view_log WHERE key IS NOT NULL
+  GROUP BY key ORDER BY count(DISTINCT seq) DESC, encode(key) LIMIT 1),
+view_log AS (SELECT * FROM main.view_log WHERE key IS NULL OR key NOT IN (FROM busiest)),
+like_log AS (SELECT * FROM main.like_log WHERE key IS NULL OR key NOT IN (FROM busiest))
+{MOVIE_STORES_SQL}
+"""

@@ -77,3 +77,27 @@ def test_build_movie_stores_rerun_replaces(spark):
     got = {r["_id"]: (r["views"], r["score_sum"], r["total"]) for r in out.collect()}
     assert got == {1: (5, 18.0, 4), 2: (2, 1.0, 1), 3: (1, None, 0), 4: (1, 4.0, 1)}
     assert spark.read.parquet(f"{root}/hopping_5m").count() == 741 + 600 + 300 + 300
+
+
+def test_erased_viewers_leave_every_table(spark):
+    folder = tempfile.mkdtemp(prefix="cinetally-erase-")
+    bad = FX.log_df(spark, [(99, FX.at(1), "a", "{oops"), (98, FX.at(1), "A", "{oops")])
+    J.build_movie_stores(spark, FX.view_log(spark).unionByName(bad), FX.like_log(spark),
+                         f"{folder}/0")
+
+    def erase(step, *keys):
+        rows = J.erase_viewers(spark, f"{folder}/{step}", spark.createDataFrame(
+            [(k,) for k in keys], "key STRING"), f"{folder}/{step + 1}")
+        return {r["_id"]: (r["views"], r["score_sum"], r["total"]) for r in rows.collect()}
+
+    want = {2: (2, 1.0, 1), 3: (1, None, 0), 4: (1, 4.0, 1)}
+    assert erase(0, "a", "nobody", None) == want
+    # A copy of an erased record arrives later.
+    (spark.read.parquet(f"{folder}/0/views").where("key = 'a'").limit(1)
+     .write.mode("append").parquet(f"{folder}/1/views"))
+    assert erase(1) == want
+    for name in ("views", "likes", "views_rejected", "likes_rejected"):
+        assert spark.read.parquet(f"{folder}/2/{name}").where("key = 'a'").isEmpty()
+    assert [r.seq for r in J.read_quarantine(spark, f"{folder}/2", "views").collect()] == [98]
+    windows = spark.read.parquet(f"{folder}/2/hopping_1m", f"{folder}/2/hopping_5m")
+    assert windows.where("_id = 1").isEmpty()

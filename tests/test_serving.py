@@ -8,7 +8,7 @@ import pytest
 from cinetally.operators import requests as RQ
 from cinetally.operators.lateness import watermark_lag
 from cinetally.operators.pairs import view_like_pairs
-from cinetally.plans import jobs
+from cinetally.plans import from_tables, jobs
 
 T0 = datetime(2026, 2, 2)
 VIEWS = "seq long, ts timestamp, key string, _id int, title string, view_category string"
@@ -96,3 +96,20 @@ def test_watermark_lag(spark):
     assert [tuple(r) for r in rows] == [
         (0, at(3000), None, None), (1, at(8000), at(3000) - day, 86_405_000),
         (2, at(11000), at(8000) - day, 86_403_000)]
+
+
+def test_served_answers_are_written_as_documents(spark, small_dir, tmp_path):
+    cards = from_tables.serve_card_requests(spark, small_dir, f"{tmp_path}/cards")
+    want = {r["request_id"]: (r["_id"], r["view_count"]) for r in cards.collect()}
+    found = {r["request_id"]: json.loads(r["json"])
+             for r in spark.read.parquet(f"{tmp_path}/cards").collect()}
+    assert want and {k: (d["_id"], d["view_count"]) for k, d in found.items()} == want
+
+    lists = from_tables.serve_leaderboard_requests(spark, small_dir, f"{tmp_path}/lists")
+    want = {r["request_id"]: [] for r in RQ.board_requests(
+        from_tables.api_requests(spark, small_dir)).collect()}
+    for r in lists.orderBy("request_id", "rank").collect():
+        want[r["request_id"]].append(r["_id"])
+    found = {r["request_id"]: [d["_id"] for d in json.loads(r["json"])]
+             for r in spark.read.parquet(f"{tmp_path}/lists").collect()}
+    assert want and found == want
