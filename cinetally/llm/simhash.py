@@ -172,6 +172,14 @@ def near_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .mapInArrow(search, "a long, b long"))
 
 
+def _components(codes: DataFrame, max_bits: int) -> DataFrame:
+    """Add to distinct codes the component that they belong to."""
+    links = near_links(codes, max_bits)
+    found = connected_components(links).select(F.col("node").alias("code"), "component")
+    return (codes.join(found, "code", "left")
+            .withColumn("component", F.coalesce("component", "code")))
+
+
 def duplicate_groups(docs: DataFrame, max_bits: int = MAX_BITS, words: int = WORDS) -> DataFrame:
     """(doc_id, code, component_id) per document; the id is the least doc_id of its group.
 
@@ -180,9 +188,24 @@ def duplicate_groups(docs: DataFrame, max_bits: int = MAX_BITS, words: int = WOR
     """
     marked = staged(docs.select("doc_id", fingerprint(F.col("text"), words).alias("code")), "codes")
     codes = marked.groupBy("code").agg(F.min("doc_id").alias("least"))
-    links = near_links(codes, max_bits)
-    found = connected_components(links).select(F.col("node").alias("code"), "component")
-    codes = staged(codes.join(found, "code", "left")
-                   .withColumn("component", F.coalesce("component", "code")), "groups")
+    codes = staged(_components(codes, max_bits), "groups")
     names = codes.groupBy("component").agg(F.min("least").alias("component_id"))
     return marked.join(codes.join(names, "component").select("code", "component_id"), "code")
+
+
+def without_near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS,
+                            words: int = WORDS) -> DataFrame:
+    """One document of each near-duplicate group; same columns.
+
+    The row with the least doc_id stays, and one without a doc_id only if its whole group has
+    none. Of several such rows one stays. Rows that share a doc_id are separate documents.
+    """
+    # Written first: the rows' numbers must be the same each time they are read.
+    rows = staged(docs.withColumn("__row", F.monotonically_increasing_id())
+                  .withColumn("__code", fingerprint(F.col("text"), words)), "numbered")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("__row").alias("row"))
+    codes = staged(rows.groupBy(F.col("__code").alias("code")).agg(F.min(place).alias("first")),
+                   "codes")
+    first = _components(codes, max_bits).groupBy("component").agg(F.min("first").alias("first"))
+    return (rows.join(first.select(F.col("first.row").alias("__row")), "__row", "left_semi")
+            .select(*docs.columns))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from cinetally.llm import lines, simhash, vectors
 from cinetally.llm.components import connected_components
 
@@ -60,6 +61,20 @@ def test_duplicate_groups_of_odd_rows(odd_docs):
     assert group[21] == group[20] == 20 and group[1] == group[2] == group[0] == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    def text(topic, end=""):  # made up; an added word leaves the fingerprints near
+        return " ".join(f"{topic}{i}" for i in range(400)) + end
+
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (5, text("c")), (5, text("c")),
+            (5, text("d")), (7, text("e")), (7, text("e", " more")), (None, text("f")),
+            (9, text("f")), (8, text("f", " more"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted((r["text"][0], r["doc_id"]) for r in kept.collect())
+    assert found == [("a", None), ("b", None), ("c", 5), ("d", 5), ("e", 7), ("f", 8)]
+
+
 def test_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     found = {r[0]: r[1] for r in connected_components(links).collect()}
