@@ -27,13 +27,17 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-LETTER = re.compile(r"[^\W\d_]")
+LETTERS = re.compile(r"[^\W\d_]+")
 DIGITS = re.compile(r"[^0-9]")
 
 TRIGGER = re.compile(r"[0-9@]+")
 TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^\sA-Za-z0-9]")
-JOIN_CHARS = 12
 MAX_TOKENS = 16
+# Whole tokens; they read the same in a reversed text.
+NEAR = re.compile(rf"(?:\s*(?:{TOKEN.pattern})){{0,{MAX_TOKENS}}}")
+# A sign between two parts of one value, in a text or a reversed one.
+JOINT = re.compile(r"( ?)[.@_%+-]\1[A-Za-z0-9]")
+JOINED = re.compile(r"[A-Za-z0-9]+(?:( ?)[._%+-]\1[A-Za-z0-9]+)*")
 RUNS = ((re.compile("[A-Za-z]+"), "a"), (re.compile("[0-9]+"), "9"), (re.compile(r"\s+"), " "))
 # Other spellings of each kind, applied to pattern matches to make training examples.
 RESPELLED = {
@@ -75,7 +79,12 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def windows(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Stretches with digits or at-signs that no span covers, with some room around."""
+    """Stretches with digits or at-signs that no span covers, with all tokens a span may take in.
+
+    Only those that can hold a candidate span: one with an at-sign, or enough digits in a row of
+    tokens without letters.
+    """
+    mirrored = None
     cover = iter(sorted((s, e) for _, s, e in spans))
     current, result = next(cover, None), []
     low = 0  # end of the last span before the trigger
@@ -85,28 +94,39 @@ def windows(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int
             current = next(cover, None)
         if current and current[0] < m.end():
             continue
-        high = min(len(text), m.end() + JOIN_CHARS, current[0] if current else len(text))
-        start = max(low, m.start() - JOIN_CHARS)
+        mirrored = mirrored or text[::-1]
+        high = NEAR.match(text, m.end(), current[0] if current else len(text)).end()
+        start = len(text) - NEAR.match(mirrored, len(text) - m.start(), len(text) - low).end()
         if result and start <= result[-1][1] and result[-1][0] >= low:
             result[-1] = (result[-1][0], high)
         else:
             result.append((start, high))
     return [(a, b) for a, b in result
-            if "@" in text[a:b] or len(DIGITS.sub("", text[a:b])) >= 7]
+            if "@" in text[a:b] or any(len(DIGITS.sub("", part)) >= 7
+                                       for part in LETTERS.split(text[a:b]))]
+
+
+def _address_form(span: str) -> str:
+    """How an address is spelled, whatever its length: its signs, and if its domain has parts."""
+    name, at, domain = span.rpartition("@")
+    return JOINED.sub("a", name) + at + JOINED.sub(
+        lambda m: "a.a" if JOINT.search(m.group()) else "a", domain) if at else "none"
 
 
 def span_features(text: str, start: int, end: int) -> tuple[str, ...] | None:
     """Features of a whole candidate span; None if it cannot be personal data."""
     span = text[start:end]
     digits = DIGITS.sub("", span)
-    if "@" not in span and (len(digits) < 7 or LETTER.search(span)):
+    if "@" not in span and (len(digits) < 7 or LETTERS.search(span)):
         return None
     shape = span
     for run, sign in RUNS:
         shape = run.sub(sign, shape)
+    cut = JOINT.match(text, end) or JOINT.match(text[max(0, start - 4):start][::-1])
     octets = [p for p in re.split(r"[^0-9]+", span) if p]
-    return ("bias", "shape=" + shape[:40], f"digits={min(len(digits), 20)}",
-            f"at={'@' in span}", f"letters={'a' in shape}",
+    return ("bias", "shape=" + shape[:40], f"digits={'@' in span or min(len(digits), 20)}",
+            f"at={'@' in span}", f"cut={bool(cut)}", f"letters={'a' in shape}",
+            f"address={_address_form(span)[:40]} cut={bool(cut)}",
             f"card={len(digits) >= 16 and luhn(digits)}",
             f"octets={len(octets) == 4 and all(len(p) < 4 and int(p) < 256 for p in octets)}",
             "left=" + ("edge" if not start else "word" if text[start - 1].isalnum() else "gap"),
@@ -206,6 +226,10 @@ def training_examples(text: str) -> list[tuple[str, list[tuple[int, int, int]]]]
         for old, new in (("", ""), *RESPELLED[KINDS[kind]]):
             value = text[start:end].replace(old, new) if old else text[start:end]
             found.append((left + value + right, [(kind, len(left), len(left) + len(value))]))
+        if KINDS[kind] == "email":  # a name at one word is no address
+            name, domain = text[start:end].split("@")
+            sign = (" @ ", " @")[len(name) % 2]
+            found.append((left + name + sign + domain.split(".")[0] + right, []))
     return found + [(text[a:b], []) for a, b in windows(text, spans)]
 
 

@@ -56,6 +56,24 @@ def test_learned_spans(spark, odd_docs):
     assert one.select(pii.redacted(F.col("text"), model)).first()[0] == "mail <EMAIL> now"
 
 
+def _taught(texts):
+    """A function that lists the values found in a text by a model of these texts' patterns."""
+    examples = dict.fromkeys((t, tuple(s)) for text in texts for t, s in pii.training_examples(text))
+    model = pii.SpanModel().learn([(t, list(s)) for t, s in examples])
+    return lambda text: [(pii.KINDS[k], text[s:e]) for k, s, e, _ in pii.find_spans(text, model)]
+
+
+def test_long_respelled_addresses_are_found_whole():
+    # Made-up addresses.
+    found = _taught([f"please write to a.b{i}@mail{i}.example.org about the other thing"
+                     for i in range(40)])
+    for value in ("jonathan.smithson @ mail.example.org",
+                  "jonathan . smithson @ mail . example . org", "jo.smith7 @ mail3.example.org"):
+        assert found(f"you could ask {value} about it") == [("email", value)]
+    for text in ("see you @ home at 5", "we got 3 @ 20 each", "please follow @someone there"):
+        assert found(text) == []
+
+
 def test_no_examples_no_learned_spans(spark):
     model = pii.fit_spans(spark.createDataFrame([(None,)], "text string"))
     assert pii.find_spans("call 1 (555) 010-2345", model) == []
