@@ -29,6 +29,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LETTERS = re.compile(r"[^\W\d_]+")
 DIGITS = re.compile(r"[^0-9]")
+NUMBER = re.compile(r"[0-9]+")
 
 TRIGGER = re.compile(r"[0-9@]+")
 TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^\sA-Za-z0-9]")
@@ -46,6 +47,8 @@ RESPELLED = {
     "card": ((" ", "."), ("-", "."), ("", "")),
     "phone": (("+", ""), ("+", "00"), ("-", "/")),
 }
+# Four numbers written like this are lists, scores or times, not addresses.
+NOT_IP = ("{}, {}, {}, {}", "{} {} {} {}", "{}-{}, {}-{}")
 
 
 def luhn(digits: str) -> bool:
@@ -81,8 +84,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 def windows(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
     """Stretches with digits or at-signs that no span covers, with all tokens a span may take in.
 
-    Only those that can hold a candidate span: one with an at-sign, or enough digits in a row of
-    tokens without letters.
+    Only those that can hold a candidate span: one with an at-sign, or seven digits or four numbers
+    in a row of tokens without letters.
     """
     mirrored = None
     cover = iter(sorted((s, e) for _, s, e in spans))
@@ -102,8 +105,8 @@ def windows(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int
         else:
             result.append((start, high))
     return [(a, b) for a, b in result
-            if "@" in text[a:b] or any(len(DIGITS.sub("", part)) >= 7
-                                       for part in LETTERS.split(text[a:b]))]
+            if "@" in text[a:b] or any(len(n) >= 4 or sum(map(len, n)) >= 7 for n in
+                                       map(NUMBER.findall, LETTERS.split(text[a:b])))]
 
 
 def _address_form(span: str) -> str:
@@ -117,18 +120,20 @@ def span_features(text: str, start: int, end: int) -> tuple[str, ...] | None:
     """Features of a whole candidate span; None if it cannot be personal data."""
     span = text[start:end]
     digits = DIGITS.sub("", span)
-    if "@" not in span and (len(digits) < 7 or LETTERS.search(span)):
+    numbers = NUMBER.findall(span)
+    octets = len(numbers) == 4 and all(len(n) < 4 and int(n) < 256 for n in numbers)
+    if "@" not in span and (len(digits) < 7 and not octets or LETTERS.search(span)):
         return None
+    signs = {s.strip() for s in NUMBER.split(span)[1:-1]} if octets else {"none"}
     shape = span
     for run, sign in RUNS:
         shape = run.sub(sign, shape)
     cut = JOINT.match(text, end) or JOINT.match(text[max(0, start - 4):start][::-1])
-    octets = [p for p in re.split(r"[^0-9]+", span) if p]
     return ("bias", "shape=" + shape[:40], f"digits={'@' in span or min(len(digits), 20)}",
             f"at={'@' in span}", f"cut={bool(cut)}", f"letters={'a' in shape}",
             f"address={_address_form(span)[:40]} cut={bool(cut)}",
             f"card={len(digits) >= 16 and luhn(digits)}",
-            f"octets={len(octets) == 4 and all(len(p) < 4 and int(p) < 256 for p in octets)}",
+            "octets=" + (signs.pop() if len(signs) == 1 else "mixed"),
             "left=" + ("edge" if not start else "word" if text[start - 1].isalnum() else "gap"),
             "right=" + ("edge" if end == len(text) else "word" if text[end].isalnum() else "gap"))
 
@@ -230,6 +235,10 @@ def training_examples(text: str) -> list[tuple[str, list[tuple[int, int, int]]]]
             name, domain = text[start:end].split("@")
             sign = (" @ ", " @")[len(name) % 2]
             found.append((left + name + sign + domain.split(".")[0] + right, []))
+        if KINDS[kind] == "ip":
+            numbers = text[start:end].split(".")
+            form = NOT_IP[int(numbers[-1]) % len(NOT_IP)]
+            found.append((left + form.format(*numbers) + right, []))
     return found + [(text[a:b], []) for a, b in windows(text, spans)]
 
 

@@ -74,6 +74,14 @@ def test_long_respelled_addresses_are_found_whole():
         assert found(text) == []
 
 
+def test_short_respelled_ip_addresses_are_found():
+    found = _taught([f"the host at 10.{i}.{5 * i}.{i % 10} did not answer" for i in range(40)])
+    for value in ("10 . 0 . 0 . 1", "8-8-8-8"):
+        assert found(f"we think {value} is down") == [("ip", value)]
+    for value in ("1, 2, 3, 4", "1 2 3 4 5 6", "2-1, 3-2", "10:30, 11:45", "300-1-1-1"):
+        assert found(f"we think {value} is right") == []
+
+
 def test_no_examples_no_learned_spans(spark):
     model = pii.fit_spans(spark.createDataFrame([(None,)], "text string"))
     assert pii.find_spans("call 1 (555) 010-2345", model) == []
