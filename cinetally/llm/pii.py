@@ -14,7 +14,7 @@ import re
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,7 +113,7 @@ def _address_form(span: str) -> str:
     """How an address is spelled, whatever its length: its signs, and if its domain has parts."""
     name, at, domain = span.rpartition("@")
     return JOINED.sub("a", name) + at + JOINED.sub(
-        lambda m: "a.a" if JOINT.search(m.group()) else "a", domain) if at else "none"
+        lambda m: "a.a" if JOINT.search(m.group()) else "a", domain)
 
 
 def span_features(text: str, start: int, end: int) -> tuple[str, ...] | None:
@@ -129,13 +129,14 @@ def span_features(text: str, start: int, end: int) -> tuple[str, ...] | None:
     for run, sign in RUNS:
         shape = run.sub(sign, shape)
     cut = JOINT.match(text, end) or JOINT.match(text[max(0, start - 4):start][::-1])
-    return ("bias", "shape=" + shape[:40], f"digits={'@' in span or min(len(digits), 20)}",
-            f"at={'@' in span}", f"cut={bool(cut)}", f"letters={'a' in shape}",
-            f"address={_address_form(span)[:40]} cut={bool(cut)}",
+    around = ("shape=" + shape[:40],
+              "left=" + ("edge" if not start else "word" if text[start - 1].isalnum() else "gap"),
+              "right=" + ("edge" if end == len(text) else "word" if text[end].isalnum() else "gap"))
+    if "@" in span:
+        return (*around, f"address={_address_form(span)[:40]} cut={bool(cut)}")
+    return (*around, "bias", f"digits={min(len(digits), 20)}", f"cut={bool(cut)}",
             f"card={len(digits) >= 16 and luhn(digits)}",
-            "octets=" + (signs.pop() if len(signs) == 1 else "mixed"),
-            "left=" + ("edge" if not start else "word" if text[start - 1].isalnum() else "gap"),
-            "right=" + ("edge" if end == len(text) else "word" if text[end].isalnum() else "gap"))
+            "octets=" + (signs.pop() if len(signs) == 1 else "mixed"))
 
 
 def _lattice(text: str, low: int, high: int):
@@ -221,8 +222,11 @@ class SpanModel:
         return total
 
 
-def training_examples(text: str) -> list[tuple[str, list[tuple[int, int, int]]]]:
-    """Short stretches around pattern matches, as written and respelled, and around others."""
+def training_examples(text: str) -> list[tuple[int, str, list[tuple[int, int, int]]]]:
+    """(kind, stretch, spans) around pattern matches, as written and respelled, and around others.
+
+    The kind is that of the match, also for a lookalike without spans; -1 stands for others.
+    """
     spans, found = pattern_spans(text), []
     for kind, start, end in spans:
         left, right = text[max(0, start - 20):start], text[end:end + 20]
@@ -230,20 +234,24 @@ def training_examples(text: str) -> list[tuple[str, list[tuple[int, int, int]]]]
             continue
         for old, new in (("", ""), *RESPELLED[KINDS[kind]]):
             value = text[start:end].replace(old, new) if old else text[start:end]
-            found.append((left + value + right, [(kind, len(left), len(left) + len(value))]))
+            found.append((kind, left + value + right,
+                          [(kind, len(left), len(left) + len(value))]))
         if KINDS[kind] == "email":  # a name at one word is no address
             name, domain = text[start:end].split("@")
             sign = (" @ ", " @")[len(name) % 2]
-            found.append((left + name + sign + domain.split(".")[0] + right, []))
+            found.append((kind, left + name + sign + domain.split(".")[0] + right, []))
         if KINDS[kind] == "ip":
             numbers = text[start:end].split(".")
             form = NOT_IP[int(numbers[-1]) % len(NOT_IP)]
-            found.append((left + form.format(*numbers) + right, []))
-    return found + [(text[a:b], []) for a, b in windows(text, spans)]
+            found.append((kind, left + form.format(*numbers) + right, []))
+    return found + [(-1, text[a:b], []) for a, b in windows(text, spans)]
 
 
 def fit_spans(docs: DataFrame, sample_rows: int = 20_000, examples: int = 600) -> SpanModel:
-    """Learn from at most ``examples`` stretches of about ``sample_rows`` texts."""
+    """Learn from at most ``examples`` stretches of about ``sample_rows`` texts.
+
+    They are all different, and the kinds take turns, so that no common passage crowds out others.
+    """
     texts = docs.where("text is not null").select("text")
     share = min(1.0, sample_rows / max(texts.count(), 1))
 
@@ -251,12 +259,15 @@ def fit_spans(docs: DataFrame, sample_rows: int = 20_000, examples: int = 600) -
         for batch in batches:
             rows = [e for t in batch["text"].to_pylist() for e in training_examples(t)]
             yield pa.RecordBatch.from_pylist(
-                [{"text": t, "spans": [list(s) for s in g]} for t, g in rows],
-                pa.schema([("text", pa.string()), ("spans", pa.list_(pa.list_(pa.int32())))]))
+                [{"kind": k, "text": t, "spans": [list(s) for s in g]} for k, t, g in rows],
+                pa.schema([("kind", pa.int32()), ("text", pa.string()),
+                           ("spans", pa.list_(pa.list_(pa.int32())))]))
 
+    order = Window.partitionBy("kind").orderBy(F.xxhash64("text"), "text", "spans")
     rows = (texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-            .mapInArrow(cut, "text string, spans array<array<int>>")
-            .orderBy(F.xxhash64("text"), "text").limit(examples).collect())
+            .mapInArrow(cut, "kind int, text string, spans array<array<int>>").distinct()
+            .withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= examples)
+            .orderBy("turn", "kind").limit(examples).collect())
     return SpanModel().learn([(r["text"], [tuple(s) for s in r["spans"]]) for r in rows])
 
 

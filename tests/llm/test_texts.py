@@ -58,7 +58,8 @@ def test_learned_spans(spark, odd_docs):
 
 def _taught(texts):
     """A function that lists the values found in a text by a model of these texts' patterns."""
-    examples = dict.fromkeys((t, tuple(s)) for text in texts for t, s in pii.training_examples(text))
+    examples = dict.fromkeys((t, tuple(s)) for text in texts
+                             for _, t, s in pii.training_examples(text))
     model = pii.SpanModel().learn([(t, list(s)) for t, s in examples])
     return lambda text: [(pii.KINDS[k], text[s:e]) for k, s, e, _ in pii.find_spans(text, model)]
 
@@ -82,6 +83,20 @@ def test_short_respelled_ip_addresses_are_found():
         assert found(f"we think {value} is right") == []
 
 
+def test_examples_differ_and_show_all_kinds(spark, monkeypatch):
+    # Made-up values; one passage stands in most texts.
+    gap = " and then there was nothing else to say about "
+    shared = gap.join(("", "a1@mail.org", "b2@mail.org", "c3@mail.org", ""))
+    own = [gap.join(("", f"+1 (555) 010-{1000 + i}", f"10.0.{i}.7", "4111 1111 1111 1111", ""))
+           for i in range(10)]
+    docs = spark.createDataFrame([(f"{shared} x{i}x",) for i in range(300)] + [(t,) for t in own],
+                                 "text string")
+    monkeypatch.setattr(pii.SpanModel, "learn", lambda self, examples: examples)
+    examples = pii.fit_spans(docs, examples=40)
+    assert len({(t, tuple(s)) for t, s in examples}) == len(examples) == 40
+    assert {s[0][0] for _, s in examples if s} == {0, 1, 2, 3}
+
+
 def test_no_examples_no_learned_spans(spark):
     model = pii.fit_spans(spark.createDataFrame([(None,)], "text string"))
     assert pii.find_spans("call 1 (555) 010-2345", model) == []
