@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.llm import bpe, languages, lines, packing, pii, quality, scoring, simhash, vectors
+from cinetally.llm import archives, bpe, codes, languages, lines, packing, pii, quality, scoring, \
+    search, simhash, vectors
 from cinetally.llm.staging import staged
+from cinetally.session import scratch_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -113,3 +115,25 @@ def encoded_documents(spark: SparkSession, data_dir: str,
         F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256)
         .alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("tokens"), ranks), 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives that hold each payload once, as read back from them."""
+    path = f"{scratch_dir(spark, 'archives')}/warc"
+    archives.write_archives(_table(spark, data_dir, "pages"), path)
+    return archives.resolved(archives.read_archives(spark, path))
+
+
+def coded_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's compact code, with its error and that of all vectors with its label."""
+    coded, books = codes.quantise(_table(spark, data_dir, "embeddings"))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0")))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(code, "").alias("code"), "error", "label_error",
+        F.lit(codes.codebook_digest(books)).alias("codebooks_sha256"))
