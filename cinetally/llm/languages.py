@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinetally.llm.staging import sampled
+
 DIMENSIONS = 512
 UNKNOWN = "und"
 CHUNK_CHARS = 2_000_000
+CHUNK_TEXTS = 1000
 BLOCK_GRAMS = 16_384
 
 
@@ -68,10 +71,10 @@ def bundle(texts: list[str], dimensions: int = DIMENSIONS) -> np.ndarray:
 
 
 def _chunks(texts: list[str]):
-    """Runs of texts of bounded total length; a longer text is a run of its own."""
+    """Runs of so many texts, and of bounded total length; a longer text is a run of its own."""
     start = size = 0
     for i, text in enumerate(texts):
-        if i > start and size + len(text) > CHUNK_CHARS:
+        if i > start and (size + len(text) > CHUNK_CHARS or i - start == CHUNK_TEXTS):
             yield texts[start:i]
             start, size = i, 0
         size += len(text)
@@ -86,14 +89,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def learn_prototypes(labelled: DataFrame, sample_rows: int = 20_000) -> dict[str, np.ndarray]:
     """One vector per language from (text, lang) rows; null texts or languages are left out.
 
-    Learning reads a sample of about ``sample_rows`` rows, chosen by a hash of the text; this
-    bound also limits the partial sums that reach the driver.
+    Learning reads a sample of about ``sample_rows`` rows, chosen by a hash of the text, and takes
+    equal rows once; this bound also limits the partial sums that reach the driver.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    total = max(labelled.count(), 1)
-    parts = 1_000_000
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(parts))
-                            < int(min(1.0, sample_rows / total) * parts))
+    sample = sampled(labelled, "text", sample_rows).distinct()
 
     def sums(batches):
         for batch in batches:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinetally.llm.staging import sampled
 from cinetally.llm.workers import column_function
 
 KINDS = ("email", "ip", "card", "phone")
@@ -57,6 +58,12 @@ def luhn(digits: str) -> bool:
     return (total + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])) % 10 == 0
 
 
+def _octet(number: str) -> bool:
+    """Whether digits, however many zeros they begin with, are at most 255."""
+    value = number.lstrip("0")
+    return len(value) < 4 and int(value or 0) < 256
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of every pattern match, by kind and start."""
     found, done, at = [], 0, text.find("@")
@@ -71,7 +78,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
             done = max(done, at + 1)
         at = text.find("@", max(done, at + 1))
     found += [(1, *m.span()) for m in IP.finditer(text)
-              if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.group().split("."))]
+              if all(_octet(p) for p in m.group().split("."))]
     for m in CARD.finditer(text):
         digits = DIGITS.sub("", m.group())
         if 16 <= len(digits) <= 19 and luhn(digits):
@@ -242,7 +249,7 @@ def training_examples(text: str) -> list[tuple[int, str, list[tuple[int, int, in
             found.append((kind, left + name + sign + domain.split(".")[0] + right, []))
         if KINDS[kind] == "ip":
             numbers = text[start:end].split(".")
-            form = NOT_IP[int(numbers[-1]) % len(NOT_IP)]
+            form = NOT_IP[int(numbers[-1][-3:]) % len(NOT_IP)]
             found.append((kind, left + form.format(*numbers) + right, []))
     return found + [(-1, text[a:b], []) for a, b in windows(text, spans)]
 
@@ -253,7 +260,6 @@ def fit_spans(docs: DataFrame, sample_rows: int = 20_000, examples: int = 600) -
     They are all different, and the kinds take turns, so that no common passage crowds out others.
     """
     texts = docs.where("text is not null").select("text")
-    share = min(1.0, sample_rows / max(texts.count(), 1))
 
     def cut(batches):
         for batch in batches:
@@ -264,7 +270,7 @@ def fit_spans(docs: DataFrame, sample_rows: int = 20_000, examples: int = 600) -
                            ("spans", pa.list_(pa.list_(pa.int32())))]))
 
     order = Window.partitionBy("kind").orderBy(F.xxhash64("text"), "text", "spans")
-    rows = (texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = (sampled(texts, "text", sample_rows)
             .mapInArrow(cut, "kind int, text string, spans array<array<int>>").distinct()
             .withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= examples)
             .orderBy("turn", "kind").limit(examples).collect())

@@ -2,9 +2,11 @@
 
 Words are sent to shards by hash, together with the word before them. A shard counts its words
 over the training texts and builds a trie: words on the upper level, and below each word the words
-seen before it. Both levels are monotone, so they are stored in Elias-Fano form, with quantised
-smoothed probabilities, in memory-mapped files. The shard then looks up all its word pairs and
-returns one partial sum per text.
+seen before it. The upper level points to where each word's range of the lower level begins. In the
+lower level, each number counts on from the last one of the range before. So both are monotone, and
+are stored in Elias-Fano form, with quantised smoothed probabilities, in memory-mapped files. The
+shard then looks up all its word pairs, each in its word's range only, and returns one partial sum
+per text.
 
 The probability of w after v is (c(v, w) + m(v) * p(w)) / (c(v) + m(v)), with p(w) from single
 words and m(v) from how frequent v is. Its logarithm is a term known where w is counted minus a
@@ -30,7 +32,7 @@ CHUNK_CHARS = 8_000_000
 # There are fewer than FREQUENT_PARTS such words, whatever the input's size.
 FREQUENT_PARTS = 1 << 18
 RARE_WEIGHT = 30.0
-PAIR_BITS = 40  # of a previous word's hash and class, told apart per word
+CODE_BITS = 40  # of a previous word's hash and class, told apart per word
 CLASS_BITS = 5
 STEP = 1 / 4096  # of stored logarithms
 
@@ -50,10 +52,25 @@ class EliasFano:
                                        (np.uint64, 64)) if self.low_bits <= b)
         self.low = mapped((values & mask).astype(low_type), folder, name + "-low")
         self.bits = mapped(np.packbits(bits), folder, name + "-high")
-        zeros = 64 - bits.reshape(-1, 64).sum(axis=1)
-        self.zeros = np.concatenate(([0], np.cumsum(zeros)))
+        ones = np.concatenate(([0], np.cumsum(bits.reshape(-1, 64).sum(axis=1))))
+        self.ones, self.zeros = ones, 64 * np.arange(len(ones)) - ones
         self.mask = mask
 
+    def at(self, index: np.ndarray) -> np.ndarray:
+        """The values at these positions."""
+        word = np.searchsorted(self.ones, index, side="right") - 1
+        left, place = index - self.ones[word], word * 64  # the value's one bit is the left-th here
+        for byte in range(8):
+            ones = np.bitwise_count(self.bits[place // 8])
+            skip = (left >= ones) & (place == word * 64 + byte * 8) & (byte < 7)
+            left, place = left - np.where(skip, ones, 0), place + np.where(skip, 8, 0)
+        own, open_ = self.bits[place // 8], np.ones(len(index), bool)
+        for bit in range(8):
+            one = (own >> (7 - bit)) & 1 > 0
+            open_ &= ~(one & (left == 0))
+            left, place = left - (open_ & one), place + open_
+        return (place - index).astype(np.uint64) << self.low_bits | self.low[index]
+
     def _before(self, high: np.ndarray) -> np.ndarray:
         """How many values have a high part below ``high``: the place of the high-th zero."""
         word = np.searchsorted(self.zeros, high, side="left") - 1
@@ -72,8 +89,12 @@ class EliasFano:
             place = place + more
         return np.where(high > 0, place - high, 0)
 
-    def find(self, wanted: np.ndarray) -> np.ndarray:
-        """Positions of values, or -1 where they are missing: the successor of each, compared."""
+    def find(self, wanted: np.ndarray, start: np.ndarray | int = 0,
+             stop: np.ndarray | int | None = None) -> np.ndarray:
+        """Positions of values, or -1 where they are missing: the successor of each, compared.
+
+        Only positions from ``start`` to before ``stop`` are searched.
+        """
         if not self.n:
             return np.full(len(wanted), -1)
         high = (wanted >> self.low_bits).astype(np.int64)
@@ -82,7 +103,8 @@ class EliasFano:
         low = wanted & self.mask
         first = self._before(np.where(inside, high, 0))
         last = self._before(np.where(inside, high + 1, 0))
-        last = np.where(inside, np.minimum(last, self.n), first)
+        last = np.where(inside, np.minimum(last, self.n if stop is None else stop), first)
+        first = np.minimum(np.maximum(first, start), last)
         end = last.copy()
         while (open_ := first < last).any():
             middle = (first + last) // 2
@@ -102,19 +124,36 @@ def mapped(values: np.ndarray, folder: str, name: str) -> np.ndarray:
 
 
 class Trie:
-    """Words, and below each the words before it, with quantised logarithms."""
+    """Words 0 to n - 1, and below each the codes of words before it, with quantised logarithms.
 
-    def __init__(self, words: np.ndarray, pairs: np.ndarray, logs: np.ndarray, folder: str):
-        self.words = EliasFano(words, folder, "words")
-        self.pairs = EliasFano(pairs, folder, "pairs")
+    The pairs (word, code) come sorted and once each, their codes as places in ``codes``.
+    """
+
+    def __init__(self, n: int, codes: np.ndarray, word: np.ndarray, place: np.ndarray,
+                 logs: np.ndarray, folder: str):
+        starts = np.concatenate(([0], np.cumsum(np.bincount(word, minlength=n))))
+        self.pointers = EliasFano(starts.astype(np.uint64), folder, "pointers")
+        self.codes = EliasFano(codes, folder, "codes")
+        ends = starts[1:][np.diff(starts) > 0]
+        used = np.cumsum(place[ends - 1] + 1)  # numbers that each range and those before take up
+        base = np.repeat(np.concatenate(([0], used[:-1])), np.diff(np.concatenate(([0], ends)))) \
+            if len(ends) else np.zeros(0, np.int64)
+        self.before = EliasFano((place + 1 + base).astype(np.uint64), folder, "before")
         self.logs = mapped(np.round(logs / STEP).astype(np.int32), folder, "logs")
 
-    def find(self, word: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Stored logarithms of the pairs; NaN for pairs never seen."""
-        at = self.pairs.find((word.astype(np.uint64) << np.uint64(PAIR_BITS)) | before)
-        if not self.pairs.n:
-            return np.full(len(at), np.nan)
-        return np.where(at < 0, np.nan, self.logs[np.maximum(at, 0)] * STEP)
+    def find(self, word: np.ndarray, times: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Stored logarithms of pairs, NaN for pairs never seen.
+
+        Each word belongs to the next so many codes in ``before``.
+        """
+        if not self.before.n:
+            return np.full(len(before), np.nan)
+        start, stop = (self.pointers.at(word + i).astype(np.int64) for i in (0, 1))
+        base = np.where(start > 0, self.before.at(np.maximum(start - 1, 0)), np.uint64(0))
+        start, stop, base = (np.repeat(x, times) for x in (start, stop, base))
+        place = self.codes.find(before)
+        at = self.before.find((place + 1).astype(np.uint64) + base, start, stop)
+        return np.where((place < 0) | (at < 0), np.nan, self.logs[np.maximum(at, 0)] * STEP)
 
 
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -198,8 +237,8 @@ def _send(corpus: Corpus):
                 owner = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
                 at = corpus.look_up(words)
                 kind = np.where(at >= 0, corpus.classes(corpus.n[at]) if len(corpus.n) else 0, 0)
-                code = (words >> np.uint64(64 - PAIR_BITS + CLASS_BITS)
-                        | kind.astype(np.uint64) << np.uint64(PAIR_BITS - CLASS_BITS))
+                code = (words >> np.uint64(64 - CODE_BITS + CLASS_BITS)
+                        | kind.astype(np.uint64) << np.uint64(CODE_BITS - CLASS_BITS))
                 before = np.roll(code, 1)  # the first word follows an END, as its text begins
                 before[0] = code[-1]
                 wide = (at >= 0) & corpus.spread[at] if len(corpus.n) else at >= 0
@@ -220,7 +259,7 @@ def _send(corpus: Corpus):
                         rows.append((s, first, train, ids if names else None, distinct.tobytes(),
                                      n.astype(np.uint32).tobytes(), owner[own].tobytes(),
                                      np.ascontiguousarray(before[own].view(np.uint8).reshape(-1, 8)
-                                                          [:, :PAIR_BITS // 8]).tobytes()))
+                                                          [:, :CODE_BITS // 8]).tobytes()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(zip(*rows), FIELDS)], schema=FIELDS)
     return run
@@ -234,11 +273,8 @@ def _pack_ids(ids: pa.Array) -> bytes:
 def _score(corpus: Corpus):
     """One shard's packed rows to partial sums per text, one packed row per chunk."""
     def run(batches):
-        shards: dict[int, list] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                shards.setdefault(row["shard"], []).append(row)
-        for rows in shards.values():
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        if rows:
             yield from score_shard(rows)
 
     def score_shard(rows):
@@ -246,36 +282,38 @@ def _score(corpus: Corpus):
         sizes = [np.frombuffer(r["sizes"], np.uint32) for r in rows]
         owner = [np.frombuffer(r["texts"], np.uint32) for r in rows]
         words = np.unique(np.concatenate(distinct))
-        word = [np.repeat(np.searchsorted(words, d), n) for d, n in zip(distinct, sizes)]
+        place = [np.searchsorted(words, d) for d in distinct]
+        word = [np.repeat(p, n) for p, n in zip(place, sizes)]
         train = [np.unpackbits(np.frombuffer(r["train"], np.uint8)).astype(bool) for r in rows]
-        keys = []
+        codes = []
         for r, w in zip(rows, word):
             wide = np.zeros((len(w), 8), np.uint8)
-            wide[:, :PAIR_BITS // 8] = np.frombuffer(r["before"], np.uint8).reshape(
-                len(w), PAIR_BITS // 8)
-            keys.append(wide.view(np.uint64).ravel() | w.astype(np.uint64) << np.uint64(PAIR_BITS))
+            wide[:, :CODE_BITS // 8] = np.frombuffer(r["before"], np.uint8).reshape(
+                len(w), CODE_BITS // 8)
+            codes.append(wide.view(np.uint64).ravel())
         learned = [t[o] for t, o in zip(train, owner)]
-        n = np.bincount(np.concatenate([w[t] for w, t in zip(word, learned)]),
-                        minlength=len(words))
+        words_learned = np.concatenate([w[t] for w, t in zip(word, learned)])
+        n = np.bincount(words_learned, minlength=len(words))
         at = corpus.look_up(words)
         if len(corpus.n):
             n = np.where(at >= 0, corpus.n[at], n)  # spread words are counted elsewhere too
         single = (n + 1) / (corpus.tokens + corpus.distinct + 1)
         base, context = np.log10(single), np.log10(n + corpus.weight(corpus.classes(n)))
-        class_shift, pair_mask = np.uint64(PAIR_BITS - CLASS_BITS), np.uint64((1 << PAIR_BITS) - 1)
-        class_mask = np.uint64((1 << CLASS_BITS) - 1)
 
-        def unseen(key):  # m(v) * p(w)
-            return (corpus.weight(key >> class_shift & class_mask)
-                    * single[(key >> np.uint64(PAIR_BITS)).astype(np.int64)])
+        def unseen(w, code):  # m(v) * p(w)
+            return corpus.weight(code >> np.uint64(CODE_BITS - CLASS_BITS)) * single[w]
 
-        pairs, seen = np.unique(np.concatenate([k[t] for k, t in zip(keys, learned)]),
-                                return_counts=True)
+        known, code_at = np.unique(np.concatenate([c[t] for c, t in zip(codes, learned)]),
+                                   return_inverse=True)
+        # A task can't hold 2 ** 32 words or codes, so both fit into one number.
+        pairs, seen = np.unique(words_learned << 32 | code_at, return_counts=True)
+        first, second = pairs >> 32, pairs & 0xFFFFFFFF
         with tempfile.TemporaryDirectory() as folder:
-            trie = Trie(words, pairs, np.log10(seen + unseen(pairs)), folder)
-            for r, w, key, o in zip(rows, word, keys, owner):
-                logs = trie.find(w, key & pair_mask)
-                logs = np.where(np.isnan(logs), np.log10(unseen(key)), logs) - context[w]
+            trie = Trie(len(words), known, first, second,
+                        np.log10(seen + unseen(first, known[second])), folder)
+            for r, p, times, w, code, o in zip(rows, place, sizes, word, codes, owner):
+                logs = trie.find(p, times, code)
+                logs = np.where(np.isnan(logs), np.log10(unseen(w, code)), logs) - context[w]
                 total = np.stack([np.bincount(o, x) for x in (None, n[w] > 0, base[w], logs)])
                 texts = np.flatnonzero(total[0])
                 yield pa.RecordBatch.from_arrays(
@@ -321,7 +359,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     corpus = Corpus(counts, shards)
     sent = (docs.withColumn("row", F.monotonically_increasing_id())
             .mapInArrow(_send(corpus), FIELDS_SQL))
-    parts = sent.repartition(shards, "shard").mapInArrow(
+    parts = sent.repartitionById(shards, F.col("shard")).mapInArrow(
         _score(corpus), "first long, doc_ids binary, texts binary, sums binary")
     return parts.repartition("first").mapInArrow(
         _add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double"

@@ -1,6 +1,7 @@
-"""Written intermediate tables, shared by operators that read a result more than once."""
+"""Written intermediate tables and samples of rows, shared by the operators."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cinetally.session import scratch_dir
 
@@ -13,3 +14,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = f"{scratch_dir(df.sparkSession, name)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hash_limit(rows: int, total: int) -> int:
+    """The 64-bit hashes up to this one are about ``rows`` in ``total`` of all."""
+    return rows * 2 ** 64 // max(total, rows) - 2 ** 63 - 1
+
+
+def sampled(df: DataFrame, column: str, rows: int) -> DataFrame:
+    """About so many rows, chosen by a hash of ``column``: the same ones in every run."""
+    return df.where(F.xxhash64(column) <= F.lit(hash_limit(rows, df.count())))

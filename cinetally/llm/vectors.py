@@ -4,6 +4,9 @@ Each vector is described by its nearest reference points, in order. It is entere
 list for every pair of them, so two vectors that meet in a list share at least two pivots. Pairs
 that meet are verified by their exact cosine. A list is one matrix product, and long lists are
 split into tiles. A pair that meets in several lists counts in the one with the least pivots.
+
+Larger tables get more reference points, so lists stay as short. To find as many pairs then, vectors
+are described by a few more points.
 """
 
 from __future__ import annotations
@@ -19,11 +22,22 @@ from pyspark.sql import types as T
 from cinetally.llm.components import connected_components, least_labels
 from cinetally.llm.staging import staged
 
-PIVOTS = 128
-NEAREST = 6
+LEAST_PIVOTS = 128
+LIST_ROWS = 200  # rows of a list, on average
 TILE_ROWS = 2048
 
 
+def index_size(rows: int) -> tuple[int, int]:
+    """How many reference points, and how many of them describe a vector.
+
+    At a cosine of 0.9, over 97 % of pairs of 64 components share two points at any of these sizes.
+    """
+    pivots, nearest = LEAST_PIVOTS, 6
+    while rows * nearest * (nearest - 1) > LIST_ROWS * pivots * (pivots - 1):
+        pivots, nearest = 2 * pivots, nearest + 1
+    return pivots, nearest
+
+
 @lru_cache(maxsize=16)
 def reference_points(dimensions: int, pivots: int) -> np.ndarray:
     """Fixed random directions."""
@@ -71,7 +85,7 @@ def _verify(threshold: float, pivots: int):
                 yield from links(part, int(size[a]), int(low[a]), int(high[a]))
 
     def links(part, size, low, high):
-        ids, weight, side = (part[k].to_numpy() for k in ("vec_id", "copies", "side"))
+        ids, weight, side = (part[k].to_numpy() for k in ("node", "copies", "side"))
         own = part["embedding"].combine_chunks().flatten().to_numpy().astype(float)
         own = own.reshape(-1, size)
         own = own / np.linalg.norm(own, axis=1, keepdims=True)
@@ -82,13 +96,14 @@ def _verify(threshold: float, pivots: int):
         for i in range(0, len(ids), TILE_ROWS):
             rows = slice(i, i + TILE_ROWS)
             near = own[rows] @ own.T >= threshold
-            for w in range(words):
-                near &= (meets[rows, None, w] & meets[None, :, w]) == both[0, w]
             if side.any():  # a tile of two different parts: only pairs across
                 near &= side[rows, None] != side[None, :]
             x, y = np.nonzero(near)
             x += i
             x, y = x[x != y], y[x != y]
+            for w in range(words):
+                first = (meets[x, w] & meets[y, w]) == both[0, w]
+                x, y = x[first], y[first]
             count += np.bincount(x, weight[y], len(ids)).astype(np.int64)
             left.append(x)
             right.append(y)
@@ -102,51 +117,53 @@ def _verify(threshold: float, pivots: int):
     return run
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.9, pivots: int = PIVOTS,
-                 nearest: int = NEAREST) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = 0.9, pivots: int | None = None,
+                 nearest: int | None = None) -> DataFrame:
     """One row per row of (vec_id, embedding): vec_id, n_links, component_id and kept.
 
     Null and zero vectors, and those with null or non-finite components, link with nothing, as do
     vectors of different lengths. Equal vectors are compared once and counted as often as they
-    occur. A null vec_id never names a component.
+    occur. Rows with a null or reused vec_id are compared like all others; a null vec_id never names
+    a component.
     """
     vectors = staged(vectors.select("vec_id", "embedding"), "vectors")
+    usual = index_size(vectors.count())
+    pivots, nearest = pivots or usual[0], nearest or usual[1]
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
                       & (F.abs(x) < float("inf")))
-    valid = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(
-        finite & F.exists("embedding", lambda x: x != 0), F.lit(False)))
-    classes = staged(valid.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"),
-                                                    F.count("*").alias("copies"))
-                     .withColumn("near", nearest_pivots(F.col("embedding"), pivots, nearest)),
-                     "classes")
+    comparable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
+    classes = staged(vectors.where(comparable).groupBy("embedding").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("near", nearest_pivots(F.col("embedding"), pivots, nearest)), "classes")
     pairs = F.array(*[F.struct(F.least(F.get("near", i), F.get("near", j)).alias("low"),
                                F.greatest(F.get("near", i), F.get("near", j)).alias("high"))
                       for i in range(nearest) for j in range(i)])
+    columns = ["node", "copies", "near", "embedding", "size", "low", "high"]
     entries = classes.select("*", F.size("embedding").alias("size"), F.explode(pairs).alias("p")
-                             ).select("vec_id", "copies", "near", "embedding", "size", "p.*")
+                             ).select("*", "p.*").select(columns)
     long = (entries.groupBy("size", "low", "high").count().where(F.col("count") > TILE_ROWS)
             .withColumn("parts", F.ceil(F.col("count") / TILE_ROWS).cast("int")).drop("count"))
-    part = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     tiles = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
         (F.least("part", other) * F.col("parts") + F.greatest("part", other)).alias("tile"),
         F.when(other == F.col("part"), 0).when(F.col("part") < other, 1).otherwise(2)
         .alias("side")))
     entries = (entries.join(long, ["size", "low", "high"], "left")
                .withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("part", part)
-               .select("vec_id", "copies", "near", "embedding", "size", "low", "high",
-                       F.explode(tiles).alias("t"))
-               .select("vec_id", "copies", "near", "embedding", "size", "low", "high", "t.*"))
+               .select(*columns, F.explode(tiles).alias("t")).select(*columns, "t.*"))
     found = staged(entries.repartition("size", "low", "high", "tile")
                    .mapInArrow(_verify(threshold, pivots), "a long, b long, n long"), "found")
-    counts = found.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
-    groups = connected_components(found.select("a", "b")).withColumnRenamed("node", "first")
-    named = (classes.select("embedding", F.col("vec_id").alias("first"), "copies")
-             .join(counts, "first", "left").join(groups, "first", "left")
-             .select("embedding", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n"),
-                     F.coalesce("component", "first").alias("component")))
-    own = valid.join(named, "embedding").select("vec_id", "n", "component")
-    alone = vectors.select("vec_id").exceptAll(own.select("vec_id")).select(
-        "vec_id", F.lit(0).cast("long").alias("n"), F.col("vec_id").alias("component"))
-    return own.union(alone).select(
-        "vec_id", F.col("n").alias("n_links"), F.col("component").alias("component_id"),
-        F.coalesce(F.col("vec_id") == F.col("component"), F.lit(False)).alias("kept"))
+    counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
+    groups = connected_components(found.select("a", "b"))
+    names = (groups.join(classes.select("node", "vec_id"), "node").groupBy("component")
+             .agg(F.min("vec_id").alias("component_id")))
+    named = (classes.drop("near").join(counts, "node", "left")
+             .join(groups.join(names, "component"), "node", "left")
+             .select("embedding", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
+                     F.coalesce("component_id", "vec_id").alias("component_id")))
+    own = vectors.where(comparable).join(named, "embedding").drop("embedding")
+    alone = vectors.where(~comparable).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return own.union(alone).withColumn(
+        "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))

@@ -102,6 +102,38 @@ def test_vectors(spark, monkeypatch, tile):
     assert all(found[i]["component_id"] == 0 for i in range(80, 140))
 
 
+def test_vectors_without_or_with_reused_ids(spark):
+    rng = np.random.default_rng(4)
+    a, b, c = rng.standard_normal((3, 64)).tolist()
+    rows = [(1, a), (2, a), (None, a), (5, b), (5, c), (5, c), (None, (np.array(b) * 3).tolist())]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([
+        (1, 2, 1, True), (2, 2, 1, False), (None, 2, 1, False), (5, 1, 5, True), (5, 1, 5, True),
+        (5, 1, 5, True), (None, 1, 5, False)], key=repr)
+
+
+def test_recall_just_above_the_threshold(spark):
+    """Pairs of cosines from 0.90 to 0.92, and an index for a much larger table."""
+    rng = np.random.default_rng(5)
+    one, other = rng.standard_normal((2, 1000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9001, 0.92, (1000, 1))
+    near = cosine * one + np.sqrt(1 - cosine ** 2) * other
+    frame = spark.createDataFrame(list(enumerate([*one.tolist(), *near.tolist()])),
+                                  "vec_id long, embedding array<double>")
+    for rows in (2000, 20_000_000):
+        found = vectors.near_vectors(frame, 0.9, *vectors.index_size(rows))
+        assert found.where("n_links > 0").count() >= 0.95 * 2000
+
+
+def test_lists_stay_short_in_large_tables():
+    for rows in (10 ** 4, 10 ** 6, 10 ** 8, 10 ** 10):
+        pivots, nearest = vectors.index_size(rows)
+        assert rows * nearest * (nearest - 1) / (pivots * (pivots - 1)) <= vectors.LIST_ROWS
+
+
 def _without_repeats(texts, min_words):
     """Direct comparison: a line goes if a long enough run around it occurred before."""
     parts = [[(i, x) for i, x in enumerate(t.split("\n")) if x.split()] for t in texts]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinetally.llm import chats, languages, pii, quality
+from cinetally.llm.staging import hash_limit
 
 from .conftest import ODD_TEXTS
 
@@ -165,3 +166,19 @@ def test_chats(spark):
 def test_quote_levels(spark, text):
     row = spark.createDataFrame([(text,)], "t string").select(chats._lines(F.col("t"))[0]).first()
     assert tuple(row[0]) == (2, "a")
+
+
+def test_samples_of_huge_tables_are_not_empty():
+    """The share of hashes up to the limit is as asked for, also far below a millionth."""
+    for rows, total in ((20_000, 10 ** 11), (20_000, 10 ** 15), (10, 10), (10, 0), (10, 20)):
+        share = (hash_limit(rows, total) + 2 ** 63 + 1) / 2 ** 64
+        assert share == pytest.approx(min(1, rows / max(total, 1)))
+    assert hash_limit(10, 10) == 2 ** 63 - 1
+
+
+def test_numbers_with_many_leading_zeros(spark):
+    text = "0" * 5000 + ".1.1.1"
+    assert pii.pattern_spans(text) == [(1, 0, len(text))]
+    assert pii.pattern_spans("1.1.1." + "0" * 5000) == [(1, 0, 5006)]
+    docs = spark.createDataFrame([(text,), ("1.1.1." + "0" * 5000,)], "text string")
+    assert pii.fit_spans(docs).best("x", 0, 1) == []
