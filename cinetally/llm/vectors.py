@@ -90,7 +90,9 @@ def _verify(threshold: float, pivots: int):
         own = own.reshape(-1, size)
         own = own / np.linalg.norm(own, axis=1, keepdims=True)
         members = part["near"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        upto = bits(np.arange(high + 1)[None, :])
+        upto = np.zeros(words, np.uint64)
+        upto[:high // 64] = ~np.uint64(0)
+        upto[high // 64] = (2 << high % 64) - 1
         meets, both = bits(members) & upto, bits(np.array([[low, high]]))
         count, left, right = np.zeros(len(ids), np.int64), [], []
         for i in range(0, len(ids), TILE_ROWS):
