@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.categories import CATEGORIES, category_counts
@@ -58,27 +58,35 @@ def _windows_by_spreading(panes: DataFrame, size_s: int, hop_s: int, counts) ->
     return spread.groupBy("_id", "_s").agg(*[F.sum(c).alias(c) for c in counts])
 
 
-def _windows_by_runs(panes: DataFrame, size_s: int, counts, chunk) -> DataFrame:
+def _windows_by_runs(panes: DataFrame, size_s: int, counts, chunk: str | float) -> DataFrame:
     """One-second hop: a window's counts only change where a pane enters
-    (``s = p - size + 1``) or leaves (``s = p + 1``). The +/- changes are summed into a
-    running total per movie; each run of equal totals is then expanded straight into
-    its window starts. Output rows are produced once, with no aggregate over ``size``
-    copies of every pane; the running total is cut into time chunks so a hot movie is
-    spread over many tasks."""
-    from cinetally.operators.history import states_from_events
-
-    ps = F.unix_seconds("pane_start")
-    enter = panes.select("_id", (ps - F.lit(size_s - 1)).alias("_s"), *counts)
-    leave = panes.select("_id", (ps + F.lit(1)).alias("_s"), *[(-F.col(c)).alias(c) for c in counts])
-    # Changes at the same second need no merging: all but the last of them end a run
-    # of length zero, which is dropped.
-    events = enter.unionByName(leave).select("_id", F.timestamp_seconds("_s").alias("_t"),
-                                             *counts)
-    runs = states_from_events(events, {c: F.col(c) for c in counts}, [], None, chunk)
-    live = runs.where((F.col("views") > 0) & F.col("_b").isNotNull()
-                      & (F.col("_a") < F.col("_b")))
-    starts = F.explode(F.sequence(F.unix_seconds("_a"), F.unix_seconds("_b") - F.lit(1)))
-    return live.select("_id", starts.alias("_s"), *counts)
+    (``s = p - size + 1``) or leaves (``s = p + 1``). Time is cut into chunks of window
+    starts. A pane near the beginning of a chunk also lies in windows that start in the chunk
+    before, so it enters there, too. Each chunk of a movie is thus complete by itself: the
+    changes are added up within it, and each run of equal totals is expanded into its window
+    starts. That takes one pass over the panes and one shuffle, and a hot movie is spread over
+    its chunks."""
+    width = max(int(seconds_of(chunk)), size_s)
+    p = F.unix_seconds("pane_start")
+    first, own = p - (size_s - 1), F.floor(p / width)
+    begins, ends = own * width, (own + 1) * width
+
+    def change(chunk: Column, at: Column, sign: int) -> Column:
+        return F.struct(chunk.alias("_chunk"), at.alias("_s"), F.lit(sign).alias("_sign"))
+
+    changes = F.array_compact(F.array(
+        change(own, F.greatest(first, begins), 1), F.when(p + 1 < ends, change(own, p + 1, -1)),
+        F.when(first < begins, change(own - 1, first, 1))))
+    changes = panes.select("_id", *counts, F.inline(changes)).select(
+        "_id", "_chunk", "_s", *[(F.col(c) * F.col("_sign")).alias(c) for c in counts])
+    order = Window.partitionBy("_id", "_chunk").orderBy("_s")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Of several changes at one second, all but the last end a run without any length.
+    runs = changes.select(
+        "_id", "_s", *[F.sum(c).over(upto).alias(c) for c in counts],
+        F.coalesce(F.lead("_s").over(order), (F.col("_chunk") + 1) * width).alias("_next"))
+    return runs.where((F.col("views") > 0) & (F.col("_s") < F.col("_next"))).select(
+        "_id", F.explode(F.sequence("_s", F.col("_next") - 1)).alias("_s"), *counts)
 
 
 def windows_from_panes(panes: DataFrame, size: float | str, hop: float | str = 1,

@@ -12,6 +12,10 @@ FileSystem API, so the same code works on HDFS, object stores and local disk.
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +38,11 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the committed versions under ``root``, ascending."""
     fs, p = _fs(spark, root)
@@ -85,65 +94,144 @@ def read_all_versions(spark: SparkSession, root: str, part: str, schema) -> Data
     return spark.read.schema(schema).parquet(*paths)
 
 
-def publish_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Write one micro-batch's changed rows as version ``batch_id`` and commit it. A
-    retried batch rewrites the same version, so publishing is idempotent."""
-    write_version(spark, root, int(batch_id), {"rows": batch})
-
-
-BASE_MARKER = "_BASE"
-
-
-def _has(spark: SparkSession, path: str) -> bool:
-    return exists(spark, path)
-
+class KeyedTable:
+    """A published table that batches and upkeep jobs change row by row, read by key.
 
-def current_rows(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
-    """Newest row per key of a table published with ``publish_batch`` (each version
-    holds the full current row of every key it changed).
+    Rows lie in folders that are written once, ``data/<version>/``, and each holds the full current
+    row of every key it changed. A small file per commit, ``commits/<version>.json``, names the
+    folders that make up the table, by UTC date if the table has a time column. So readers see a
+    commit wholly or not at all, open one such file however many batches there were, and skip the
+    dates they don't need. ``fold`` merges the folders of a date once there are several; dates that
+    got no rows since are left alone.
 
-    Reading starts from the newest compacted base (see ``compact``), so readers do not
-    scan every batch ever published.
+    A version is the number of batches so far and a step: 0 for a batch, more for later changes. Publishing a
+    batch that is committed already changes nothing. One job writes at a time. It removes the
+    folders it wrote itself, one ``fold`` after another one has replaced them, so that readers have
+    that long to finish. ``outdated`` lists what earlier jobs left.
     """
-    versions = committed_versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    bases = [v for v in versions if _has(spark, f"{version_path(root, v)}/{BASE_MARKER}")]
-    start = bases[-1] if bases else None
-    parts = []
-    if start is not None:
-        parts.append(spark.read.schema(schema).parquet(version_path(root, start, "base"))
-                     .withColumn("_version", F.lit(start)))
-    for v in versions:
-        if start is None or v > start:
-            parts.append(spark.read.schema(schema).parquet(version_path(root, v, "rows"))
-                         .withColumn("_version", F.lit(v)))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    cols = [c.split()[0] for c in schema.split(",")]
-    values = [c for c in cols if c not in keys]
-    latest = rows.groupBy(*keys).agg(
-        F.max(F.struct("_version", *values)).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
-def compact(spark: SparkSession, root: str, keys: list[str], schema: str) -> int | None:
-    """Fold every committed version into a base snapshot stored beside the newest one.
-
-    Safe while a stream keeps publishing: the base is written into an already
-    committed version folder and marked last, so readers either use it or do not see
-    it; later batches keep layering on top. Returns the version holding the base.
-    """
-    versions = committed_versions(spark, root)
-    if not versions:
-        return None
-    top = versions[-1]
-    if _has(spark, f"{version_path(root, top)}/{BASE_MARKER}"):
-        return top
-    snapshot = current_rows(spark, root, keys, schema)
-    # The snapshot reads versions up to ``top`` only and is written to a new folder
-    # inside it, so no input is overwritten.
-    snapshot.write.mode("overwrite").parquet(f"{version_path(root, top)}/base")
-    touch(spark, f"{version_path(root, top)}/{BASE_MARKER}")
-    return top
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str,
+                 time: str | None = None):
+        self.spark, self.root, self.keys, self.schema, self.time = spark, root, keys, schema, time
+        self.written: set[str] = set()  # folders and commits of this run
+        self.replaced: set[str] = set()
+
+    def _hadoop_path(self, *parts: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join((self.root, *parts)))
+
+    def _names(self, *parts: str) -> list[str]:
+        path = self._hadoop_path(*parts)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        return sorted(f.getPath().getName() for f in fs.listStatus(path))
+
+    def _commits(self) -> list[str]:
+        return [n for n in self._names("commits") if n.endswith(".json")]
+
+    def _state(self) -> tuple[tuple[int, int], dict[str, list[str]]]:
+        """The newest version, and the folders of each date ('' without a time column)."""
+        commits = self._commits()
+        if not commits:
+            return (0, 0), {}
+        path = self._hadoop_path("commits", commits[-1])
+        file = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+        finally:
+            file.close()
+        batches, step = commits[-1].removesuffix(".json").split("-")
+        return (int(batches), int(step)), json.loads(text)
+
+    def _commit(self, version: tuple[int, int], folders: dict[str, list[str]]) -> None:
+        name = "%012d-%04d.json" % version
+        target, draft = self._hadoop_path("commits", name), self._hadoop_path(
+            "commits", f"_{uuid.uuid4().hex}")
+        fs = target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        out = fs.create(draft, False)
+        out.write(bytearray(json.dumps(folders, sort_keys=True).encode()))
+        out.close()
+        if fs.exists(target) or not fs.rename(draft, target):
+            raise RuntimeError(f"another job committed {name} to {self.root}")
+        self.written.add(f"commits/{name}")
+
+    def _write(self, rows: DataFrame, version: tuple[int, int]) -> dict[str, str]:
+        """Write rows to a new folder; returns it for each date that has rows."""
+        folder = "%012d-%04d-" % version + uuid.uuid4().hex[:8]
+        path = f"{self.root}/data/{folder}"
+        self.written.add(f"data/{folder}")
+        if not self.time:
+            rows.write.parquet(path)
+            return {"": folder}
+        day = F.date_from_unix_date(F.floor(F.unix_seconds(self.time) / 86400).cast("int"))
+        rows.withColumn("_date", day).write.partitionBy("_date").parquet(path)
+        return {n.removeprefix("_date="): folder for n in self._names("data", folder)
+                if n.startswith("_date=")}
+
+    def _rows(self, folders: dict[str, list[str]]) -> DataFrame:
+        paths = [f"{self.root}/data/{f}" + (f"/_date={date}" if date else "")
+                 for date, own in folders.items() for f in own]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _current(self, folders: dict[str, list[str]]) -> DataFrame:
+        rows = self._rows(folders)
+        if all(len(own) < 2 for own in folders.values()):
+            return rows
+        values = [c for c in rows.columns if c not in self.keys]
+        version = F.regexp_extract("_metadata.file_path", "/data/([^/]+)/", 1).alias("_version")
+        return (rows.select("*", version).groupBy(*self.keys)
+                .agg(F.max(F.struct("_version", *values)).alias("_row"))
+                .select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+                .select(rows.columns))
+
+    def read(self, dates: Iterable[str] | None = None) -> DataFrame:
+        """The newest row of each key, of these dates or of all."""
+        folders = self._state()[1]
+        return self._current(folders if dates is None else
+                             {d: folders[d] for d in sorted(set(dates)) if d in folders})
+
+    def publish(self, rows: DataFrame, batch: int) -> tuple[DataFrame, list[str]]:
+        """Commit the rows that a batch changed; returns them as written, and their dates."""
+        (batches, _), folders = self._state()
+        if batch >= batches:
+            return self._add(rows, (batch + 1, 0), folders)
+        prefix = "%012d-0000-" % (batch + 1)
+        own = {d: [f for f in fs if f.startswith(prefix)] for d, fs in folders.items()}
+        own = {d: fs for d, fs in own.items() if fs}
+        return self._rows(own), list(own)
+
+    def change(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Commit changed rows between two batches; returns them as written, and their dates."""
+        (batches, step), folders = self._state()
+        return self._add(rows, (batches, step + 1), folders)
+
+    def _add(self, rows: DataFrame, version: tuple[int, int], folders: dict[str, list[str]]
+             ) -> tuple[DataFrame, list[str]]:
+        new = self._write(rows, version)
+        self._commit(version, folders | {d: [*folders.get(d, []), f] for d, f in new.items()})
+        return self._rows({d: [f] for d, f in new.items()}), list(new)
+
+    def fold(self) -> None:
+        """Merge the folders of every date that has several."""
+        (batches, step), folders = self._state()
+        several = {d: own for d, own in folders.items() if len(own) > 1}
+        if several:
+            version = batches, step + 1
+            new = self._write(self._current(several), version)
+            self._commit(version, folders | {d: [f] for d, f in new.items()})
+        self._remove_replaced()
+
+    def outdated(self) -> list[str]:
+        """Folders and commit files that the newest commit no longer needs."""
+        used = {f for own in self._state()[1].values() for f in own}
+        return [f"data/{f}" for f in self._names("data") if f not in used] + [
+            f"commits/{n}" for n in self._commits()[:-1]]
+
+    def _remove_replaced(self) -> None:
+        for name in self.replaced:
+            path = self._hadoop_path(name)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self.written -= self.replaced
+        self.replaced = self.written & set(self.outdated())

@@ -2,37 +2,40 @@
 
 Layout under one root folder::
 
-    views/, likes/                  typed records (exactly-once file sink, append)
-    views_rejected/, likes_rejected/  quarantine (same)
-    view_totals/                    per-movie totals, one committed version per batch
-    view_panes/                     per-second panes, one committed version per batch
-    hopping_1m/, hopping_5m/        counts per window, one committed version per batch
-    pairs/                          view/rating pairs (file sink, append)
-    score_totals/                   per-movie score sums, one committed version per batch
-    _checkpoints/<query>/           progress and state of every query
-
-Ingest queries validate payloads and drop replayed copies of a log position (state
-keyed by ``seq``). Downstream queries read the typed records as streams. An all-time
-aggregate must run in ``update`` mode while a stream-stream join only supports
-``append``, so pairs are written out by one query and summed by another. ``update``
-output cannot go to a file sink; it is published per batch with ``foreachBatch`` as a
-committed version, which a retried batch rewrites, so publishing is idempotent.
+    views/, likes/          all records, typed or rejected (exactly-once file sink, append)
+    view_totals/            per-movie totals
+    view_panes/             per-second panes
+    hopping_1m/, hopping_5m/  counts per window
+    pairs/                  view/rating pairs (file sink, append)
+    late_pairs/             pairs that the join dropped, added by the upkeep job
+    score_totals/           per-movie score sums
+    _checkpoints/<query>/   progress and state of every query
+
+Ingest queries validate payloads, once per record, and drop replayed copies of a log position
+(state keyed by ``seq``). Typed and rejected records go out in one write, so a stop between the
+two can't lose or double any. Downstream queries read the typed records as streams. An all-time
+aggregate must run in ``update`` mode while a stream-stream join only supports ``append``, so
+pairs are written out by one query and summed by another. ``update`` output cannot go to a file
+sink; each batch is published with ``foreachBatch`` to a table read by key (``KeyedTable``),
+where a repeated batch changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cinetally.functions.categories import category_counts
 from cinetally.functions.timecols import MICROS, floor_div, micros, seconds_of
 from cinetally.operators import decode as D
 from cinetally.operators import panes as PN
-from cinetally.plans import tables
+from cinetally.plans.tables import KeyedTable, make_folder
 from cinetally.schemas import LIKES_SCHEMA, PAIRS_SCHEMA, REJECTED_SCHEMA, VIEWS_SCHEMA
 from cinetally.sources.logs import read_log_stream
 
@@ -45,16 +48,21 @@ SCORE_TOTALS_SCHEMA = ("_id INT, title STRING, title_ts TIMESTAMP, title_seq BIG
 WINDOWS_SCHEMA_DDL = ("_id INT, window_start TIMESTAMP, window_end TIMESTAMP, "
                       "start_only BIGINT, half BIGINT, full BIGINT")
 WINDOW_TABLES = {60: "hopping_1m", 300: "hopping_5m"}
-# Every table published per batch: its key and schema.
+# Every table published per batch: its key, schema and time column.
 PUBLISHED = {
-    "view_totals": (["_id"], VIEW_TOTALS_SCHEMA),
-    "view_panes": (["_id", "pane_start"], PANES_SCHEMA_DDL),
-    "score_totals": (["_id"], SCORE_TOTALS_SCHEMA),
-    **{name: (["_id", "window_start"], WINDOWS_SCHEMA_DDL) for name in WINDOW_TABLES.values()},
+    "view_totals": (["_id"], VIEW_TOTALS_SCHEMA, None),
+    "view_panes": (["_id", "pane_start"], PANES_SCHEMA_DDL, "pane_start"),
+    "score_totals": (["_id"], SCORE_TOTALS_SCHEMA, None),
+    **{name: (["_id", "window_start"], WINDOWS_SCHEMA_DDL, "window_start")
+       for name in WINDOW_TABLES.values()},
 }
-# Batches between base snapshots, which bound what a reader of a published table scans.
-COMPACT_EVERY = 50
+# Batches between merges of a table's changed rows, which bound what its readers scan.
+FOLD_EVERY = 50
 DEFAULT_LATENESS = "1 day"
+RECORDS = {
+    "views": (D.validate_views, VIEWS_SCHEMA),
+    "likes": (D.validate_likes, LIKES_SCHEMA),
+}
 
 
 @dataclass(frozen=True)
@@ -67,6 +75,9 @@ class StoreLayout:
     def checkpoint(self, name: str) -> str:
         return self.path(f"_checkpoints/{name}")
 
+    def table(self, spark: SparkSession, name: str) -> KeyedTable:
+        return KeyedTable(spark, self.path(name), *PUBLISHED[name])
+
 
 def _trigger(writer, trigger: str | None):
     if trigger in (None, "availableNow"):
@@ -82,29 +93,18 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str, trigger) ->
     return _trigger(writer, trigger).start()
 
 
-def _publish(spark: SparkSession, layout: StoreLayout, name: str, rows: DataFrame,
-             batch_id: int) -> None:
-    tables.publish_batch(spark, layout.path(name), rows, batch_id)
-    _compact_on_schedule(spark, layout, name, batch_id)
-
-
-def _compact_on_schedule(spark: SparkSession, layout: StoreLayout, name: str,
-                         batch_id: int) -> None:
-    if (batch_id + 1) % COMPACT_EVERY == 0:
-        tables.compact(spark, layout.path(name), *PUBLISHED[name])
-
-
-def _read_published(spark: SparkSession, layout: StoreLayout, name: str) -> DataFrame:
-    return tables.current_rows(spark, layout.path(name), *PUBLISHED[name])
-
-
 def _publishing_sink(spark: SparkSession, df: DataFrame, layout: StoreLayout, name: str, trigger,
-                     then: Callable[[int], None] | None = None) -> StreamingQuery:
-    """Publish each batch of ``df`` as table ``name``, then call ``then`` with its number."""
+                     then: Callable[[DataFrame, list[str], int], None] | None = None
+                     ) -> StreamingQuery:
+    """Publish each batch of ``df`` as table ``name``, then call ``then`` with the rows that it
+    changed, their dates and its number."""
+    table = layout.table(spark, name)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _publish(spark, layout, name, batch, batch_id)
+        rows, dates = table.publish(batch, batch_id)
         if then is not None:
-            then(batch_id)
+            then(rows, dates, batch_id)
+        fold_on_schedule(table, batch_id)
 
     writer = (df.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", layout.checkpoint(name))
@@ -112,42 +112,54 @@ def _publishing_sink(spark: SparkSession, df: DataFrame, layout: StoreLayout, na
     return _trigger(writer, trigger).start()
 
 
+def fold_on_schedule(table: KeyedTable, batch_id: int) -> None:
+    if (batch_id + 1) % FOLD_EVERY == 0:
+        table.fold()
+
+
 # Ingest
 
 def start_ingest(spark: SparkSession, raw: DataFrame, kind: str, layout: StoreLayout,
-                 trigger=None) -> list[StreamingQuery]:
-    """Two queries over a raw log stream: typed records and the quarantine, each
-    appended once per record (replayed copies of a ``seq`` are dropped with state)."""
-    if kind == "views":
-        validated = D.validate_views(raw)
-        typed = D.accepted_views(validated)
-    elif kind == "likes":
-        validated = D.validate_likes(raw)
-        typed = D.accepted_likes(validated)
-    else:
+                 trigger=None) -> StreamingQuery:
+    """One query over a raw log stream. It appends each record once, typed or, with its payload
+    and a reason, rejected (replayed copies of a ``seq`` are dropped with state). ``arrived`` is
+    the time of the record's batch."""
+    if kind not in RECORDS:
         raise ValueError("kind must be 'views' or 'likes'")
-    bad = D.rejected(validated)
-    return [
-        _file_sink(typed.dropDuplicates(["seq"]), layout.path(kind),
-                   layout.checkpoint(kind), f"ingest_{kind}_{id(layout)}", trigger),
-        _file_sink(bad.dropDuplicates(["seq"]), layout.path(f"{kind}_rejected"),
-                   layout.checkpoint(f"{kind}_rejected"), f"quarantine_{kind}_{id(layout)}",
-                   trigger),
-    ]
+    validate, schema = RECORDS[kind]
+    rows = validate(raw).select(
+        *schema.names, F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason",
+        F.current_timestamp().alias("arrived"), F.col("reason").isNull().alias("accepted"))
+    writer = (rows.dropDuplicates(["seq"]).writeStream.format("parquet").outputMode("append")
+              .partitionBy("accepted").option("path", layout.path(kind))
+              .option("checkpointLocation", layout.checkpoint(kind))
+              .queryName(f"ingest_{kind}_{id(layout)}"))
+    return _trigger(writer, trigger).start()
+
+
+def _record_schema(kind: str) -> T.StructType:
+    return T.StructType([*RECORDS[kind][1], T.StructField("value", T.StringType()),
+                         T.StructField("reason", T.StringType()),
+                         T.StructField("arrived", T.TimestampType())])
 
 
 def typed_stream(spark: SparkSession, layout: StoreLayout, kind: str) -> DataFrame:
-    schema = VIEWS_SCHEMA if kind == "views" else LIKES_SCHEMA
-    return spark.readStream.schema(schema).parquet(layout.path(kind))
+    rows = spark.readStream.schema(_record_schema(kind)).parquet(layout.path(kind))
+    return rows.where("reason is null").select(RECORDS[kind][1].names)
 
 
-def read_typed(spark: SparkSession, layout: StoreLayout, kind: str) -> DataFrame:
-    schema = VIEWS_SCHEMA if kind == "views" else LIKES_SCHEMA
+def read_records(spark: SparkSession, layout: StoreLayout, kind: str) -> DataFrame:
+    """All records, typed and rejected, told apart by ``accepted``."""
+    schema = _record_schema(kind).add("accepted", "boolean")
     return spark.read.schema(schema).parquet(layout.path(kind))
 
 
+def read_typed(spark: SparkSession, layout: StoreLayout, kind: str) -> DataFrame:
+    return read_records(spark, layout, kind).where("accepted").select(RECORDS[kind][1].names)
+
+
 def read_rejected(spark: SparkSession, layout: StoreLayout, kind: str) -> DataFrame:
-    return spark.read.schema(REJECTED_SCHEMA).parquet(layout.path(f"{kind}_rejected"))
+    return read_records(spark, layout, kind).where("not accepted").select(REJECTED_SCHEMA.names)
 
 
 # Totals, panes, pairs, scores
@@ -165,22 +177,11 @@ def start_view_totals(spark: SparkSession, layout: StoreLayout, trigger=None) ->
     return _publishing_sink(spark, rows, layout, "view_totals", trigger)
 
 
-def _publish_windows(spark: SparkSession, layout: StoreLayout, batch_id: int) -> None:
-    """Publish the one- and five-minute windows that hold a pane changed by this batch."""
-    changed = spark.read.schema(PANES_SCHEMA_DDL).parquet(
-        tables.version_path(layout.path("view_panes"), batch_id, "rows"))
-    at = F.unix_seconds("pane_start")
-    first, last = changed.agg(F.min(at), F.max(at)).first()
-    if first is None:  # every other batch may only advance the watermark
-        for name in WINDOW_TABLES.values():
-            _compact_on_schedule(spark, layout, name, batch_id)
-        return
-    reach = 2 * max(WINDOW_TABLES)  # literal bounds, so that the scan can skip other times
-    panes = _read_published(spark, layout, "view_panes").where(
-        F.col("pane_start").between(F.timestamp_seconds(F.lit(first - reach)),
-                                    F.timestamp_seconds(F.lit(last + reach))))
-    for size, name in WINDOW_TABLES.items():
-        _publish(spark, layout, name, PN.windows_near(panes, changed, size), batch_id)
+def windows_around(panes: KeyedTable, changed: DataFrame, dates: list[str],
+                   size: int) -> DataFrame:
+    """The windows of ``size`` seconds around changed panes of these dates, from all panes."""
+    near = {str(date.fromisoformat(d) + timedelta(days=n)) for d in dates for n in (-1, 0, 1)}
+    return PN.windows_near(panes.read(near), changed, size)
 
 
 def start_view_panes(spark: SparkSession, layout: StoreLayout, lateness=DEFAULT_LATENESS,
@@ -194,8 +195,17 @@ def start_view_panes(spark: SparkSession, layout: StoreLayout, lateness=DEFAULT_
         F.count(F.lit(1)).alias("views"), *category_counts())
     rows = panes.select("_id", F.col("_w.start").alias("pane_start"), "views",
                         "start_only", "half", "full")
-    then = (lambda batch_id: _publish_windows(spark, layout, batch_id)) if windows else None
-    return _publishing_sink(spark, rows, layout, "view_panes", trigger, then)
+    published = layout.table(spark, "view_panes")
+    tables = {size: layout.table(spark, name) for size, name in WINDOW_TABLES.items()}
+
+    def publish_windows(changed: DataFrame, dates: list[str], batch_id: int) -> None:
+        for size, table in tables.items():
+            if dates:
+                table.publish(windows_around(published, changed, dates, size), batch_id)
+            fold_on_schedule(table, batch_id)
+
+    return _publishing_sink(spark, rows, layout, "view_panes", trigger,
+                            publish_windows if windows else None)
 
 
 def start_view_like_pairs(spark: SparkSession, layout: StoreLayout, gap=30.0,
@@ -233,12 +243,18 @@ def start_view_like_pairs(spark: SparkSession, layout: StoreLayout, gap=30.0,
 
 
 def read_pairs(spark: SparkSession, layout: StoreLayout) -> DataFrame:
-    return spark.read.schema(PAIRS_SCHEMA).parquet(layout.path("pairs"))
+    # One by one, as Spark knows the files of a streamed table from its log.
+    joined, late = (spark.read.schema(PAIRS_SCHEMA).parquet(layout.path(name))
+                    for name in ("pairs", "late_pairs"))
+    return joined.union(late)
 
 
 def start_score_totals(spark: SparkSession, layout: StoreLayout, trigger=None) -> StreamingQuery:
-    """Score sums and pair counts per movie over the pairs written by the join."""
-    pairs = spark.readStream.schema(PAIRS_SCHEMA).parquet(layout.path("pairs"))
+    """Score sums and pair counts per movie over the pairs written by the join, and over those
+    that it dropped and the upkeep job added."""
+    joined, late = (spark.readStream.schema(PAIRS_SCHEMA).parquet(layout.path(name))
+                    for name in ("pairs", "late_pairs"))
+    pairs = joined.union(late)
     totals = pairs.groupBy("_id").agg(
         F.max(F.struct("view_ts", "view_seq", "title")).alias("_last"),
         F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("total"))
@@ -251,20 +267,20 @@ def start_score_totals(spark: SparkSession, layout: StoreLayout, trigger=None) -
 # Readers of the published tables
 
 def read_view_totals(spark: SparkSession, layout: StoreLayout) -> DataFrame:
-    return _read_published(spark, layout, "view_totals")
+    return layout.table(spark, "view_totals").read()
 
 
 def read_view_panes(spark: SparkSession, layout: StoreLayout) -> DataFrame:
-    return _read_published(spark, layout, "view_panes")
+    return layout.table(spark, "view_panes").read()
 
 
 def read_score_totals(spark: SparkSession, layout: StoreLayout) -> DataFrame:
-    return _read_published(spark, layout, "score_totals")
+    return layout.table(spark, "score_totals").read()
 
 
 def read_windows(spark: SparkSession, layout: StoreLayout) -> DataFrame:
     """The published windows of both sizes, told apart by ``window_seconds``."""
-    one, five = (_read_published(spark, layout, name).select(
+    one, five = (layout.table(spark, name).read().select(
         F.lit(size).alias("window_seconds"), "*") for size, name in WINDOW_TABLES.items())
     return one.unionByName(five)
 
@@ -300,14 +316,11 @@ def run_movie_stores(spark: SparkSession, view_log_path: str, like_log_path: str
         if staged:
             _await(qs)
 
-    first = []
-    if "views" in parts:
-        first += start_ingest(spark, read_log_stream(spark, view_log_path, max_files_per_trigger),
-                              "views", layout, trigger)
-    if "likes" in parts:
-        first += start_ingest(spark, read_log_stream(spark, like_log_path, max_files_per_trigger),
-                              "likes", layout, trigger)
-    stage(first)
+    for name in ("views", "likes", "pairs", "late_pairs"):  # a stream needs its folder to begin
+        make_folder(spark, layout.path(name))
+    logs = {"views": view_log_path, "likes": like_log_path}
+    stage([start_ingest(spark, read_log_stream(spark, path, max_files_per_trigger), kind, layout,
+                        trigger) for kind, path in logs.items() if kind in parts])
     second = []
     if "totals" in parts:
         second.append(start_view_totals(spark, layout, trigger))
@@ -333,9 +346,8 @@ def movie_stores_snapshot(spark: SparkSession, root: str) -> DataFrame:
                                                                "total"))
 
 
-def compact_published(spark: SparkSession, root: str) -> None:
-    """Fold the per-batch versions of the published tables into base snapshots now,
-    so that readers scan one snapshot plus the batches since."""
+def fold_published(spark: SparkSession, root: str) -> None:
+    """Merge the changed rows of all published tables now, so that readers scan less."""
     layout = StoreLayout(root)
-    for name, (keys, schema) in PUBLISHED.items():
-        tables.compact(spark, layout.path(name), keys, schema)
+    for name in PUBLISHED:
+        layout.table(spark, name).fold()

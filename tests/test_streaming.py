@@ -9,7 +9,6 @@ from cinetally.operators import decode as D
 from cinetally.operators import pairs as PR
 from cinetally.operators import panes as PN
 from cinetally.operators import totals as TT
-from cinetally.plans import tables
 from cinetally.plans.jobs import join_stores
 from cinetally.streaming import movie_stores as S
 from tests import fixtures as FX
@@ -45,8 +44,8 @@ def test_stream_equals_batch_across_restarts(spark):
     cols = ["_id", "title", "views", "start_only", "half", "full", "score_sum", "total"]
     assert _rows(S.movie_stores_snapshot(spark, root), cols) == _rows(expected, cols)
 
-    # Compacting the published tables changes nothing a reader sees.
-    S.compact_published(spark, root)
+    # Merging the published tables changes nothing a reader sees.
+    S.fold_published(spark, root)
     assert _rows(S.movie_stores_snapshot(spark, root), cols) == _rows(expected, cols)
 
     layout = S.StoreLayout(root)
@@ -57,6 +56,7 @@ def test_stream_equals_batch_across_restarts(spark):
     assert _rows(S.read_view_panes(spark, layout), panes_cols) == _rows(
         PN.view_panes(all_views), panes_cols)
     assert S.read_typed(spark, layout, "views").count() == len(views)
+    assert S.read_rejected(spark, layout, "views").isEmpty()
     window_cols = ["_id", "window_start", "window_end", "start_only", "half", "full"]
     live = S.read_windows(spark, layout)
     for size in (60, 300):
@@ -89,17 +89,21 @@ def test_late_records_dropped_from_panes_but_counted_in_totals(spark):
     assert panes.where((F.col("_id") == 4) & kept).count() == 1
 
 
-def test_base_snapshots_on_schedule_change_no_rows(spark, monkeypatch):
-    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+def test_folds_on_schedule_change_no_rows_and_leave_old_dates_alone(spark, monkeypatch):
+    monkeypatch.setattr(S, "FOLD_EVERY", 2)
     src = tempfile.mkdtemp(prefix="cinetally-src-")
     root = tempfile.mkdtemp(prefix="cinetally-store-")
-    for i in range(3):
-        _write(spark, FX.view_log(spark, FX.VIEWS[3 * i:3 * i + 3]), f"{src}/views", f"part={i}")
+    days = [[(10 * d + i, k, 2 * d * 86_400_000 + ms, m, t, c) for i, k, ms, m, t, c in FX.VIEWS]
+            for d in range(3)]
+    table = S.StoreLayout(root).table(spark, "hopping_1m")
+    folders = []
+    for i, rows in enumerate([days[0][:5], days[0][5:], days[1], days[2]]):
+        _write(spark, FX.view_log(spark, rows), f"{src}/views", f"part={i}")
         S.run_movie_stores(spark, f"{src}/views", f"{src}/likes", root, parts=("views", "windows"))
-    layout = S.StoreLayout(root)
-    path = layout.path("hopping_1m")
-    assert any(tables.exists(spark, f"{tables.version_path(path, v)}/{tables.BASE_MARKER}")
-               for v in tables.committed_versions(spark, path))
+        folders.append(table._state()[1])
+    assert all(len(own) == 1 for own in folders[-1].values())
+    assert folders[1]["2024-01-01"] == folders[-1]["2024-01-01"]  # not written again
     cols = ["_id", "window_start", "start_only", "half", "full"]
-    live = S.read_windows(spark, layout).where("window_seconds = 60")
-    assert _rows(live, cols) == _rows(PN.hopping_1m(D.decode_views(FX.view_log(spark))), cols)
+    live = S.read_windows(spark, S.StoreLayout(root)).where("window_seconds = 60")
+    views = D.decode_views(FX.view_log(spark, sum(days, [])))
+    assert _rows(live, cols) == _rows(PN.hopping_1m(views), cols)
