@@ -58,14 +58,15 @@ def _windows_by_spreading(panes: DataFrame, size_s: int, hop_s: int, counts) ->
     return spread.groupBy("_id", "_s").agg(*[F.sum(c).alias(c) for c in counts])
 
 
-def _windows_by_runs(panes: DataFrame, size_s: int, counts, chunk: str | float) -> DataFrame:
+def _windows_by_runs(panes: DataFrame, size_s: int, counts, chunk: str | float,
+                     only: DataFrame | None = None) -> DataFrame:
     """One-second hop: a window's counts only change where a pane enters
     (``s = p - size + 1``) or leaves (``s = p + 1``). Time is cut into chunks of window
     starts. A pane near the beginning of a chunk also lies in windows that start in the chunk
     before, so it enters there, too. Each chunk of a movie is thus complete by itself: the
     changes are added up within it, and each run of equal totals is expanded into its window
     starts. That takes one pass over the panes and one shuffle, and a hot movie is spread over
-    its chunks."""
+    its chunks. With ``only``, windows are those that start in its chunks (_id, _chunk)."""
     width = max(int(seconds_of(chunk)), size_s)
     p = F.unix_seconds("pane_start")
     first, own = p - (size_s - 1), F.floor(p / width)
@@ -79,6 +80,8 @@ def _windows_by_runs(panes: DataFrame, size_s: int, counts, chunk: str | float)
         F.when(first < begins, change(own - 1, first, 1))))
     changes = panes.select("_id", *counts, F.inline(changes)).select(
         "_id", "_chunk", "_s", *[(F.col(c) * F.col("_sign")).alias(c) for c in counts])
+    if only is not None:
+        changes = changes.join(only, ["_id", "_chunk"], "left_semi")
     order = Window.partitionBy("_id", "_chunk").orderBy("_s")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Of several changes at one second, all but the last end a run without any length.
@@ -90,16 +93,18 @@ def _windows_by_runs(panes: DataFrame, size_s: int, counts, chunk: str | float)
 
 
 def windows_from_panes(panes: DataFrame, size: float | str, hop: float | str = 1,
-                       with_views: bool = False, chunk: str | float = "1 hour") -> DataFrame:
+                       with_views: bool = False, chunk: str | float = "1 hour",
+                       only: DataFrame | None = None) -> DataFrame:
     """Sum panes into every window ``[s, s + size)``, ``s`` a multiple of ``hop`` seconds.
 
-    Only windows holding at least one view (of any category) appear.
+    Only windows holding at least one view (of any category) appear. With a hop of one second,
+    ``only`` (_id, _chunk) narrows them to those that start in certain chunks of time.
     """
     size_s, hop_s = int(seconds_of(size)), int(seconds_of(hop))
     if size_s <= 0 or hop_s <= 0 or size_s % hop_s:
         raise ValueError("size and hop must be positive whole seconds, size a multiple of hop")
     if hop_s == 1:
-        out = _windows_by_runs(panes, size_s, COUNTS, chunk)
+        out = _windows_by_runs(panes, size_s, COUNTS, chunk, only)
     else:
         out = _windows_by_spreading(panes, size_s, hop_s, COUNTS)
     counts = COUNTS if with_views else CATEGORIES
@@ -112,21 +117,12 @@ def windows_from_panes(panes: DataFrame, size: float | str, hop: float | str = 1
 def windows_near(panes: DataFrame, changed: DataFrame, size_s: int) -> DataFrame:
     """The windows of ``size_s`` seconds that hold a changed pane, and some beside them.
 
-    Time is cut into blocks as long as a window. A pane lies in windows that start in its own
-    block or the one before, and those windows end in the next block at the latest. So only
-    panes of three blocks per changed movie and block are summed.
+    Time is cut into chunks as long as a window. A pane lies in windows that start in its own
+    chunk or the one before, so only these chunks of a movie are summed.
     """
-    def block(name: str) -> Column:
-        return F.floor(F.unix_seconds(name) / F.lit(size_s))
-
-    def blocks(*steps: int) -> DataFrame:
-        near = F.explode(F.array(*[block("pane_start") + F.lit(s) for s in steps]))
-        return changed.select("_id", near.alias("_block")).distinct()
-
-    near = panes.withColumn("_block", block("pane_start")).join(
-        blocks(-1, 0, 1), ["_id", "_block"], "left_semi").drop("_block")
-    return (windows_from_panes(near, size_s).withColumn("_block", block("window_start"))
-            .join(blocks(-1, 0), ["_id", "_block"], "left_semi").drop("_block"))
+    own = F.floor(F.unix_seconds("pane_start") / size_s)
+    near = changed.select("_id", F.explode(F.array(own - 1, own)).alias("_chunk")).distinct()
+    return windows_from_panes(panes, size_s, chunk=size_s, only=near)
 
 
 def hopping_windows(views: DataFrame, size: float | str, hop: float | str = 1) -> DataFrame:

@@ -291,22 +291,6 @@ def answer_api_log(spark, data_dir):
     return spark.read.schema(answers.schema).parquet(path)
 
 
-def stream_view_panes_lag(spark, data_dir, batches=10, lateness="1 day"):
-    """Per batch of the view log, how far the watermark trails the newest record."""
-    from cinetally.operators.lateness import watermark_lag
-
-    return watermark_lag(read_view_log(spark, data_dir), batches, lateness)
-
-
-def stream_late_data(spark, data_dir, lateness="1 day"):
-    """Per record of both logs: the greatest earlier record time and whether a job with
-    the given lateness bound takes it (windows and join) or drops it."""
-    from cinetally.operators.lateness import late_records
-
-    return late_records(views(spark, data_dir), "view_log", lateness).unionByName(
-        late_records(likes(spark, data_dir), "like_log", lateness))
-
-
 # Jobs that write tables (each run in a fresh folder under the checkpoint root)
 
 def build_movie_stores(spark, data_dir):

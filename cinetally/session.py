@@ -23,6 +23,8 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
+    # A task writes to several dates at once, so rows need no sorting by date first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Standard 64-bit timestamps in written parquet (cheaper to write than INT96).
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -16,8 +16,10 @@ from cinetally.functions.timecols import ceil_second, from_micros, micros
 from cinetally.operators import leaderboards as L
 from cinetally.operators.cards import COUNTER_COLUMNS, HORIZONS
 from cinetally.session import new_work_dir
-from cinetally.sources.logs import table_path
+from cinetally.sources.logs import read_log, table_path
+from cinetally.streaming import lateness as LT
 from cinetally.streaming import movie_stores as S
+from cinetally.streaming import upkeep as U
 
 
 def replay(spark: SparkSession, data_dir: str, parts: tuple[str, ...], **options) -> S.StoreLayout:
@@ -122,3 +124,31 @@ def stream_movie_cards(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
         t = F.lit(t).cast("timestamp")
     return cards_from_published(S.read_view_totals(spark, layout),
                                 S.read_view_panes(spark, layout), t)
+
+
+def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tuple(read_log(spark, table_path(data_dir, name)) for name in ("view_log", "like_log"))
+
+
+def maintain_movie_stores(spark: SparkSession, data_dir: str, parts: int = 3) -> DataFrame:
+    """Run the continuous job on logs that are delivered in so many parts, then the upkeep job that
+    adds what late records missed; returns the row per movie."""
+    root = new_work_dir(spark, "movie-stores")
+    views, likes = _logs(spark, data_dir)
+    deliveries = LT.Deliveries(spark, parts, views=views, likes=likes)
+    for number in deliveries.numbers:
+        deliveries.bring(number)
+        S.run_movie_stores(spark, deliveries.path("views"), deliveries.path("likes"), root)
+    return U.maintain_movie_stores(spark, root)
+
+
+def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that came after a newer one, and whether the continuous windows and join still
+    took it."""
+    return LT.late_records(*_logs(spark, data_dir), new_work_dir(spark, "movie-stores"))
+
+
+def stream_view_panes_lag(spark: SparkSession, data_dir: str, batches: int = 10,
+                          lateness: str = S.DEFAULT_LATENESS) -> DataFrame:
+    """Per batch of the view log, how far the watermark trails the newest record."""
+    return LT.watermark_lag(_logs(spark, data_dir)[0], batches, lateness)

@@ -25,3 +25,8 @@ def test_top_k_is_take_ordered(spark, small_dir):
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(Q.replayed_records(spark, small_dir))
     assert "ReadSchema: struct<seq:bigint>" in plan
+
+
+def test_windows_read_the_log_once(spark, small_dir):
+    for name in ("hopping_1m", "hopping_5m"):
+        assert _plan(getattr(Q, name)(spark, small_dir)).count("FileScan parquet") == 1

@@ -6,9 +6,9 @@ from datetime import datetime, timedelta
 import pytest
 
 from cinetally.operators import requests as RQ
-from cinetally.operators.lateness import watermark_lag
 from cinetally.operators.pairs import view_like_pairs
 from cinetally.plans import from_tables, jobs
+from cinetally.streaming.lateness import watermark_lag
 
 T0 = datetime(2026, 2, 2)
 VIEWS = "seq long, ts timestamp, key string, _id int, title string, view_category string"

@@ -1,13 +1,16 @@
 """Log envelope from Kafka-shaped rows, stream reading of a single file, and the
-lateness report. All rows are made up for the tests."""
+lateness report against the tables of the same run. All rows are made up for the tests."""
 
 import datetime as dt
+import tempfile
 
 from pyspark.sql import functions as F
 
 from cinetally.operators import decode as D
-from cinetally.operators.lateness import late_records
+from cinetally.operators import pairs as PR
 from cinetally.sources.logs import kafka_envelope, unique_records
+from cinetally.streaming import lateness as LT
+from cinetally.streaming import movie_stores as S
 from tests import fixtures as FX
 
 
@@ -31,14 +34,34 @@ def test_unique_records_keeps_retries(spark):
     assert unique_records(log).count() == len(rows) + 1
 
 
-def test_late_records_follow_the_log_order(spark):
-    rows = FX.VIEWS + [(10, "d", 200_000_000, 4, "Delta", "half"),
-                       (11, "a", 100_500, 1, "Alpha", "half"),
-                       (12, "d", 199_000_000, 4, "Delta", "half")]
-    views = D.decode_views(FX.view_log(spark, rows))
-    report = {r.seq: r.on_time for r in late_records(views, "view_log", "1 day", seq_range=4)
-              .collect()}
-    assert report[11] is False
-    assert all(report[s] for s in report if s != 11)
-    lag = late_records(views, "view_log", seq_range=4).where(F.col("seq") == 11).first()
-    assert lag.lag_seconds > 86_400
+def test_late_records_agree_with_what_the_job_wrote(spark):
+    """Ratings and views by one key, some exactly a day behind the newest record."""
+    day = 86_400_000
+    views = FX.VIEWS + [(10, "d", 2 * day, 4, "Delta", "half"), (11, "d", day, 4, "Delta", "half"),
+                        (12, "a", 100_500, 1, "Alpha", "half"), (13, "d", day - 1, 4, "D", "half"),
+                        (14, "d", day - 1001, 4, "D", "half"), (15, None, 99_000, 1, "A", "half"),
+                        (16, "d", 2 * day - 5, 4, "Delta", "full"), (17, "d", 2 * day, 4, "D", "x")]
+    likes = FX.LIKES + [(10, "d", 2 * day, 4, 4.0), (11, "d", 2 * day, 4, 4.0),
+                        (12, "d", day, 4, 1.0), (13, "d", day - 1, 4, 2.0), (14, "a", 99_000, 1, 5.0)]
+    root = tempfile.mkdtemp(prefix="cinetally-late-")
+    logs = FX.view_log(spark, views), FX.like_log(spark, likes)
+    report = LT.late_records(*logs, root, parts=2, seq_range=4).collect()
+    late = {(r.log, r.seq): r for r in report}
+    assert {s for log, s in late if log == "view_log"} == {11, 12, 13, 14, 15, 16}
+    assert late["view_log", 12].lag_seconds == 2 * 86_400 - 100.5
+    # The second part begins after seq 8, before the newest records: all of these are on time.
+    assert all(r.in_windows in (True, None) and r.in_join in (True, None) for r in report)
+
+    root = tempfile.mkdtemp(prefix="cinetally-late-")
+    report = LT.late_records(*logs, root, parts=5, seq_range=4).collect()
+    late = {(r.log, r.seq): r for r in report}
+    layout = S.StoreLayout(root)
+    dropped = [r for r in report if r.in_windows is False]
+    counted = S.read_view_panes(spark, layout).agg(F.sum("views")).first()[0]
+    assert dropped and counted == len(views) - len(dropped)
+    missed = {r: not late[r].in_join for r in late}
+    pairs = PR.view_like_pairs(*(S.read_typed(spark, layout, k) for k in S.RECORDS)).collect()
+    taken = {(p.view_seq, p.like_seq) for p in pairs if not (
+        missed.get(("view_log", p.view_seq)) or missed.get(("like_log", p.like_seq)))}
+    assert {(p.view_seq, p.like_seq) for p in S.read_pairs(spark, layout).collect()} == taken
+    assert len(taken) < len(pairs)
