@@ -311,6 +311,27 @@ def recover_quarantined_records(spark, data_dir):
     return jobs.recover_quarantined_records(spark, root)
 
 
+def _viewers(log: DataFrame, keys: list[str] | None) -> DataFrame:
+    """The given record keys; by default the one with the most records."""
+    if keys is None:
+        return (log.where("key is not null").select("seq", "key").distinct().groupBy("key")
+                .count().orderBy(F.desc("count"), "key").limit(1).select("key"))
+    return log.sparkSession.createDataFrame([(key,) for key in keys], "key STRING")
+
+
+def screen_erased_viewers(spark, data_dir, keys: list[str] | None = None):
+    """Build the movie tables from both logs without the given viewer accounts, whose records are
+    dropped as they arrive; by default without the one that has the most view records. Returns
+    every record that was taken in, and whether its payload was accepted."""
+    from cinetally.plans import jobs
+    from cinetally.session import new_work_dir
+
+    root, log = new_work_dir(spark, "movie-stores"), view_log(spark, data_dir)
+    jobs.screen_viewers(spark, root, _viewers(log, keys))
+    jobs.build_movie_stores(spark, log, like_log(spark, data_dir), root)
+    return jobs.read_records(spark, root)
+
+
 def erase_viewers(spark, data_dir, keys: list[str] | None = None):
     """Build the movie tables, then write them anew without the given viewer accounts; by
     default without the one that has the most view records."""
@@ -320,12 +341,8 @@ def erase_viewers(spark, data_dir, keys: list[str] | None = None):
     root = new_work_dir(spark, "movie-stores")
     log = view_log(spark, data_dir)
     jobs.build_movie_stores(spark, log, like_log(spark, data_dir), root)
-    if keys is None:
-        listed = (log.where("key is not null").select("seq", "key").distinct().groupBy("key")
-                  .count().orderBy(F.desc("count"), "key").limit(1).select("key"))
-    else:
-        listed = spark.createDataFrame([(key,) for key in keys], "key STRING")
-    return jobs.erase_viewers(spark, root, listed, new_work_dir(spark, "without-viewers"))
+    return jobs.erase_viewers(spark, root, _viewers(log, keys),
+                              new_work_dir(spark, "without-viewers"))
 
 
 def ingest_views(spark, data_dir, fail_fast: bool = False):

@@ -5,6 +5,7 @@
   serves (view totals, category totals, score totals, one- and five-minute windows).
 * ``publish_window_panes``: per-second panes, partitioned by UTC date and hour.
 * ``erase_viewers``: all of these tables again, without given viewer accounts.
+* ``screen_viewers``: name accounts whose records no later ingest into a folder may take.
 * ``upsert_view_totals`` / ``upsert_score_totals``: merge a new batch of records into
   a published totals table, exactly once per record.
 
@@ -43,15 +44,17 @@ def ingest(spark: SparkSession, log: DataFrame, kind: str, out_root: str,
     ``<out_root>/<kind>`` and rejected ones with reasons to ``<out_root>/<kind>_rejected``.
 
     Both tables are rewritten as a whole, so a rerun or a rerun after a stop leaves each
-    record once in exactly one of them. With ``fail_fast`` the job stops at the first
-    rejected record instead. Returns the typed table as written.
+    record once in exactly one of them. Records of viewer accounts that were erased from this
+    folder are dropped first. With ``fail_fast`` the job stops at the first rejected record
+    instead. Returns the typed table as written.
     """
     if kind == "views":
-        validated, accept, schema = D.validate_views(log), D.accepted_views, VIEWS_SCHEMA
+        validate, accept, schema = D.validate_views, D.accepted_views, VIEWS_SCHEMA
     elif kind == "likes":
-        validated, accept, schema = D.validate_likes(log), D.accepted_likes, LIKES_SCHEMA
+        validate, accept, schema = D.validate_likes, D.accepted_likes, LIKES_SCHEMA
     else:
         raise ValueError("kind must be 'views' or 'likes'")
+    validated = validate(without_erased(spark, log, out_root))
     if fail_fast:
         validated = D.assert_no_rejects(validated)
     # Parse and de-duplicate once: every record goes to one staging table (the raw
@@ -67,7 +70,22 @@ def ingest(spark: SparkSession, log: DataFrame, kind: str, out_root: str,
 
 
 def read_quarantine(spark: SparkSession, out_root: str, kind: str) -> DataFrame:
-    return spark.read.schema(REJECTED_SCHEMA).parquet(_path(out_root, f"{kind}_rejected"))
+    """Rejected records, without those that were taken back: they are in the typed table."""
+    typed = spark.read.schema("seq BIGINT").parquet(_path(out_root, kind))
+    return (spark.read.schema(REJECTED_SCHEMA).parquet(_path(out_root, f"{kind}_rejected"))
+            .join(typed, "seq", "left_anti"))
+
+
+def read_records(spark: SparkSession, out_root: str) -> DataFrame:
+    """``log, seq, ts, key, accepted`` of every ingested record, typed or in quarantine."""
+    rows = None
+    for kind, log in (("views", "view_log"), ("likes", "like_log")):
+        typed = spark.read.schema(REJECTED_SCHEMA).parquet(_path(out_root, kind))
+        for part, accepted in ((typed, True), (read_quarantine(spark, out_root, kind), False)):
+            part = part.select(F.lit(log).alias("log"), "seq", "ts", "key",
+                               F.lit(accepted).alias("accepted"))
+            rows = part if rows is None else rows.union(part)
+    return rows
 
 
 def build_movie_stores(spark: SparkSession, view_log: DataFrame, like_log: DataFrame,
@@ -122,9 +140,10 @@ def recover_quarantined_records(spark: SparkSession, out_root: str) -> DataFrame
     """Take back quarantined records whose only faults are numbers written as text.
 
     ``out_root`` is a folder that ``build_movie_stores`` wrote. Recovered records are
-    appended to the typed tables unless they are there already, then the movie tables are
-    written anew, and the quarantine is cut down last. So a run after a stop finishes the
-    work and counts no record twice. Returns the recovered records of both logs.
+    appended to the typed tables unless they are there already, which takes them out of the
+    quarantine (``read_quarantine``); then the movie tables are written anew. No record is
+    ever in neither table, and a run after a stop counts none twice. Returns the recovered
+    records of both logs.
     """
     def read_typed(kind: str) -> DataFrame:
         schema = VIEWS_SCHEMA if kind == "views" else LIKES_SCHEMA
@@ -145,12 +164,6 @@ def recover_quarantined_records(spark: SparkSession, out_root: str) -> DataFrame
          .write.mode("append").parquet(_path(out_root, kind)))
     if found:
         publish_movie_stores(spark, read_typed("views"), read_typed("likes"), out_root)
-    for kind in found:
-        left = _path(scratch, f"{kind}_rejected")
-        (read_quarantine(spark, out_root, kind).join(recovered[kind].select("seq"), "seq",
-                                                     "left_anti").write.parquet(left))
-        (spark.read.schema(REJECTED_SCHEMA).parquet(left)
-         .write.mode("overwrite").parquet(_path(out_root, f"{kind}_rejected")))
     columns = ["seq", "ts", "key", "_id"]
     text, number = F.lit(None).cast("string"), F.lit(None).cast("double")
     return recovered["views"].select(
@@ -160,29 +173,54 @@ def recover_quarantined_records(spark: SparkSession, out_root: str) -> DataFrame
             text.alias("view_category"), "score"))
 
 
+# Erased viewer accounts
+
+# A secret of the operator, so that names can't be guessed from their hashes.
+SECRET = "cinetally.erasure.secret"
+
+
+def _key_hash(spark: SparkSession) -> Column:
+    return F.sha2(F.concat(F.lit(spark.conf.get(SECRET, "")), "key"), 256)
+
+
+def screen_viewers(spark: SparkSession, root: str, keys: DataFrame) -> None:
+    """From now on, drop every record with one of ``keys`` (one column, ``key``) that is ingested
+    into ``root``, whatever its payload. Keys match exactly, and records without a key are kept.
+    Only hashes are stored; set ``cinetally.erasure.secret`` on the session, always the same."""
+    keys.where("key is not null").select(_key_hash(spark).alias("key_hash")).distinct() \
+        .write.mode("append").parquet(_path(root, "erased_keys"))
+
+
+def without_erased(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """Records (batch or stream) without those of accounts that were erased from ``root``. A stream
+    takes in accounts that are added later when it is started again."""
+    path = _path(root, "erased_keys")
+    if not tables.exists(spark, path):
+        return records
+    erased = spark.read.schema("key_hash STRING").parquet(path)
+    return records.join(erased, _key_hash(spark) == F.col("key_hash"), "left_anti")
+
+
 def erase_viewers(spark: SparkSession, root: str, keys: DataFrame, out_root: str) -> DataFrame:
     """Write everything under ``root`` anew to ``out_root``, without the viewer accounts in
     ``keys`` (one column, ``key``): typed records, quarantines and the five movie tables.
 
     ``root`` is a folder that ``build_movie_stores`` or this job wrote; ``out_root`` must be
-    new. Keys match exactly, and records without a key always stay. Hashes of the erased keys
-    are handed on in ``erased_keys``, so copies of their records that arrive later go in the
-    next run. Nothing under ``root`` is changed: whoever owns that folder deletes it once
-    readers have moved on. Returns the movie tables' row per movie.
+    new. Keys match exactly, and records without a key always stay. The erased accounts stay
+    screened (``screen_viewers``): later ingests into ``out_root`` drop their records. Nothing
+    under ``root`` is changed: whoever owns that folder deletes it once readers have moved on.
+    Returns the movie tables' row per movie.
     """
-    key_hash = F.sha2(F.col("key"), 256)
-    erased = keys.where("key is not null").select(key_hash.alias("key_hash"))
-    known, handed_on = _path(root, "erased_keys"), _path(out_root, "erased_keys")
+    known = _path(root, "erased_keys")
     if tables.exists(spark, known):
-        erased = erased.union(spark.read.schema("key_hash STRING").parquet(known))
-    erased.distinct().write.parquet(handed_on)
-    erased = spark.read.schema("key_hash STRING").parquet(handed_on)
+        spark.read.schema("key_hash STRING").parquet(known).write.parquet(
+            _path(out_root, "erased_keys"))
+    screen_viewers(spark, out_root, keys)
     left = {}
     for name, schema in (("views", VIEWS_SCHEMA), ("likes", LIKES_SCHEMA),
                          ("views_rejected", REJECTED_SCHEMA), ("likes_rejected", REJECTED_SCHEMA)):
         rows = spark.read.schema(schema).parquet(_path(root, name))
-        (rows.join(erased, key_hash == F.col("key_hash"), "left_anti")
-         .write.parquet(_path(out_root, name)))
+        without_erased(spark, rows, out_root).write.parquet(_path(out_root, name))
         left[name] = spark.read.schema(schema).parquet(_path(out_root, name))
     return publish_movie_stores(spark, left["views"], left["likes"], out_root)
 
@@ -394,12 +432,17 @@ SELECT t._id, t.title, t.views, t.start_only, t.half, t."full", s.score_sum,
 FROM ({MOVIE_VIEW_TOTALS_SQL}) t LEFT JOIN ({SCORE_TOTALS_SQL}) s ON s._id = t._id
 """
 
-# The same once the account with the most view records is erased.
-STORES_WITHOUT_BUSIEST_VIEWER_SQL = f"""
+# Both logs without the account that has the most view records.
+WITHOUT_BUSIEST_VIEWER = """
 WITH busiest AS (
   SELECT key FROM main.view_log WHERE key IS NOT NULL
   GROUP BY key ORDER BY count(DISTINCT seq) DESC, encode(key) LIMIT 1),
 view_log AS (SELECT * FROM main.view_log WHERE key IS NULL OR key NOT IN (FROM busiest)),
 like_log AS (SELECT * FROM main.like_log WHERE key IS NULL OR key NOT IN (FROM busiest))
-{MOVIE_STORES_SQL}
+"""
+STORES_WITHOUT_BUSIEST_VIEWER_SQL = f"{WITHOUT_BUSIEST_VIEWER} {MOVIE_STORES_SQL}"
+SCREENED_RECORDS_SQL = f"""{WITHOUT_BUSIEST_VIEWER}
+SELECT 'view_log' AS log, seq, ts, key, ok IS TRUE AS accepted FROM ({D.VALIDATED_VIEWS_SQL})
+UNION ALL
+SELECT 'like_log', seq, ts, key, ok IS TRUE FROM ({D.VALIDATED_LIKES_SQL})
 """

@@ -35,6 +35,7 @@ from cinetally.functions.categories import category_counts
 from cinetally.functions.timecols import MICROS, floor_div, micros, seconds_of
 from cinetally.operators import decode as D
 from cinetally.operators import panes as PN
+from cinetally.plans.jobs import join_stores, without_erased
 from cinetally.plans.tables import KeyedTable, make_folder
 from cinetally.schemas import LIKES_SCHEMA, PAIRS_SCHEMA, REJECTED_SCHEMA, VIEWS_SCHEMA
 from cinetally.sources.logs import read_log_stream
@@ -123,11 +124,12 @@ def start_ingest(spark: SparkSession, raw: DataFrame, kind: str, layout: StoreLa
                  trigger=None) -> StreamingQuery:
     """One query over a raw log stream. It appends each record once, typed or, with its payload
     and a reason, rejected (replayed copies of a ``seq`` are dropped with state). ``arrived`` is
-    the time of the record's batch."""
+    the time of the record's batch. Records of viewer accounts that ``screen_viewers`` names for
+    this folder are dropped first."""
     if kind not in RECORDS:
         raise ValueError("kind must be 'views' or 'likes'")
     validate, schema = RECORDS[kind]
-    rows = validate(raw).select(
+    rows = validate(without_erased(spark, raw, layout.root)).select(
         *schema.names, F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason",
         F.current_timestamp().alias("arrived"), F.col("reason").isNull().alias("accepted"))
     writer = (rows.dropDuplicates(["seq"]).writeStream.format("parquet").outputMode("append")
@@ -336,8 +338,6 @@ def run_movie_stores(spark: SparkSession, view_log_path: str, like_log_path: str
 
 def movie_stores_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The build_movie_stores row per movie, from the published tables."""
-    from cinetally.plans.jobs import join_stores
-
     layout = StoreLayout(root)
     totals = read_view_totals(spark, layout)
     return join_stores(totals.select("_id", "title", "views"),

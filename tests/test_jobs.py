@@ -11,6 +11,7 @@ from cinetally.operators import pairs as PR
 from cinetally.operators import panes as PN
 from cinetally.operators import totals as TT
 from cinetally.plans import jobs as J
+from cinetally.streaming import movie_stores as S
 from tests import fixtures as FX
 
 
@@ -101,3 +102,29 @@ def test_erased_viewers_leave_every_table(spark):
     assert [r.seq for r in J.read_quarantine(spark, f"{folder}/2", "views").collect()] == [98]
     windows = spark.read.parquet(f"{folder}/2/hopping_1m", f"{folder}/2/hopping_5m")
     assert windows.where("_id = 1").isEmpty()
+
+
+def test_erased_viewers_stay_out_of_later_ingests(spark):
+    """Batch and continuous ingest drop records of screened accounts, also rejected ones."""
+    folder = tempfile.mkdtemp(prefix="cinetally-screen-")
+    bad = FX.log_df(spark, [(99, FX.at(1), "a", "{oops"), (98, FX.at(1), "a ", "{oops")])
+    log, likes = FX.view_log(spark).unionByName(bad), FX.like_log(spark)
+    J.build_movie_stores(spark, log, likes, f"{folder}/old")
+    keys = spark.createDataFrame([("a",), (None,)], "key STRING")
+    J.erase_viewers(spark, f"{folder}/old", keys, f"{folder}/new")
+    J.build_movie_stores(spark, log, likes, f"{folder}/new")  # all records arrive once more
+    kept = [(r.log, r.seq) for r in J.read_records(spark, f"{folder}/new").collect()]
+    want = [("view_log", s) for s, key, *_ in FX.VIEWS if key != "a"] + [("view_log", 98)] + [
+        ("like_log", s) for s, key, *_ in FX.LIKES if key != "a"]
+    assert sorted(kept) == sorted(want)
+
+    J.screen_viewers(spark, f"{folder}/live", keys)
+    log.write.parquet(f"{folder}/views")
+    likes.write.parquet(f"{folder}/likes")
+    S.run_movie_stores(spark, f"{folder}/views", f"{folder}/likes", f"{folder}/live",
+                       parts=("views", "likes", "totals"))
+    live = S.StoreLayout(f"{folder}/live")
+    kept = [(log, r.seq) for log, kind in (("view_log", "views"), ("like_log", "likes"))
+            for r in S.read_records(spark, live, kind).collect()]
+    assert sorted(kept) == sorted(want)
+    assert {r["_id"] for r in S.read_view_totals(spark, live).collect()} == {2, 3, 4}
