@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame, which is written and read
-again before the next stage. All but the last keep the columns of ``documents``.
+again before the next stage. All but the last keep the columns of ``documents``, and further ones.
+A null text counts as empty. Rows are told apart by themselves, not by ``doc_id``, which may be null
+or reused. Every stage takes an empty table.
 """
 
 from __future__ import annotations
@@ -26,17 +28,21 @@ def _limit_batches(spark: SparkSession) -> None:
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules; cutoffs come from the table of labels."""
+    """Drop documents that fail the quality rules; cutoffs come from the table of labels.
+
+    Null, empty and very short texts fail. Equal texts share their fate.
+    """
     _limit_batches(spark)
-    m = quality.measures(F.col("text"))
+    measured = staged(docs.select(F.struct(*docs.columns).alias("doc"),
+                                  quality.measures(F.col("text")).alias("m")), "measured")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    cutoffs = quality.fit_cutoffs(docs.select("doc_id", m.alias("m")), labels)
-    return (docs.withColumn("__m", m).where(quality.kept(F.col("__m"), cutoffs))
-            .select(*docs.columns))
+    cutoffs = quality.fit_cutoffs(measured.select("doc.doc_id", "m"), labels)
+    return measured.where(quality.kept(F.col("m"), cutoffs)).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete later copies of line runs that repeat across documents."""
+    """Delete later copies of line runs that repeat across documents. No document goes; one whose
+    lines all stand elsewhere is left with an empty text."""
     return _recounted(lines.without_repeated_runs(docs))
 
 
@@ -47,13 +53,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by its kind."""
+    """Replace personal data by its kind. Null and empty texts stay as they are."""
     _limit_batches(spark)
     return _recounted(docs.withColumn("text", pii.redacted(F.col("text"), pii.fit_spans(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise and pack into sequences; each row is a piece of a document with its ids."""
+    """Tokenise and pack into sequences; each row is a piece of a document with its ids. A null or
+    empty text is a piece with the end token alone."""
     _limit_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     ids = packing.token_ids(F.col("text"), path)
@@ -76,8 +83,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the table of documents."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, data_dir), name.replace(" ", "-"))
-    return docs
+    """Apply all stages to the table of documents. The session's batch limits are as before
+    afterwards."""
+    before = {name: spark.conf.get(name) for name in BATCH_LIMITS}
+    try:
+        docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+        for name, stage in STAGES:
+            docs = staged(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        return docs
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
