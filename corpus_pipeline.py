@@ -33,11 +33,11 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     Null, empty and very short texts fail. Equal texts share their fate.
     """
     _limit_batches(spark)
-    measured = staged(docs.select(F.struct(*docs.columns).alias("doc"),
-                                  quality.measures(F.col("text")).alias("m")), "measured")
+    m = quality.measures(F.col("text"))  # worked out twice, as a copy of all texts costs more disk
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    cutoffs = quality.fit_cutoffs(measured.select("doc.doc_id", "m"), labels)
-    return measured.where(quality.kept(F.col("m"), cutoffs)).select("doc.*")
+    cutoffs = quality.fit_cutoffs(docs.select("doc_id", m.alias("m")), labels)
+    return (docs.withColumn("__m", m).where(quality.kept(F.col("__m"), cutoffs))
+            .select(*docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
