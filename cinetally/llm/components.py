@@ -13,7 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the (a, b) links; a component is its least node.
 
     In each round every node joins its least neighbour, and links are redrawn between what the
-    nodes joined. At least half of the nodes that still have links vanish each round.
+    nodes joined. Usually most nodes vanish in a round; in a chain in ascending order, few do.
     """
     links = staged(edges.where("a <> b").select("a", "b").distinct(), "links")
     rounds = []

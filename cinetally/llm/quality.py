@@ -98,7 +98,9 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection: flo
 
     ``measured`` has doc_id and the struct ``m``; ``labels`` has doc_id and quality (1 is
     good). A document whose labels disagree, or are null, counts as not good. Rules without
-    enough evidence get no cutoff and reject nothing. The driver receives one row per band.
+    enough evidence get no cutoff and reject nothing. The limit on false rejections holds for each
+    rule by itself, so all rules together may reject as many times that share. The driver receives
+    one row per band.
     """
     good = (labels.groupBy("doc_id").agg(F.min(F.coalesce("quality", F.lit(0))).alias("quality"))
             .where("quality = 1").select("doc_id"))
