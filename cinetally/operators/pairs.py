@@ -25,22 +25,24 @@ DEFAULT_GAP = 30.0
 
 
 def view_like_pairs(views: DataFrame, likes: DataFrame, gap: float | str = DEFAULT_GAP,
-                    on: str = "key") -> DataFrame:
-    """``view_seq, like_seq, view_ts, like_ts, _id, title, score``, one row per pair."""
+                    on: str = "key", view_columns: tuple[str, ...] = ("_id", "title"),
+                    like_columns: tuple[str, ...] = ("score",)) -> DataFrame:
+    """``view_seq, like_seq, view_ts, like_ts, _id, title, score``, one row per pair. After the
+    times come ``view_columns`` and ``like_columns``, whose names must differ."""
     gap_us = int(round(seconds_of(gap) * MICROS))
     width = max(gap_us, 1)
     v = (views.where(F.col(on).isNotNull())
          .select(F.col(on).alias("_jk"), F.col("seq").alias("view_seq"),
-                 F.col("ts").alias("view_ts"), "_id", "title",
+                 F.col("ts").alias("view_ts"), *view_columns,
                  floor_div(micros("ts"), width).alias("_bucket")))
     lb = floor_div(micros("ts"), width)
     l = (likes.where(F.col(on).isNotNull())
          .select(F.col(on).alias("_jk"), F.col("seq").alias("like_seq"),
-                 F.col("ts").alias("like_ts"), "score",
+                 F.col("ts").alias("like_ts"), *like_columns,
                  F.explode(F.array(lb - 1, lb, lb + 1)).alias("_bucket")))
     close = F.abs(micros("view_ts") - micros("like_ts")) <= F.lit(gap_us)
     return (v.join(l, ["_jk", "_bucket"], "inner").where(close)
-            .select("view_seq", "like_seq", "view_ts", "like_ts", "_id", "title", "score"))
+            .select("view_seq", "like_seq", "view_ts", "like_ts", *view_columns, *like_columns))
 
 
 def score_totals(pairs: DataFrame) -> DataFrame:

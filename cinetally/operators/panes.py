@@ -205,6 +205,9 @@ UNION ALL SELECT 300, * FROM ({HOPPING_5M_SQL})
 """
 
 _AS_OF = f"(SELECT max(ts) FROM ({_VIEWS}))"
+WINDOWS_OF_LAST_DAY_SQL = f"""
+SELECT * FROM ({LIVE_WINDOWS_SQL}) WHERE window_start >= {_AS_OF} - INTERVAL 1 DAY
+"""
 _C_US = f"((epoch_us({_AS_OF}) + 999999) // 1000000 * 1000000)"
 
 

@@ -15,7 +15,10 @@ from cinetally.operators import decode as D
 from cinetally.operators import leaderboards as L
 from cinetally.operators import pairs as PR
 from cinetally.operators import panes as PN
+from cinetally.operators import ratings as RT
 from cinetally.operators import replays as RP
+from cinetally.operators import retries as RY
+from cinetally.operators import spans as SP
 from cinetally.operators import totals as TT
 from cinetally.sources.logs import read_log, read_requests, table_path, unique_records
 
@@ -131,8 +134,29 @@ def running_mean_score(spark, data_dir):
     return PR.running_mean_score(pairs(spark, data_dir))
 
 
+def explain_ratings(spark, data_dir, gap=PR.DEFAULT_GAP):
+    """Where every accepted rating counts. Both logs are read by two branches, so they are decoded
+    once and staged."""
+    return RT.explain_ratings(staged(spark, views(spark, data_dir), "typed-views"),
+                              staged(spark, likes(spark, data_dir), "typed-likes"), gap)
+
+
+def retry_impact(spark, data_dir, gap=PR.DEFAULT_GAP):
+    """Movies whose view count or mean score producers distorted by sending records again."""
+    sent_views = RY.events(D.validate_views(view_log(spark, data_dir)), "_id")
+    sent_likes = RY.events(D.validate_likes(like_log(spark, data_dir)), "score")
+    return RY.retry_impact(staged(spark, sent_views, "view-events"), sent_likes, gap)
+
+
 # Leaderboards
 
+def leaderboard_history(spark, data_dir, k: int = L.DEFAULT_K):
+    """When each movie entered and left the four top-ten lists."""
+    typed = staged(spark, views(spark, data_dir), "typed-views")
+    matched = PR.view_like_pairs(typed, likes(spark, data_dir))
+    return SP.leaderboard_history(typed, matched, k, stage=lambda df, name: staged(spark, df, name))
+
+
 def best_by_views(spark, data_dir, k: int = L.DEFAULT_K):
     return L.best_by_views(TT.view_totals(views(spark, data_dir)), k)
 

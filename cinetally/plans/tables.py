@@ -15,11 +15,14 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_COMMITTED"
+# What this process wrote to each keyed table: folders and commit files.
+_WRITTEN: dict[str, set[str]] = {}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -106,14 +109,14 @@ class KeyedTable:
 
     A version is the number of batches so far and a step: 0 for a batch, more for later changes. Publishing a
     batch that is committed already changes nothing. One job writes at a time. It removes the
-    folders it wrote itself, one ``fold`` after another one has replaced them, so that readers have
-    that long to finish. ``outdated`` lists what earlier jobs left.
+    folders that its own process wrote, one ``fold`` after another one has replaced them, so that
+    readers have that long to finish. ``outdated`` lists what earlier processes left.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str,
                  time: str | None = None):
         self.spark, self.root, self.keys, self.schema, self.time = spark, root, keys, schema, time
-        self.written: set[str] = set()  # folders and commits of this run
+        self.written = _WRITTEN.setdefault(root, set())
         self.replaced: set[str] = set()
 
     def _hadoop_path(self, *parts: str):
@@ -223,15 +226,39 @@ class KeyedTable:
             self._commit(version, folders | {d: [f] for d, f in new.items()})
         self._remove_replaced()
 
+    def expire(self, before: datetime) -> None:
+        """Take out all rows whose time is before ``before`` (UTC). Of what is stored by date, only
+        the date that it falls on is written again."""
+        (batches, step), folders = self._state()
+        day = before.date().isoformat()
+        left = {d: own for d, own in folders.items() if d >= day}
+        if day in left:
+            rows = self._current({day: left[day]})
+            old = F.unix_micros(self.time) < round(before.timestamp() * 1_000_000)
+            if not rows.where(old).isEmpty():
+                left.pop(day)
+                new = self._write(rows.where(~old), (batches, step + 1))
+                left |= {d: [f] for d, f in new.items()}
+        if left != folders:
+            self._commit((batches, step + 1), left)
+
     def outdated(self) -> list[str]:
         """Folders and commit files that the newest commit no longer needs."""
         used = {f for own in self._state()[1].values() for f in own}
         return [f"data/{f}" for f in self._names("data") if f not in used] + [
             f"commits/{n}" for n in self._commits()[:-1]]
 
+    def remove_outdated(self) -> None:
+        """Delete what the newest commit no longer needs and this process wrote, at once. Use it when
+        nobody still reads an earlier state."""
+        self._remove(self.written & set(self.outdated()))
+
     def _remove_replaced(self) -> None:
-        for name in self.replaced:
+        self._remove(self.written & self.replaced)
+        self.replaced = self.written & set(self.outdated())
+
+    def _remove(self, names: set[str]) -> None:
+        for name in names:
             path = self._hadoop_path(name)
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-        self.written -= self.replaced
-        self.replaced = self.written & set(self.outdated())
+        self.written -= names

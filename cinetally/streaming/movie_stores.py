@@ -57,6 +57,8 @@ PUBLISHED = {
     **{name: (["_id", "window_start"], WINDOWS_SCHEMA_DDL, "window_start")
        for name in WINDOW_TABLES.values()},
 }
+# How far back each published table reaches, if the retention job has shortened it.
+RETENTION = (["name"], "name STRING, kept_from BIGINT", None)
 # Batches between merges of a table's changed rows, which bound what its readers scan.
 FOLD_EVERY = 50
 DEFAULT_LATENESS = "1 day"
@@ -179,11 +181,19 @@ def start_view_totals(spark: SparkSession, layout: StoreLayout, trigger=None) ->
     return _publishing_sink(spark, rows, layout, "view_totals", trigger)
 
 
-def windows_around(panes: KeyedTable, changed: DataFrame, dates: list[str],
-                   size: int) -> DataFrame:
-    """The windows of ``size`` seconds around changed panes of these dates, from all panes."""
+def kept_from(spark: SparkSession, layout: StoreLayout) -> int | None:
+    """The first window start that the retention job has left, in microseconds."""
+    row = KeyedTable(spark, layout.path("_retention"), *RETENTION).read().first()
+    return row and row.kept_from
+
+
+def windows_around(panes: KeyedTable, changed: DataFrame, dates: list[str], size: int,
+                   since: int | None = None) -> DataFrame:
+    """The windows of ``size`` seconds around changed panes of these dates, from all panes. Those
+    that begin before ``since`` (microseconds) are left out."""
     near = {str(date.fromisoformat(d) + timedelta(days=n)) for d in dates for n in (-1, 0, 1)}
-    return PN.windows_near(panes.read(near), changed, size)
+    windows = PN.windows_near(panes.read(near), changed, size)
+    return windows if since is None else windows.where(micros("window_start") >= since)
 
 
 def start_view_panes(spark: SparkSession, layout: StoreLayout, lateness=DEFAULT_LATENESS,
@@ -191,7 +201,8 @@ def start_view_panes(spark: SparkSession, layout: StoreLayout, lateness=DEFAULT_
     """Per-second category counts. Panes whose second is more than ``lateness`` behind
     the newest record are closed and their state dropped; until then every batch
     publishes the panes it changed. With ``windows``, it also publishes the one- and
-    five-minute windows around them, so open windows can be read at any time."""
+    five-minute windows around them, so open windows can be read at any time. Windows that the
+    retention job has removed do not come back."""
     views = typed_stream(spark, layout, "views").withWatermark("ts", lateness)
     panes = views.groupBy("_id", F.window("ts", "1 second").alias("_w")).agg(
         F.count(F.lit(1)).alias("views"), *category_counts())
@@ -199,11 +210,12 @@ def start_view_panes(spark: SparkSession, layout: StoreLayout, lateness=DEFAULT_
                         "start_only", "half", "full")
     published = layout.table(spark, "view_panes")
     tables = {size: layout.table(spark, name) for size, name in WINDOW_TABLES.items()}
+    since = kept_from(spark, layout)
 
     def publish_windows(changed: DataFrame, dates: list[str], batch_id: int) -> None:
         for size, table in tables.items():
             if dates:
-                table.publish(windows_around(published, changed, dates, size), batch_id)
+                table.publish(windows_around(published, changed, dates, size, since), batch_id)
             fold_on_schedule(table, batch_id)
 
     return _publishing_sink(spark, rows, layout, "view_panes", trigger,

@@ -142,6 +142,14 @@ def maintain_movie_stores(spark: SparkSession, data_dir: str, parts: int = 3) ->
     return U.maintain_movie_stores(spark, root)
 
 
+def expire_old_windows(spark: SparkSession, data_dir: str, retention: float | str = "1 day"
+                       ) -> DataFrame:
+    """Run the continuous job on the view log, then remove all windows older than ``retention`` from
+    the tables it published; returns those that are left."""
+    layout = replay(spark, data_dir, ("views", "totals", "windows"))
+    return U.expire_old_windows(spark, layout.root, retention, free=True)
+
+
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that came after a newer one, and whether the continuous windows and join still
     took it."""
