@@ -7,9 +7,10 @@ job over the exported logs would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.functions.timecols import MICROS, from_micros, micros
 from cinetally.operators import cards as C
 from cinetally.operators import decode as D
 from cinetally.operators import leaderboards as L
@@ -45,11 +46,21 @@ def views(spark: SparkSession, data_dir: str, with_pct: bool = False) -> DataFra
     return D.decode_views(view_log(spark, data_dir), with_pct)
 
 
-def latest_view_time(spark: SparkSession, data_dir: str):
-    """The greatest time among accepted views, as a scalar subquery column. Copies of a
-    log position do not change a maximum, so no de-duplication is needed for it."""
-    return D.accepted_views(D.validate_views(view_log(spark, data_dir))).select(
-        F.max("ts")).scalar()
+def latest_view_time(spark: SparkSession, data_dir: str) -> Column:
+    """The greatest time among accepted views, NULL without any. Payloads are parsed from the newest
+    record back, in stretches that grow until one holds an accepted view, so that most of a log is
+    never parsed for it."""
+    log = read_log(spark, table_path(data_dir, "view_log"))
+    first, last = log.select(F.min(micros("ts")), F.max(micros("ts"))).first()
+    latest, start, span = None, last, 60 * MICROS
+    while latest is None and start is not None:
+        start = max(first, last - span)
+        recent = log.where(F.col("ts") >= from_micros(F.lit(start)))
+        latest = D.accepted_views(D.validate_views(recent)).select(F.max(micros("ts"))).first()[0]
+        if start == first:
+            break
+        span *= 60
+    return from_micros(F.lit(latest).cast("long"))
 
 
 def _as_of(spark, data_dir, as_of):
@@ -389,7 +400,7 @@ def publish_window_panes(spark, data_dir):
     from cinetally.plans.jobs import publish_window_panes as publish
     from cinetally.session import new_work_dir
 
-    return publish(spark, views(spark, data_dir), new_work_dir(spark, "panes") + "/view_panes")
+    return publish(spark, views(spark, data_dir), new_work_dir(spark, "panes"))
 
 
 def _days(df: DataFrame) -> list:

@@ -16,6 +16,9 @@ the lineage: a lost executor never forces a re-parse of the raw logs.
 from __future__ import annotations
 
 import math
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +31,9 @@ from cinetally.operators import totals as TT
 from cinetally.operators.pairs import SCORE_TOTALS_SQL
 from cinetally.operators.totals import MOVIE_VIEW_TOTALS_SQL
 from cinetally.plans import tables
-from cinetally.schemas import LIKES_SCHEMA, PANES_SCHEMA, REJECTED_SCHEMA, VIEWS_SCHEMA
+from cinetally.plans.tables import KeyedTable
+from cinetally.schemas import LIKES_DDL, LIKES_SCHEMA, PANES_DDL, PANES_SCHEMA, REJECTED_SCHEMA, \
+    VIEWS_DDL, VIEWS_SCHEMA
 from cinetally.session import scratch_dir
 
 STORE_TABLES = ("view_totals", "category_totals", "score_totals", "hopping_1m", "hopping_5m")
@@ -235,51 +240,68 @@ def _utc_hour(ts: Column) -> Column:
     return (F.floor(F.unix_seconds(ts) / F.lit(3600)) % 24).cast("int")
 
 
-def pane_partitions(panes: DataFrame) -> DataFrame:
-    """Add ``pane_date`` and ``pane_hour``: the UTC date and hour of ``pane_start``,
-    whatever the session time zone."""
-    start = F.col("pane_start")
-    return panes.withColumn("pane_date", _utc_date(start)).withColumn("pane_hour", _utc_hour(start))
+def _by_hour(rows: DataFrame, time: str) -> DataFrame:
+    """Add ``date`` and ``hour`` (UTC, whatever the session time zone) and bring the rows of an hour
+    together, so that an hour becomes few files and a busy one still several tasks."""
+    return (rows.withColumn("date", _utc_date(F.col(time))).withColumn("hour", _utc_hour(F.col(time)))
+            .hint("rebalance", "date", "hour"))
 
 
-def publish_window_panes(spark: SparkSession, views: DataFrame, path: str,
-                         changed: DataFrame | None = None) -> DataFrame:
-    """Write ``view_panes`` partitioned by ``pane_date`` / ``pane_hour`` (UTC).
+def publish_window_panes(spark: SparkSession, views: DataFrame, root: str) -> DataFrame:
+    """Add typed views to those stored under ``root`` and write the panes of their hours anew.
 
-    With ``changed`` (new or late view records), only the hours those records fall in
-    are recomputed from ``views`` and rewritten (dynamic partition overwrite); other
-    partitions are left alone. Without it, every partition present is rewritten. A
-    rerun leaves the same table. Returns the published panes.
+    ``<root>/views`` and ``<root>/view_panes`` are both partitioned by UTC ``date`` and ``hour``, so
+    a late record reads and writes one hour, however many views there are. Views that are stored
+    already (same ``seq``) change nothing, also after a run that stopped half-way. Returns the
+    published panes.
     """
-    source = views
-    if changed is not None:
-        hours = pane_partitions(changed.select(PN.floor_second("ts").alias("pane_start"))) \
-            .select("pane_date", "pane_hour").distinct()
-        source = pane_partitions(views.withColumn("pane_start", PN.floor_second("ts"))) \
-            .join(hours, ["pane_date", "pane_hour"], "left_semi").drop(
-                "pane_start", "pane_date", "pane_hour")
-    out = pane_partitions(PN.view_panes(source))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pane_date", "pane_hour").parquet(path))
-    return read_panes(spark, path)
-
-
-def read_panes(spark: SparkSession, path: str, movie_id: int | None = None,
+    path = _path(root, "views")
+
+    def append(rows: DataFrame) -> None:
+        _by_hour(rows, "ts").write.mode("append").partitionBy("date", "hour").parquet(path)
+
+    def stored() -> DataFrame:
+        return spark.read.schema(f"{VIEWS_DDL}, date DATE, hour INT").parquet(path)
+
+    if tables.exists(spark, path):
+        scratch = _path(scratch_dir(spark, "new-views"), "views")
+        views.write.parquet(scratch)
+        new = spark.read.schema(VIEWS_SCHEMA).parquet(scratch)
+        touched = _in_hours(new)
+        append(new.join(stored().where(touched).select("seq"), "seq", "left_anti"))
+        changed = stored().where(touched)
+    else:
+        append(views)
+        changed = stored()
+    (_by_hour(PN.view_panes(changed), "pane_start").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date", "hour")
+     .parquet(_path(root, "view_panes")))
+    return read_panes(spark, root)
+
+
+def _in_hours(views: DataFrame) -> Column:
+    """A condition on ``date`` and ``hour`` that holds for the hours of these views (one row each
+    comes to the driver), for use as a partition filter."""
+    hours = (views.select(_utc_date(F.col("ts")).alias("date"), _utc_hour(F.col("ts")).alias("hour"))
+             .groupBy("date").agg(F.collect_set("hour").alias("hours")).collect())
+    return reduce(or_, ((F.col("date") == F.lit(r.date)) & F.col("hour").isin(r.hours)
+                        for r in hours), F.lit(False))
+
+
+def read_panes(spark: SparkSession, root: str, movie_id: int | None = None,
                start=None, end=None) -> DataFrame:
     """Published panes, optionally for one movie and ``[start, end)``; the time range
     is also stated on the partition columns so only its partitions are listed."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(f"{PANES_DDL}, date DATE, hour INT").parquet(_path(root, "view_panes"))
     if start is not None:
         s = F.lit(start).cast("timestamp")
         d, h = _utc_date(s), _utc_hour(s)
-        df = df.where((F.col("pane_date") > d) | ((F.col("pane_date") == d)
-                                                  & (F.col("pane_hour") >= h)))
+        df = df.where((F.col("date") > d) | ((F.col("date") == d) & (F.col("hour") >= h)))
         df = df.where(F.col("pane_start") >= s)
     if end is not None:
         e = F.lit(end).cast("timestamp")
         d, h = _utc_date(e), _utc_hour(e)
-        df = df.where((F.col("pane_date") < d) | ((F.col("pane_date") == d)
-                                                  & (F.col("pane_hour") <= h)))
+        df = df.where((F.col("date") < d) | ((F.col("date") == d) & (F.col("hour") <= h)))
         df = df.where(F.col("pane_start") < e)
     if movie_id is not None:
         df = df.where(F.col("_id") == F.lit(movie_id))
@@ -288,141 +310,115 @@ def read_panes(spark: SparkSession, path: str, movie_id: int | None = None,
 
 # Exactly-once merges of new batches
 
-_TOTALS_KEEP = ("_id", "title", "title_ts", "title_seq", "views", "start_only", "half", "full")
+_TITLE_DDL = "_id INT, title STRING, title_ts TIMESTAMP, title_seq BIGINT"
+_VIEW_COUNTS = ("views", "start_only", "half", "full")
 
 
-def _new_records(spark: SparkSession, root: str, ledger_part: str, batch: DataFrame
-                 ) -> DataFrame:
-    """Records of ``batch`` not applied by any committed version (matched on ``seq``).
+def _records(spark: SparkSession, root: str, kind: str) -> KeyedTable:
+    """The typed records that were merged so far, by date."""
+    return KeyedTable(spark, _path(root, kind), ["seq"],
+                      VIEWS_DDL if kind == "views" else LIKES_DDL, "ts")
 
-    Applied records are kept per version with their UTC date; only ledger rows of the
-    dates present in the batch are compared.
-    """
-    batch = batch.distinct().withColumn("_date", _utc_date(F.col("ts")))
-    ledger = tables.read_all_versions(
-        spark, root, ledger_part,
-        "seq BIGINT, _date DATE")
-    dates = batch.select("_date").distinct()
-    seen = ledger.join(dates, "_date", "left_semi")
-    return batch.join(seen, ["seq", "_date"], "left_anti").drop("_date")
-
-
-def _merge_totals(current: DataFrame | None, delta: DataFrame) -> DataFrame:
-    if current is None:
-        return delta.select(*_TOTALS_KEEP)
-    c, d = current.alias("c"), delta.alias("d")
-    newer = F.struct("d.title_ts", "d.title_seq") > F.struct("c.title_ts", "c.title_seq")
-    take_d = F.col("c._id").isNull() | (F.col("d._id").isNotNull() & newer)
-
-    def pick(name):
-        return F.when(take_d, F.col(f"d.{name}")).otherwise(F.col(f"c.{name}"))
-
-    def add(name):
-        return (F.coalesce(F.col(f"c.{name}"), F.lit(0))
-                + F.coalesce(F.col(f"d.{name}"), F.lit(0))).alias(name)
-    return c.join(d, F.col("c._id") == F.col("d._id"), "full_outer").select(
-        F.coalesce("c._id", "d._id").alias("_id"),
-        pick("title").alias("title"), pick("title_ts").alias("title_ts"),
-        pick("title_seq").alias("title_seq"),
-        add("views"), add("start_only"), add("half"), add("full"))
+
+def _take_in(records: KeyedTable, decoded: DataFrame, log: DataFrame, batch: int
+             ) -> tuple[DataFrame, list[str]]:
+    """Store the records of a batch that no earlier one had; returns them and their dates. Of the
+    stored ones, only those of the batch's own dates are read (one row per date comes to the
+    driver)."""
+    dates = [str(r[0]) for r in log.select(_utc_date(F.col("ts"))).distinct().collect()]
+    return records.publish(decoded.join(records.added(dates).select("seq"), "seq", "left_anti"),
+                           batch)
+
+
+def _added_up(current: DataFrame, delta: DataFrame, counts: tuple[str, ...]) -> DataFrame:
+    """The rows of the movies in ``delta``, added to their current ones, with the later title."""
+    last = F.greatest(*[F.struct(f"{side}.title_ts", f"{side}.title_seq", f"{side}.title")
+                        for side in ("old", "new")])
+    return (delta.alias("new").join(current.alias("old"), "_id", "left")
+            .select("_id", last.alias("_last"),
+                    *[(F.col(f"new.{c}") + F.coalesce(f"old.{c}", F.lit(0))).alias(c)
+                      for c in counts])
+            .select("_id", "_last.title", "_last.title_ts", "_last.title_seq", *counts))
+
+
+def _view_totals(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, _path(root, "totals"), ["_id"],
+                      f"{_TITLE_DDL}, " + ", ".join(f"{c} BIGINT" for c in _VIEW_COUNTS))
 
 
 def upsert_view_totals(spark: SparkSession, batch_log: DataFrame, root: str) -> DataFrame:
     """Merge one batch of raw view records into the published totals under ``root``.
 
-    Records already applied (same ``seq``) are skipped, so applying a batch again or a
-    replayed copy changes nothing. The batch's new records are written first into the
-    next, not yet committed, version (they are its ledger), the merged totals are
-    computed from them, and the version is committed last: readers see the batch wholly
-    or not at all. Returns the published totals ``_id, title, views, start_only, half,
-    full``.
+    Records merged already (same ``seq``) are skipped, so applying a batch again or a replayed copy
+    changes nothing. New records are stored first and counted next, from what was stored; a run that
+    stops between the two is completed by the next one. A batch costs what its own dates and movies
+    cost, not the whole history, and readers see it wholly or not at all. Returns the published
+    totals ``_id, title, views, start_only, half, full``.
     """
-    views = D.decode_views(batch_log)
-    fresh = _new_records(spark, root, "ledger", views)
-    versions = tables.committed_versions(spark, root)
-    nxt = (versions[-1] + 1) if versions else 0
-    ledger_path = tables.version_path(root, nxt, "ledger")
-    fresh.withColumn("_date", _utc_date(F.col("ts"))).write.mode("overwrite").parquet(ledger_path)
-    written = spark.read.parquet(ledger_path).drop("_date")
-    current = tables.read_latest(spark, root, "totals")
-    merged = _merge_totals(current, TT.movie_totals(written))
-    tables.write_version(spark, root, nxt, {"totals": merged})
+    records, totals = _records(spark, root, "views"), _view_totals(spark, root)
+
+    def merge(log: DataFrame) -> None:
+        batch = totals.batches
+        new, _ = _take_in(records, D.decode_views(log), log, batch)
+        totals.publish(_added_up(totals.read(), TT.movie_totals(new), _VIEW_COUNTS), batch)
+        for table in (records, totals):
+            table.fold_on_schedule(batch)
+
+    if records.batches > totals.batches:
+        merge(batch_log.limit(0))
+    merge(batch_log)
     return read_view_totals(spark, root)
 
 
 def read_view_totals(spark: SparkSession, root: str) -> DataFrame:
-    df = tables.read_latest(spark, root, "totals")
-    return df.select("_id", "title", "views", "start_only", "half", "full")
+    return _view_totals(spark, root).read().select("_id", "title", *_VIEW_COUNTS)
+
+
+def _score_totals(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, _path(root, "totals"), ["_id"],
+                      f"{_TITLE_DDL}, score_sum DOUBLE, total BIGINT")
 
 
 def upsert_score_totals(spark: SparkSession, view_batch: DataFrame, like_batch: DataFrame,
                         root: str, gap=PR.DEFAULT_GAP) -> DataFrame:
     """Merge one batch of raw view and rating records into the published score totals.
 
-    New pairs are those with at least one new record: new views with all likes applied
-    so far or new, plus applied views with new likes; no lateness limit. Applied
-    records are kept (typed) per version, so a retried batch or a replayed copy adds
-    nothing. Returns ``_id, title, score_sum, total``.
+    New pairs are those with at least one new record: new views with all likes so far, and earlier
+    views with new likes; no lateness limit. Earlier records are read only for the dates that
+    ``gap`` reaches from the new ones. Retries, replayed copies and stopped runs are dealt with as
+    in ``upsert_view_totals``. Returns ``_id, title, score_sum, total``.
     """
-    versions = tables.committed_versions(spark, root)
-    nxt = (versions[-1] + 1) if versions else 0
-    old_v = tables.read_all_versions(spark, root, "view_records",
-                                     "seq BIGINT, ts TIMESTAMP, key STRING, _id INT, "
-                                     "title STRING, _date DATE")
-    old_l = tables.read_all_versions(spark, root, "like_records",
-                                     "seq BIGINT, ts TIMESTAMP, key STRING, score DOUBLE, "
-                                     "_date DATE")
-    # New records are written first into the next, not yet committed, version: they
-    # are its ledger and the input of everything below, decoded once.
-    fresh_v = _new_records(spark, root, "view_records", D.decode_views(view_batch)).select(
-        "seq", "ts", "key", "_id", "title")
-    fresh_l = _new_records(spark, root, "like_records", D.decode_likes(like_batch)).select(
-        "seq", "ts", "key", "score")
-    for name, df in (("view_records", fresh_v), ("like_records", fresh_l)):
-        df.withColumn("_date", _utc_date(F.col("ts"))).write.mode("overwrite").parquet(
-            tables.version_path(root, nxt, name))
-    new_v = spark.read.parquet(tables.version_path(root, nxt, "view_records")).drop("_date")
-    new_l = spark.read.parquet(tables.version_path(root, nxt, "like_records")).drop("_date")
-    # Old records can only pair with new ones at most this many dates away.
+    views, likes = _records(spark, root, "views"), _records(spark, root, "likes")
+    totals = _score_totals(spark, root)
     reach = max(1, math.ceil(seconds_of(gap) / 86400))
 
-    def near(new):
-        days = new.select(_utc_date(F.col("ts")).alias("_day")).distinct()
-        return days.select(F.explode(F.sequence(F.date_sub("_day", reach),
-                                                F.date_add("_day", reach))).alias("_date")).distinct()
-    old_v = old_v.join(near(new_l), "_date", "left_semi").drop("_date")
-    old_l = old_l.join(near(new_v), "_date", "left_semi").drop("_date")
-    all_l = new_l.unionByName(old_l)
-    pairs = PR.view_like_pairs(new_v, all_l, gap).unionByName(
-        PR.view_like_pairs(old_v, new_l, gap))
-    delta = pairs.groupBy("_id").agg(
-        F.max(F.struct("view_ts", "view_seq", "title")).alias("_last"),
-        F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("total"))
-    delta = delta.select("_id", F.col("_last.title").alias("title"),
-                         F.col("_last.view_ts").alias("title_ts"),
-                         F.col("_last.view_seq").alias("title_seq"), "score_sum", "total")
-    current = tables.read_latest(spark, root, "totals")
-    if current is None:
-        merged = delta
-    else:
-        c, d = current.alias("c"), delta.alias("d")
-        newer = F.struct("d.title_ts", "d.title_seq") > F.struct("c.title_ts", "c.title_seq")
-        take_d = F.col("c._id").isNull() | (F.col("d._id").isNotNull() & newer)
-
-        def pick(n):
-            return F.when(take_d, F.col(f"d.{n}")).otherwise(F.col(f"c.{n}"))
-        merged = c.join(d, F.col("c._id") == F.col("d._id"), "full_outer").select(
-            F.coalesce("c._id", "d._id").alias("_id"), pick("title").alias("title"),
-            pick("title_ts").alias("title_ts"), pick("title_seq").alias("title_seq"),
-            (F.coalesce("c.score_sum", F.lit(0.0)) + F.coalesce("d.score_sum", F.lit(0.0)))
-            .alias("score_sum"),
-            (F.coalesce("c.total", F.lit(0)) + F.coalesce("d.total", F.lit(0))).alias("total"))
-    tables.write_version(spark, root, nxt, {"totals": merged})
+    def near(dates: list[str]) -> set[str]:
+        return {str(date.fromisoformat(d) + timedelta(days=n))
+                for d in dates for n in range(-reach, reach + 1)}
+
+    def merge(view_log: DataFrame, like_log: DataFrame) -> None:
+        batch = totals.batches
+        new_views, view_dates = _take_in(views, D.decode_views(view_log), view_log, batch)
+        new_likes, like_dates = _take_in(likes, D.decode_likes(like_log), like_log, batch)
+        pairs = PR.view_like_pairs(new_views, likes.added(near(view_dates)), gap).unionByName(
+            PR.view_like_pairs(views.added(near(like_dates), before=batch), new_likes, gap))
+        delta = pairs.groupBy("_id").agg(
+            F.max(F.struct("view_ts", "view_seq", "title")).alias("_last"),
+            F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("total")).select(
+                "_id", F.col("_last.title").alias("title"), F.col("_last.view_ts").alias("title_ts"),
+                F.col("_last.view_seq").alias("title_seq"), "score_sum", "total")
+        totals.publish(_added_up(totals.read(), delta, ("score_sum", "total")), batch)
+        for table in (views, likes, totals):
+            table.fold_on_schedule(batch)
+
+    if max(views.batches, likes.batches) > totals.batches:
+        merge(view_batch.limit(0), like_batch.limit(0))
+    merge(view_batch, like_batch)
     return read_score_totals(spark, root)
 
 
 def read_score_totals(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_latest(spark, root, "totals").select("_id", "title", "score_sum", "total")
+    return _score_totals(spark, root).read().select("_id", "title", "score_sum", "total")
 
 
 # Reference SQL (DuckDB) for the row per movie the store jobs return.

@@ -1,13 +1,11 @@
 """Publishing tables so that readers see each change wholly or not at all.
 
-Without a transactional table format on the classpath, a published table is a folder
-of numbered versions, ``<root>/v=<n>/``. A version is written in full under its own
-folder and committed by creating ``<root>/v=<n>/_COMMITTED`` last; readers and writers
-only ever look at committed versions, so a crashed write is invisible and a retry
-simply writes the same version again. Only folders this module created are replaced.
-
-All file-system calls are metadata operations on the driver through Hadoop's
-FileSystem API, so the same code works on HDFS, object stores and local disk.
+Without a transactional table format on the classpath, a published table is a folder of data that
+is written once, and one small file per commit that names the current data. Readers only follow
+commits, so a crashed write is invisible.
+
+All file-system calls are metadata operations on the driver through Hadoop's FileSystem API, so the
+same code works on HDFS, object stores and local disk.
 """
 
 from __future__ import annotations
@@ -20,9 +18,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_MARKER = "_COMMITTED"
-# What this process wrote to each keyed table: folders and commit files.
+# Batches between merges of a table's changed rows, which bound what its readers scan.
+FOLD_EVERY = 50
+# What this process wrote to each keyed table (folders and commit files), and what of it was
+# replaced by the last merge.
 _WRITTEN: dict[str, set[str]] = {}
+_REPLACED: dict[str, set[str]] = {}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -36,67 +37,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the committed versions under ``root``, ascending."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    status.getPath(), COMMIT_MARKER)):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def version_path(root: str, version: int, part: str | None = None) -> str:
-    base = f"{root.rstrip('/')}/v={version}"
-    return f"{base}/{part}" if part else base
-
-
-def write_version(spark: SparkSession, root: str, version: int,
-                  parts: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None
-                  ) -> None:
-    """Write every part of one version, then commit it."""
-    for name, df in parts.items():
-        writer = df.write.mode("overwrite")
-        cols = (partition_by or {}).get(name)
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(version_path(root, version, name))
-    touch(spark, f"{version_path(root, version)}/{COMMIT_MARKER}")
-
-
-def read_latest(spark: SparkSession, root: str, part: str, schema=None) -> DataFrame | None:
-    """The part of the newest committed version, or None when nothing is committed."""
-    versions = committed_versions(spark, root)
-    if not versions:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version_path(root, versions[-1], part))
-
-
-def read_all_versions(spark: SparkSession, root: str, part: str, schema) -> DataFrame:
-    """Union of one part over every committed version (an append-only log of deltas)."""
-    versions = committed_versions(spark, root)
-    paths = [version_path(root, v, part) for v in versions]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 class KeyedTable:
     """A published table that batches and upkeep jobs change row by row, read by key.
 
@@ -117,7 +62,7 @@ class KeyedTable:
                  time: str | None = None):
         self.spark, self.root, self.keys, self.schema, self.time = spark, root, keys, schema, time
         self.written = _WRITTEN.setdefault(root, set())
-        self.replaced: set[str] = set()
+        self.replaced = _REPLACED.setdefault(root, set())
 
     def _hadoop_path(self, *parts: str):
         return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join((self.root, *parts)))
@@ -195,6 +140,19 @@ class KeyedTable:
         return self._current(folders if dates is None else
                              {d: folders[d] for d in sorted(set(dates)) if d in folders})
 
+    def added(self, dates: Iterable[str], before: int | None = None) -> DataFrame:
+        """Rows of these dates as written, by all batches or by those before ``before``. For tables
+        whose rows never change."""
+        folders = self._state()[1]
+        return self._rows({d: [f for f in folders.get(d, ())
+                               if before is None or f < "%012d" % (before + 1)]
+                           for d in sorted(set(dates))})
+
+    @property
+    def batches(self) -> int:
+        """How many batches are committed."""
+        return self._state()[0][0]
+
     def publish(self, rows: DataFrame, batch: int) -> tuple[DataFrame, list[str]]:
         """Commit the rows that a batch changed; returns them as written, and their dates."""
         (batches, _), folders = self._state()
@@ -226,6 +184,10 @@ class KeyedTable:
             self._commit(version, folders | {d: [f] for d, f in new.items()})
         self._remove_replaced()
 
+    def fold_on_schedule(self, batch: int) -> None:
+        if (batch + 1) % FOLD_EVERY == 0:
+            self.fold()
+
     def expire(self, before: datetime) -> None:
         """Take out all rows whose time is before ``before`` (UTC). Of what is stored by date, only
         the date that it falls on is written again."""
@@ -255,7 +217,8 @@ class KeyedTable:
 
     def _remove_replaced(self) -> None:
         self._remove(self.written & self.replaced)
-        self.replaced = self.written & set(self.outdated())
+        self.replaced.clear()
+        self.replaced.update(self.written & set(self.outdated()))
 
     def _remove(self, names: set[str]) -> None:
         for name in names:

@@ -59,8 +59,6 @@ PUBLISHED = {
 }
 # How far back each published table reaches, if the retention job has shortened it.
 RETENTION = (["name"], "name STRING, kept_from BIGINT", None)
-# Batches between merges of a table's changed rows, which bound what its readers scan.
-FOLD_EVERY = 50
 DEFAULT_LATENESS = "1 day"
 RECORDS = {
     "views": (D.validate_views, VIEWS_SCHEMA),
@@ -107,7 +105,7 @@ def _publishing_sink(spark: SparkSession, df: DataFrame, layout: StoreLayout, na
         rows, dates = table.publish(batch, batch_id)
         if then is not None:
             then(rows, dates, batch_id)
-        fold_on_schedule(table, batch_id)
+        table.fold_on_schedule(batch_id)
 
     writer = (df.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", layout.checkpoint(name))
@@ -115,11 +113,6 @@ def _publishing_sink(spark: SparkSession, df: DataFrame, layout: StoreLayout, na
     return _trigger(writer, trigger).start()
 
 
-def fold_on_schedule(table: KeyedTable, batch_id: int) -> None:
-    if (batch_id + 1) % FOLD_EVERY == 0:
-        table.fold()
-
-
 # Ingest
 
 def start_ingest(spark: SparkSession, raw: DataFrame, kind: str, layout: StoreLayout,
@@ -216,7 +209,7 @@ def start_view_panes(spark: SparkSession, layout: StoreLayout, lateness=DEFAULT_
         for size, table in tables.items():
             if dates:
                 table.publish(windows_around(published, changed, dates, size, since), batch_id)
-            fold_on_schedule(table, batch_id)
+            table.fold_on_schedule(batch_id)
 
     return _publishing_sink(spark, rows, layout, "view_panes", trigger,
                             publish_windows if windows else None)

@@ -1,16 +1,18 @@
 """Batch jobs that write tables: idempotent reruns, exactly-once merges, partitioning.
 All records are made up for the tests."""
 
-import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinetally.operators import decode as D
 from cinetally.operators import pairs as PR
 from cinetally.operators import panes as PN
 from cinetally.operators import totals as TT
+from cinetally.plans import from_tables as Q
 from cinetally.plans import jobs as J
+from cinetally.plans import tables
 from cinetally.streaming import movie_stores as S
 from tests import fixtures as FX
 
@@ -53,22 +55,103 @@ def test_upsert_score_totals_pairs_across_batches(spark):
     assert _rows(J.read_score_totals(spark, root), cols) == _rows(expected, cols)
 
 
-def test_publish_window_panes_partitions_and_late_updates(spark):
-    folder = tempfile.mkdtemp(prefix="cinetally-panes-") + "/panes"
+def test_a_stopped_merge_is_completed_by_the_next(spark, monkeypatch):
+    """Two of the merges stop before they write one of their tables."""
+    root = tempfile.mkdtemp(prefix="cinetally-stopped-")
+    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
+    vlog, llog = FX.view_log(spark), FX.like_log(spark)
+    publish = tables.KeyedTable.publish
+
+    def stop_before(name):
+        def publish_others(table, rows, batch):
+            if table.root.endswith(name):
+                raise InterruptedError
+            return publish(table, rows, batch)
+        monkeypatch.setattr(tables.KeyedTable, "publish", publish_others)
+
+    def merge(records):
+        J.upsert_view_totals(spark, vlog.where(records), f"{root}/counts")
+
+    def merge_scores(views, likes):
+        J.upsert_score_totals(spark, vlog.where(views), llog.where(likes), f"{root}/scores")
+
+    stop_before("/totals")
+    with pytest.raises(InterruptedError):
+        merge("seq <= 4")
+    with pytest.raises(InterruptedError):
+        merge_scores("seq <= 4", "seq <= 4")
+    monkeypatch.setattr(tables.KeyedTable, "publish", publish)
+    merge("seq > 4")
+    merge_scores("seq in (5, 6)", "seq = 5")
+    stop_before("/likes")
+    with pytest.raises(InterruptedError):
+        merge_scores("seq > 6", "seq > 5")
+    monkeypatch.setattr(tables.KeyedTable, "publish", publish)
+    merge_scores("seq < 0", "seq > 5")
+    views, likes = D.decode_views(vlog), D.decode_likes(llog)
+    cols = ["_id", "title", "views", "start_only", "half", "full"]
+    assert _rows(J.read_view_totals(spark, f"{root}/counts"), cols) == _rows(
+        TT.movie_totals(views), cols)
+    cols = ["_id", "title", "score_sum", "total"]
+    assert _rows(J.read_score_totals(spark, f"{root}/scores"), cols) == _rows(
+        PR.score_totals(PR.view_like_pairs(views, likes)), cols)
+
+
+def test_a_merge_reads_only_the_records_of_near_dates(spark):
+    root = tempfile.mkdtemp(prefix="cinetally-dates-")
+    day = 86_400_000
+    rows = [(n, "a", n * day, 1, "Alpha", "full") for n in range(6)]
+    J.upsert_view_totals(spark, FX.view_log(spark, rows), root)
+    records = J._records(spark, root, "views")
+    files = records.added(["2024-01-03"]).inputFiles()
+    assert files and all("_date=2024-01-03" in f for f in files)
+    late = FX.view_log(spark, [(9, "a", 2 * day + 5, 1, "Alpha", "half"), rows[2]])
+    totals = J.upsert_view_totals(spark, late, root)
+    assert [r.views for r in totals.collect()] == [7]
+
+
+def test_late_views_rewrite_only_the_panes_of_their_hours(spark):
+    root = tempfile.mkdtemp(prefix="cinetally-panes-") + "/panes"
     views = D.decode_views(FX.view_log(spark))
-    J.publish_window_panes(spark, views, folder)
-    hours = sorted(d for d in os.listdir(folder) if d.startswith("pane_date="))
-    assert hours == ["pane_date=2024-01-01"]
-    late_rows = [(20, "x", 7_200_000, 1, "Alpha", "half")]
-    late = D.decode_views(FX.view_log(spark, late_rows))
-    everything = views.unionByName(late)
-    J.publish_window_panes(spark, everything, folder, changed=late)
+    J.publish_window_panes(spark, views, root)
+
+    def files(name):
+        return set(spark.read.parquet(f"{root}/{name}").inputFiles())
+    first, stored = files("view_panes"), files("views")
+    late = D.decode_views(FX.view_log(spark, [(20, "x", 7_200_000, 1, "Alpha", "half"),
+                                              (21, "x", 7_200_400, 1, "Alpha", "full")]))
+    J.publish_window_panes(spark, late.where("seq = 20"), root)
+    J.publish_window_panes(spark, late, root)  # one of them is stored already
+    J.publish_window_panes(spark, late, root)
     cols = ["_id", "pane_start", "views", "start_only", "half", "full"]
-    assert _rows(J.read_panes(spark, folder), cols) == _rows(PN.view_panes(everything), cols)
-    one = J.read_panes(spark, folder, movie_id=1, start=FX.at(7_000_000), end=FX.at(8_000_000))
+    assert _rows(J.read_panes(spark, root), cols) == _rows(
+        PN.view_panes(views.unionByName(late)), cols)
+    assert first < files("view_panes") and stored < files("views")
+    assert all("/date=2024-01-01/hour=2/" in f for f in files("view_panes") - first)
+    read = spark.read.parquet(f"{root}/views").where(J._in_hours(late))
+    # Nothing is left to filter once the partitions are chosen.
+    assert ") Filter " not in read._jdf.queryExecution().executedPlan().toString()
+    J.publish_window_panes(spark, views, root)  # a rerun leaves the same table
+    assert J.read_panes(spark, root).count() == PN.view_panes(views).count() + 1
+    one = J.read_panes(spark, root, movie_id=1, start=FX.at(7_000_000), end=FX.at(8_000_000))
     assert one.count() == 1
     plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "pane_hour" in plan
+    assert "PartitionFilters" in plan and "hour" in plan
+
+
+def test_latest_view_time_passes_over_rejected_records(spark):
+    """The newest accepted view may lie far behind newer records that were rejected."""
+    folder = tempfile.mkdtemp(prefix="cinetally-latest-")
+    for name, log, want in (
+            ("far", FX.view_log(spark).unionByName(
+                FX.log_df(spark, [(99, FX.at(9_000_000_000), "z", "{oops")])), FX.at(590_000)),
+            ("none", FX.log_df(spark, [(99, FX.at(5), "z", "{oops")]), None),
+            ("empty", FX.view_log(spark).limit(0), None)):
+        log.write.parquet(f"{folder}/{name}/view_log.parquet")
+        latest = spark.range(1).select(
+            F.unix_micros(Q.latest_view_time(spark, f"{folder}/{name}"))).first()[0]
+        assert latest == (want and round(want.timestamp() * 1_000_000))
+        assert Q.last_minute(spark, f"{folder}/{name}").count() == (1 if want else 0)
 
 
 def test_build_movie_stores_rerun_replaces(spark):

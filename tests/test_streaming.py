@@ -9,6 +9,7 @@ from cinetally.operators import decode as D
 from cinetally.operators import pairs as PR
 from cinetally.operators import panes as PN
 from cinetally.operators import totals as TT
+from cinetally.plans import tables
 from cinetally.plans.jobs import join_stores
 from cinetally.streaming import movie_stores as S
 from tests import fixtures as FX
@@ -90,7 +91,7 @@ def test_late_records_dropped_from_panes_but_counted_in_totals(spark):
 
 
 def test_folds_on_schedule_change_no_rows_and_leave_old_dates_alone(spark, monkeypatch):
-    monkeypatch.setattr(S, "FOLD_EVERY", 2)
+    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
     src = tempfile.mkdtemp(prefix="cinetally-src-")
     root = tempfile.mkdtemp(prefix="cinetally-store-")
     days = [[(10 * d + i, k, 2 * d * 86_400_000 + ms, m, t, c) for i, k, ms, m, t, c in FX.VIEWS]
