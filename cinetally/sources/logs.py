@@ -19,10 +19,11 @@ def read_log(spark: SparkSession, path: str, partitions: int | None = None) -> D
     """Read a stored topic export (parquet) with the declared envelope schema.
 
     ``partitions`` deals the rows out to so many tasks before their payloads are parsed. It
-    helps where an export is one file with one row group, which a single task would parse.
+    helps where an export is one file with one row group, which a single task would parse. Copies
+    of a log position go to the same task, so removing them later takes no further shuffle.
     """
     log = spark.read.schema(RAW_LOG_SCHEMA).parquet(path)
-    return log.repartition(partitions) if partitions else log
+    return log.repartition(partitions, "seq") if partitions else log
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
