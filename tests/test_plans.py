@@ -1,6 +1,9 @@
 """Physical plans: no Python UDF, no cartesian product, top-k without a global sort,
 filters and column pruning reaching the scan."""
 
+from pyspark.sql import functions as F
+
+from cinetally.operators import panes as PN
 from cinetally.plans import from_tables as Q
 
 
@@ -30,3 +33,14 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_windows_read_the_log_once(spark, small_dir):
     for name in ("hopping_1m", "hopping_5m"):
         assert _plan(getattr(Q, name)(spark, small_dir)).count("FileScan parquet") == 1
+
+
+def test_windows_come_in_the_order_of_time(spark):
+    """So files store them in little space. The views are made up for the test."""
+    views = spark.range(2000).selectExpr(
+        "cast(id % 50 as int) as _id", "timestamp_seconds(id * 7) as ts", "'half' as view_category")
+    parts = PN.hopping_5m(views).select(
+        F.floor(F.unix_seconds("window_start") / 300)).rdd.glom().collect()
+    assert sum(len(rows) for rows in parts) > 300_000
+    for rows in parts:
+        assert rows == sorted(rows)
