@@ -3,6 +3,7 @@ All records are made up for the tests."""
 
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,32 @@ def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
 
 
+def _time_encodings(spark, path):
+    """How the files of a table store the starts of windows, in a session with Spark's own settings
+    for times."""
+    files = [p.removeprefix("file:") for p in spark.read.parquet(path).inputFiles()]
+    groups = [pq.ParquetFile(f).metadata.row_group(0) for f in files]
+    return {e for g in groups for i in range(g.num_columns)
+            if g.column(i).path_in_schema == "window_start" for e in g.column(i).encodings}
+
+
+@pytest.fixture
+def plain_times(spark):
+    name = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "INT96")
+    yield
+    assert spark.conf.get(name) == "INT96"
+    spark.conf.set(name, before)
+
+
+def test_written_windows_take_little_space(spark, plain_times):
+    root = tempfile.mkdtemp(prefix="cinetally-space-")
+    J.build_movie_stores(spark, FX.view_log(spark), FX.like_log(spark), root)
+    for name in ("hopping_1m", "hopping_5m"):
+        assert _time_encodings(spark, f"{root}/{name}") == {"DELTA_BINARY_PACKED"}
+
+
 def test_ingest_rerun_writes_each_record_once(spark):
     root = tempfile.mkdtemp(prefix="cinetally-ingest-")
     bad = FX.log_df(spark, [(99, FX.at(1), "z", "{oops")])
