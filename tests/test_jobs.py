@@ -48,6 +48,13 @@ def test_written_windows_take_little_space(spark, plain_times):
         assert _time_encodings(spark, f"{root}/{name}") == {"DELTA_BINARY_PACKED"}
 
 
+def test_windows_of_screened_logs_take_little_space(spark, plain_times):
+    root = tempfile.mkdtemp(prefix="cinetally-space-")
+    J.screen_viewers(spark, root, spark.createDataFrame([("a",)], "key STRING"))
+    J.build_movie_stores(spark, FX.view_log(spark), FX.like_log(spark), root)
+    assert _time_encodings(spark, f"{root}/hopping_5m") == {"DELTA_BINARY_PACKED"}
+
+
 def test_ingest_rerun_writes_each_record_once(spark):
     root = tempfile.mkdtemp(prefix="cinetally-ingest-")
     bad = FX.log_df(spark, [(99, FX.at(1), "z", "{oops")])
