@@ -55,6 +55,13 @@ def test_windows_of_screened_logs_take_little_space(spark, plain_times):
     assert _time_encodings(spark, f"{root}/hopping_5m") == {"DELTA_BINARY_PACKED"}
 
 
+def test_windows_left_by_an_erasure_take_little_space(spark, plain_times):
+    root, left = (tempfile.mkdtemp(prefix="cinetally-space-") for _ in range(2))
+    J.build_movie_stores(spark, FX.view_log(spark), FX.like_log(spark), root)
+    J.erase_viewers(spark, root, spark.createDataFrame([("a",)], "key STRING"), f"{left}/new")
+    assert _time_encodings(spark, f"{left}/new/hopping_5m") == {"DELTA_BINARY_PACKED"}
+
+
 def test_ingest_rerun_writes_each_record_once(spark):
     root = tempfile.mkdtemp(prefix="cinetally-ingest-")
     bad = FX.log_df(spark, [(99, FX.at(1), "z", "{oops")])
