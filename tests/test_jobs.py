@@ -62,6 +62,14 @@ def test_windows_left_by_an_erasure_take_little_space(spark, plain_times):
     assert _time_encodings(spark, f"{left}/new/hopping_5m") == {"DELTA_BINARY_PACKED"}
 
 
+def test_windows_with_recovered_records_take_little_space(spark, plain_times):
+    root = tempfile.mkdtemp(prefix="cinetally-space-")
+    text = FX.log_df(spark, [(98, FX.at(1), "z", '{"_id":"7","title":"G","view_category":"full"}')])
+    J.build_movie_stores(spark, FX.view_log(spark).union(text), FX.like_log(spark), root)
+    assert J.recover_quarantined_records(spark, root).count() == 1
+    assert _time_encodings(spark, f"{root}/hopping_5m") == {"DELTA_BINARY_PACKED"}
+
+
 def test_ingest_rerun_writes_each_record_once(spark):
     root = tempfile.mkdtemp(prefix="cinetally-ingest-")
     bad = FX.log_df(spark, [(99, FX.at(1), "z", "{oops")])
