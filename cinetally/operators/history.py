@@ -11,8 +11,7 @@ all movies once per request costs requests x movies. Instead:
    like a segment tree over fixed-width leaves) plus at most two partially covered
    leaves. A state valid at T lies in exactly one node on T's root-to-leaf path, or in
    a partial leaf of that path.
-3. Each node keeps only its own k best states (salted two-step ranking, so a node
-   holding many long-lived states is ranked in parallel).
+3. Each node keeps only its own k best states (first within each task, then of all tasks).
 4. A request reads the nodes on its path (one per level) and its partial leaf, keeps
    the states valid at T, and ranks at most ``levels x k`` candidates. Pieces of nodes
    no request reads are dropped before step 3.
@@ -29,7 +28,6 @@ from cinetally.functions.timecols import MICROS, floor_div, micros, seconds_of
 
 LEAF_US = 1000  # a leaf is one millisecond, as fine as the logs' times
 MAX_LEVEL = 44  # covers 2^44 milliseconds, over 500 years
-SALTS = 32
 
 
 def _chunk_of(t: Column, chunk_us: int) -> Column:
@@ -137,15 +135,11 @@ def _order(metric: str, best: bool) -> list[Column]:
 
 
 def node_top_k(pieces: DataFrame, metric: str, best: bool, k: int) -> DataFrame:
-    """Keep each full node's k best states; partial leaves are kept whole."""
-    full = pieces.where(F.col("_level") >= 0)
-    salt = F.pmod(F.hash("_id"), F.lit(SALTS))
-    step = full.withColumn("_salt", salt).withColumn(
-        "_rk", F.row_number().over(Window.partitionBy("_level", "_node", "_salt")
-                                   .orderBy(*_order(metric, best)))).where(F.col("_rk") <= k)
-    top = step.withColumn("_rk", F.row_number().over(
-        Window.partitionBy("_level", "_node").orderBy(*_order(metric, best)))) \
-        .where(F.col("_rk") <= k).drop("_salt", "_rk")
+    """Keep each full node's k best states; partial leaves are kept whole. Spark cuts every node to k
+    rows within each task before it brings them together, so a node with many states is no burden."""
+    rank = F.row_number().over(Window.partitionBy("_level", "_node").orderBy(*_order(metric, best)))
+    top = (pieces.where(F.col("_level") >= 0).withColumn("_rk", rank).where(F.col("_rk") <= k)
+           .drop("_rk"))
     return top.unionByName(pieces.where(F.col("_level") < 0))
 
 

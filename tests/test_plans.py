@@ -3,6 +3,7 @@ filters and column pruning reaching the scan."""
 
 from pyspark.sql import functions as F
 
+from cinetally.operators import history as H
 from cinetally.operators import panes as PN
 from cinetally.plans import from_tables as Q
 
@@ -44,3 +45,12 @@ def test_windows_come_in_the_order_of_time(spark):
     assert sum(len(rows) for rows in parts) > 300_000
     for rows in parts:
         assert rows == sorted(rows)
+
+
+def test_time_index_is_cut_to_k_before_its_only_shuffle(spark):
+    """The states are made up for the test."""
+    pieces = spark.range(1000).selectExpr(
+        "cast(id as int) as _id", "id as views", "0 as _level", "id % 3 as _node")
+    plan = _plan(H.node_top_k(pieces, "views", True, 10))
+    assert plan.count("Exchange ") == 1
+    assert "WindowGroupLimit" in plan[plan.index("Exchange "):]
