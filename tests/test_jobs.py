@@ -70,6 +70,17 @@ def test_windows_with_recovered_records_take_little_space(spark, plain_times):
     assert _time_encodings(spark, f"{root}/hopping_5m") == {"DELTA_BINARY_PACKED"}
 
 
+def test_window_tables_grow_with_views_not_with_window_length(spark):
+    root = tempfile.mkdtemp(prefix="cinetally-space-")
+    J.build_movie_stores(spark, FX.view_log(spark), FX.like_log(spark), root)
+    views, cols = D.decode_views(FX.view_log(spark)), ["_id", "window_start", "window_end",
+                                                       "start_only", "half", "full"]
+    for size, name in ((60, "hopping_1m"), (300, "hopping_5m")):
+        assert spark.read.parquet(f"{root}/{name}").count() <= 2 * len(FX.VIEWS)
+        assert _rows(J.read_windows(spark, root, size), cols) == _rows(
+            PN.hopping_windows(views, size), cols)
+
+
 def test_ingest_rerun_writes_each_record_once(spark):
     root = tempfile.mkdtemp(prefix="cinetally-ingest-")
     bad = FX.log_df(spark, [(99, FX.at(1), "z", "{oops")])
@@ -209,7 +220,7 @@ def test_build_movie_stores_rerun_replaces(spark):
     out = J.build_movie_stores(spark, FX.view_log(spark), FX.like_log(spark), root)
     got = {r["_id"]: (r["views"], r["score_sum"], r["total"]) for r in out.collect()}
     assert got == {1: (5, 18.0, 4), 2: (2, 1.0, 1), 3: (1, None, 0), 4: (1, 4.0, 1)}
-    assert spark.read.parquet(f"{root}/hopping_5m").count() == 741 + 600 + 300 + 300
+    assert J.read_windows(spark, root, 300).count() == 741 + 600 + 300 + 300
 
 
 def test_erased_viewers_leave_every_table(spark):
