@@ -70,17 +70,36 @@ def test_windows_with_recovered_records_take_little_space(spark, plain_times):
     assert _time_encodings(spark, f"{root}/hopping_5m") == {"DELTA_BINARY_PACKED"}
 
 
-def test_window_tables_grow_with_views_not_with_window_length(spark):
-    root = tempfile.mkdtemp(prefix="cinetally-space-")
-    J.build_movie_stores(spark, FX.view_log(spark), FX.like_log(spark), root)
-    views, cols = D.decode_views(FX.view_log(spark)), ["_id", "window_start", "window_end",
-                                                       "start_only", "half", "full"]
+def _check_window_tables(spark, root, log):
+    """The tables have a row or two for each view, not one for each of its windows."""
+    cols = ["_id", "window_start", "window_end", "start_only", "half", "full"]
+    views = D.decode_views(log)
     for size, name in ((60, "hopping_1m"), (300, "hopping_5m")):
-        assert spark.read.parquet(f"{root}/{name}").count() <= 2 * len(FX.VIEWS)
+        assert spark.read.parquet(f"{root}/{name}").count() <= 2 * views.count()
         assert _rows(J.read_windows(spark, root, size), cols) == _rows(
             PN.hopping_windows(views, size), cols)
 
 
+def test_window_tables_grow_with_views_not_with_window_length(spark):
+    root = tempfile.mkdtemp(prefix="cinetally-space-")
+    J.build_movie_stores(spark, FX.view_log(spark), FX.like_log(spark), root)
+    _check_window_tables(spark, root, FX.view_log(spark))
+
+
+def test_window_tables_of_screened_logs_grow_with_views(spark):
+    root = tempfile.mkdtemp(prefix="cinetally-space-")
+    J.screen_viewers(spark, root, spark.createDataFrame([("a",)], "key STRING"))
+    J.build_movie_stores(spark, FX.view_log(spark), FX.like_log(spark), root)
+    _check_window_tables(spark, root, FX.view_log(spark).where("key is null or key != 'a'"))
+
+
+def test_window_tables_left_by_an_erasure_grow_with_views(spark):
+    root, left = (tempfile.mkdtemp(prefix="cinetally-space-") for _ in range(2))
+    J.build_movie_stores(spark, FX.view_log(spark), FX.like_log(spark), root)
+    J.erase_viewers(spark, root, spark.createDataFrame([("b",)], "key STRING"), f"{left}/new")
+    _check_window_tables(spark, f"{left}/new", FX.view_log(spark).where("key is null or key != 'b'"))
+
+
 def test_ingest_rerun_writes_each_record_once(spark):
     root = tempfile.mkdtemp(prefix="cinetally-ingest-")
     bad = FX.log_df(spark, [(99, FX.at(1), "z", "{oops")])
