@@ -100,6 +100,15 @@ def test_window_tables_left_by_an_erasure_grow_with_views(spark):
     _check_window_tables(spark, f"{left}/new", FX.view_log(spark).where("key is null or key != 'b'"))
 
 
+def test_window_tables_with_recovered_records_grow_with_views(spark):
+    root = tempfile.mkdtemp(prefix="cinetally-space-")
+    row = (98, FX.at(1), "z", '{"_id":%s,"title":"G","view_category":"full"}')
+    text, number = (FX.log_df(spark, [(*row[:3], row[3] % i)]) for i in ('"7"', "7"))
+    J.build_movie_stores(spark, FX.view_log(spark).union(text), FX.like_log(spark), root)
+    J.recover_quarantined_records(spark, root)
+    _check_window_tables(spark, root, FX.view_log(spark).union(number))
+
+
 def test_ingest_rerun_writes_each_record_once(spark):
     root = tempfile.mkdtemp(prefix="cinetally-ingest-")
     bad = FX.log_df(spark, [(99, FX.at(1), "z", "{oops")])
