@@ -108,3 +108,13 @@ def test_folds_on_schedule_change_no_rows_and_leave_old_dates_alone(spark, monke
     live = S.read_windows(spark, S.StoreLayout(root)).where("window_seconds = 60")
     views = D.decode_views(FX.view_log(spark, sum(days, [])))
     assert _rows(live, cols) == _rows(PN.hopping_1m(views), cols)
+
+
+def test_live_window_tables_grow_with_views(spark):
+    """A table has a row or two for each view, not one for each of its windows."""
+    src, root = (tempfile.mkdtemp(prefix=f"cinetally-{name}-") for name in ("src", "store"))
+    _write(spark, FX.view_log(spark), f"{src}/views", "part=0")
+    S.run_movie_stores(spark, f"{src}/views", f"{src}/likes", root, parts=("views", "windows"))
+    for name in S.WINDOW_TABLES.values():
+        rows = S.StoreLayout(root).table(spark, name).read().count()
+        assert 0 < rows <= 2 * len(FX.VIEWS)
