@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 
@@ -29,3 +30,22 @@ def data_root():
 @pytest.fixture(scope="session")
 def small_dir(data_root):
     return f"{data_root}/sf0.001"
+
+
+@pytest.fixture
+def shuffle_files(spark):
+    """A function that lists the shuffle files that came since the test began and still take space,
+    once no more of them go."""
+    def listed():
+        manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager()
+        names = manager.diskBlockManager().getAllFiles().mkString("\n").split("\n")
+        return {name for name in names if "/shuffle_" in name and name.endswith(".data")}
+
+    before = listed()
+
+    def left(wait=10):
+        until = time.monotonic() + wait
+        while (found := listed() - before) and time.monotonic() < until:
+            time.sleep(0.2)
+        return found
+    return left

@@ -118,3 +118,13 @@ def test_live_window_tables_grow_with_views(spark):
     for name in S.WINDOW_TABLES.values():
         rows = S.StoreLayout(root).table(spark, name).read().count()
         assert 0 < rows <= 2 * len(FX.VIEWS)
+
+
+def test_continuous_job_frees_shuffle_files_and_packs_state(spark, shuffle_files):
+    src, root = (tempfile.mkdtemp(prefix=f"cinetally-{name}-") for name in ("src", "store"))
+    _write(spark, FX.view_log(spark), src, "views")
+    _write(spark, FX.like_log(spark), src, "likes")
+    S.run_movie_stores(spark, f"{src}/views", f"{src}/likes", root)
+    assert not shuffle_files()
+    with open(f"{S.StoreLayout(root).checkpoint('pairs')}/offsets/0") as offsets:
+        assert '"spark.sql.streaming.stateStore.compression.codec":"zstd"' in offsets.read()
