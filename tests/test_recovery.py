@@ -43,3 +43,9 @@ def test_recovered_records_count_once(spark):
             range(3, len(VIEWS)))
         assert [r["seq"] for r in J.read_quarantine(spark, root, "likes").collect()] == [1]
         assert J.recover_quarantined_records(spark, root).isEmpty()
+
+
+def test_recovery_frees_shuffle_files(spark, tmp_path, shuffle_files):
+    J.build_movie_stores(spark, _log(spark, VIEWS), _log(spark, LIKES), str(tmp_path))
+    J.recover_quarantined_records(spark, str(tmp_path))
+    assert not shuffle_files()
