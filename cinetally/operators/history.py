@@ -13,8 +13,11 @@ all movies once per request costs requests x movies. Instead:
    a partial leaf of that path.
 3. Each node keeps only its own k best states (first within each task, then of all tasks).
 4. A request reads the nodes on its path (one per level) and its partial leaf, keeps
-   the states valid at T, and ranks at most ``levels x k`` candidates. Pieces of nodes
-   no request reads are dropped before step 3.
+   the states valid at T, and ranks at most ``levels x k`` candidates.
+
+Most nodes of a fine clock hold no request. So times are first told by a clock that ticks once for
+each time asked for (``ask_clock``): states that no request sees have no length on it, and every node
+is read by some request.
 
 Answers are exact; the work is linear in events and requests times a logarithmic factor.
 """
@@ -28,12 +31,37 @@ from cinetally.functions.timecols import MICROS, floor_div, micros, seconds_of
 
 LEAF_US = 1000  # a leaf is one millisecond, as fine as the logs' times
 MAX_LEVEL = 44  # covers 2^44 milliseconds, over 500 years
+STRETCH_US = 10 * MICROS  # a row of an ask clock
 
 
 def _chunk_of(t: Column, chunk_us: int) -> Column:
     return F.floor(micros(t) / F.lit(chunk_us))
 
 
+def _stretch(time: str) -> Column:
+    return floor_div(micros(time), STRETCH_US).alias("_stretch")
+
+
+def ask_clock(asks: DataFrame, events: DataFrame, time: str) -> DataFrame:
+    """``_stretch, _before, _asked``: for every ten seconds with an ask or an event, how many different
+    times were asked for before, and those asked for in it."""
+    asked = asks.groupBy(_stretch("at")).agg(F.collect_set(micros("at")).alias("_asked"))
+    sizes = asked.select("_stretch", F.size("_asked").alias("_n")).union(
+        events.select(_stretch(time), F.lit(0)).distinct()).groupBy("_stretch").agg(F.sum("_n").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_stretch")) - F.col("_n")
+    return sizes.select("_stretch", before.alias("_before")).join(asked, "_stretch", "left")
+
+
+def on_clock(rows: DataFrame, clock: DataFrame, time: str) -> DataFrame:
+    """Add ``_tick``: as many milliseconds after 1970 as different times were asked for before
+    ``time``. A state that begins at a row's time is seen by asks from this tick on."""
+    earlier = F.size(F.filter(F.coalesce("_asked", F.array().cast("array<bigint>")),
+                              lambda at: at < micros(time)))
+    return (rows.withColumn("_stretch", _stretch(time)).join(clock, "_stretch")
+            .withColumn("_tick", F.timestamp_millis(F.col("_before") + earlier))
+            .drop("_stretch", "_before", "_asked"))
+
+
 def states_from_events(events: DataFrame, sums: dict[str, Column], order: list[str],
                        last: Column | None = None, chunk: str | float = "1 minute"
                        ) -> DataFrame:
@@ -74,19 +102,22 @@ def states_from_events(events: DataFrame, sums: dict[str, Column], order: list[s
     return joined.select(*out)
 
 
-def view_count_states(views: DataFrame, chunk: str | float = "1 minute") -> DataFrame:
+def view_count_states(views: DataFrame, chunk: str | float = "1 minute", time: str = "ts"
+                      ) -> DataFrame:
     """``_id, _a, _b, views, title``: a movie's view count and latest title from each
-    view until its next one."""
-    ev = views.select("_id", F.col("ts").alias("_t"), "seq", "title")
+    view until its next one, told by the column ``time``."""
+    ev = views.select("_id", F.col(time).alias("_t"), "seq", "ts", "title")
     st = states_from_events(ev, {"views": F.lit(1).cast("long")}, ["seq"],
-                            F.struct(F.col("_t"), F.col("seq"), F.col("title")), chunk)
+                            F.struct(F.col("ts"), F.col("seq"), F.col("title")), chunk)
     return st.select("_id", "_a", "_b", "views", F.col("_last.title").alias("title"))
 
 
-def mean_score_states(pairs: DataFrame, chunk: str | float = "1 minute") -> DataFrame:
+def mean_score_states(pairs: DataFrame, chunk: str | float = "1 minute", time: str | None = None
+                      ) -> DataFrame:
     """``_id, _a, _b, score, title``: a movie's mean score over the pairs complete by
-    each pair time (the later of view and like), until its next pair."""
-    ev = pairs.select("_id", F.greatest("view_ts", "like_ts").alias("_t"), "view_seq",
+    each pair time (the later of view and like, or the column ``time``), until its next pair."""
+    t = F.col(time) if time else F.greatest("view_ts", "like_ts")
+    ev = pairs.select("_id", t.alias("_t"), "view_seq",
                       "like_seq", "score", "view_ts", "title")
     st = states_from_events(ev, {"_s": F.col("score"), "_n": F.lit(1).cast("long")},
                             ["view_seq", "like_seq"],

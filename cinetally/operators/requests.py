@@ -117,7 +117,7 @@ def serve_leaderboard_requests(requests: DataFrame, views: DataFrame, pairs: Dat
     views, score`` (``views`` NULL for score lists and ``score`` NULL for view lists).
 
     ``stage``, when given, is called as ``stage(df, name)`` to materialise intermediate
-    results that several lists read (the served requests, each metric's index pieces).
+    results that several lists read (the served requests, each metric's clock and states).
     """
     return answer_board_requests(board_requests(requests), views, pairs, k, chunk, stage)
 
@@ -129,13 +129,17 @@ def answer_board_requests(asks: DataFrame, views: DataFrame, pairs: DataFrame, k
 
     keep = stage or (lambda df, name: df)
     asks = keep(asks, "board-asks")
-    horizon = asks.select(F.max("at")).scalar()
+    pairs = pairs.withColumn("paired", F.greatest("view_ts", "like_ts"))
     out = []
-    for metric, states in (("views", H.view_count_states(views, chunk)),
-                           ("score", H.mean_score_states(pairs, chunk))):
+    for metric, events, time, states_of in (("views", views, "ts", H.view_count_states),
+                                            ("score", pairs, "paired", H.mean_score_states)):
         mine = asks.where(F.col("metric") == metric)
-        paths = H.request_paths(mine)
-        pieces = keep(H.on_paths(H.dyadic_pieces(states, horizon), paths), f"{metric}-pieces")
+        clock = keep(H.ask_clock(mine, events, time), f"{metric}-clock")
+        mine = H.on_clock(mine, clock, "at").withColumn("at", F.col("_tick"))
+        states = states_of(H.on_clock(events, clock, time), chunk, "_tick")
+        states = keep(states.where(F.col("_b").isNull() | (F.col("_a") < F.col("_b"))),
+                      f"{metric}-states")
+        pieces = H.dyadic_pieces(states, mine.select(F.max("at")).scalar())
         for direction in ("best", "worst"):
             best = direction == "best"
             wanted = mine.where(F.col("direction") == direction)

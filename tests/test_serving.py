@@ -113,3 +113,27 @@ def test_served_answers_are_written_as_documents(spark, small_dir, tmp_path):
     found = {r["request_id"]: [d["_id"] for d in json.loads(r["json"])]
              for r in spark.read.parquet(f"{tmp_path}/lists").collect()}
     assert want and found == want
+
+
+def test_list_index_grows_with_requests_not_with_views(spark):
+    """Of a movie's many views, only the last before each request is kept in the index."""
+    views = spark.range(3000).selectExpr(
+        "id as seq", "timestamp_millis(id * 1000) as ts", "'a' as key", "cast(id % 3 as int) as _id",
+        "concat('Title ', id) as title", "'full' as view_category")
+    asks = spark.createDataFrame([(1, 600_000), (2, 1_200_500), (3, 1_200_500)], "id long, ms long") \
+        .selectExpr("id as request_id", "timestamp_millis(ms) as at", "'best' as direction",
+                    "'views' as metric")
+    pairs = view_like_pairs(views, spark.createDataFrame(
+        [], "seq long, ts timestamp, key string, _id int, score double"))
+    staged = {}
+
+    def stage(df, name):
+        staged[name] = df.count()
+        return df
+
+    found = RQ.answer_board_requests(asks, views, pairs, stage=stage).collect()
+    late = [(1, 1, "Title 1200", 401), (2, 0, "Title 1199", 400), (3, 0, "Title 1198", 400)]
+    assert {(r["request_id"], r["_id"], r["title"], r["views"]) for r in found} == {
+        (1, 0, "Title 600", 201), (1, 2, "Title 599", 200), (1, 1, "Title 598", 200),
+        *((i, int(t.split()[1]) % 3, t, n) for i in (2, 3) for _, _, t, n in late)}
+    assert staged["views-states"] <= 3 * 3
